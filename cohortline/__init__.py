@@ -17,3 +17,17 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    # Python tasks (mapInPandas) unpickle the functions they run. Pickling
+    # this package's functions by value means executors need no copy of the
+    # package installed or added with --py-files.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

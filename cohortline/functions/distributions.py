@@ -9,7 +9,6 @@ incomplete gamma function, and the exact rank-sum distribution by counting.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 
 def normal_upper(z: float) -> float:
@@ -70,7 +69,6 @@ def chi2_upper(stat: float, df: float) -> float:
     return _gamma_upper_fraction(a, x)
 
 
-@lru_cache(maxsize=256)
 def _rank_sum_counts(m: int, n: int) -> tuple[int, ...]:
     """Number of ways each Mann-Whitney U in 0..m*n arises (no ties)."""
     # counts[i][j] over i of m and j of n, rolled over j.

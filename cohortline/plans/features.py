@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cohortline.functions.measures import below_cut_by_group
 from cohortline.operators.ordered import global_row_number
 from cohortline.plans.linkage import Linkage
-from cohortline.session import bounded_broadcast, source_tag, stable_folder
+from cohortline.session import bounded_broadcast, cut_lineage, source_tag, stable_folder
 from cohortline.sources.snapshots import write_dated_snapshot
 
 ID = "dna_aliquot_number_1_lv_id"
@@ -216,7 +216,9 @@ class Features:
 
         def build():
             wide = add_scaled_features(self.body, MODEL_SD_FEATURES)
-            return wide.drop("ch_status").join(self.profile, "mrn")
+            # Materialised once: every descriptive and model job reads it
+            # several times, and its lineage spans the whole linkage.
+            return cut_lineage(wide.drop("ch_status").join(self.profile, "mrn"))
 
         return self._get("analysis", build)
 
