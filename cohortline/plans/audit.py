@@ -18,6 +18,50 @@ APPROX_ACCURACY = 10_000      # percentile_approx: rank error at most n / 10,000
 DISTINCT_RELATIVE_SD = 0.01   # approx_count_distinct: relative standard deviation
 BODY_COMP_ROW_CAP = 105       # rows of the body-composition sheet the study reads
 
+# Reference SQL (DuckDB dialect, tables as views under their names).
+UNIT_AUDIT_SQL = """
+SELECT 'height' AS measure, vitals_units_in AS unit, count(*) AS readings,
+       min(vitals_value_height) AS min_value, max(vitals_value_height) AS max_value
+FROM vitals WHERE vitals_value_height IS NOT NULL GROUP BY vitals_units_in
+UNION ALL
+SELECT 'weight', vitals_units_lbs, count(*), min(vitals_value_weight), max(vitals_value_weight)
+FROM vitals WHERE vitals_value_weight IS NOT NULL GROUP BY vitals_units_lbs
+"""
+
+TOP_PATIENTS_BY_READINGS_SQL = """
+WITH c AS (SELECT mrn, count(*) AS readings FROM vitals GROUP BY mrn),
+r AS (SELECT row_number() OVER (ORDER BY readings DESC, mrn ASC) AS rank, mrn, readings FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, mrn, readings,
+       readings / (SELECT count(*) FROM vitals) AS share
+FROM r WHERE rank <= 10
+"""
+
+KEY_CHECK_SQL = """
+WITH keyed AS (
+  SELECT 'registry' AS table_name, 'mrn, tumor_id' AS key_columns,
+         CASE WHEN mrn IS NOT NULL AND tumor_id IS NOT NULL THEN CAST(mrn AS VARCHAR) || '|' || CAST(tumor_id AS VARCHAR) END AS k
+  FROM registry
+  UNION ALL SELECT 'vital_status', 'mrn', CAST(mrn AS VARCHAR) FROM vital_status
+  UNION ALL SELECT 'body_comp', 'mrn',
+         CAST(TRY_CAST(NULLIF(regexp_extract(slice_name, '^([0-9]+)', 1), '') AS BIGINT) AS VARCHAR) FROM body_comp
+  UNION ALL SELECT 'manifest', 'dna_aliquot_number_1_lv_id', dna_aliquot_number_1_lv_id FROM manifest
+  UNION ALL SELECT 'scan_types', 'charge_service_desc', charge_service_desc FROM scan_types
+),
+per_key AS (SELECT table_name, k, count(*) AS c FROM keyed WHERE k IS NOT NULL GROUP BY table_name, k),
+stats AS (SELECT table_name, count(*) AS keys, count(*) FILTER (WHERE c > 1) AS repeated_keys, sum(c) AS keyed_rows
+          FROM per_key GROUP BY table_name),
+totals AS (SELECT table_name, key_columns, count(*) AS rows FROM keyed GROUP BY table_name, key_columns)
+SELECT t.table_name, t.key_columns, t.rows, coalesce(s.keys, 0) AS keys,
+       coalesce(s.repeated_keys, 0) AS repeated_keys, coalesce(s.keyed_rows, 0) - coalesce(s.keys, 0) AS extra_rows
+FROM totals t LEFT JOIN stats s USING (table_name)
+"""
+
+CAPPED_BODY_COMP_READ_SQL = """
+SELECT CASE WHEN slice_name = 'NA' THEN NULL ELSE slice_name END AS slice_name,
+       muscle_cm2, imat_cm2, vat_cm2, sat_cm2, muscle_hu, row_no
+FROM body_comp ORDER BY row_no LIMIT 105
+"""
+
 
 def sentinel_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls and sentinel tokens per string column of every table.

@@ -45,6 +45,66 @@ MISSING_TEXT = "NA"       # text meaning "no value" in gene and variant_p
 # Body-surface-area cut points by sex for the "> average" class.
 BSA_AVERAGE = {"Male": 1.9, "Female": 1.6}
 
+# Reference SQL (DuckDB dialect, tables as views under their names).
+CURRENT_CALLS_SQL = """
+WITH n AS (
+  SELECT DISTINCT source_sample_id, called_on, ch_status,
+         CASE WHEN gene = 'NA' THEN NULL ELSE gene END AS gene,
+         CASE WHEN variant_p = 'NA' THEN NULL ELSE variant_p END AS variant_p, l_ch, vaf
+  FROM ch_calls)
+SELECT * FROM n
+WHERE called_on = (SELECT max(m.called_on) FROM n m WHERE m.source_sample_id = n.source_sample_id)
+"""
+
+LATEST_VITAL_STATUS_SQL = """
+SELECT mrn, extract_dt, vital_status, date_of_last_contact, cause_of_death_1, cause_of_death_2
+FROM (SELECT DISTINCT * FROM vital_status)
+QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY extract_dt DESC) = 1
+"""
+
+LATEST_BODY_COMP_SLICE_SQL = r"""
+WITH p AS (
+  SELECT *,
+    TRY_CAST(NULLIF(regexp_extract(slice_name, '^([0-9]+)', 1), '') AS BIGINT) AS mrn,
+    CASE WHEN regexp_matches(slice_name, '^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+') THEN
+      TRY_CAST(try_strptime(
+        regexp_extract(slice_name, '^[0-9]+\.([0-9]+)\.([0-9]+)\.([0-9]+)', 3) || '-' ||
+        regexp_extract(slice_name, '^[0-9]+\.([0-9]+)\.([0-9]+)\.([0-9]+)', 1) || '-' ||
+        regexp_extract(slice_name, '^[0-9]+\.([0-9]+)\.([0-9]+)\.([0-9]+)', 2), '%Y-%m-%d') AS DATE)
+    END AS scan_date
+  FROM body_comp)
+SELECT mrn, scan_date, slice_name, muscle_cm2, imat_cm2, vat_cm2, sat_cm2, muscle_hu, row_no
+FROM p WHERE mrn IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY scan_date DESC NULLS LAST, row_no) = 1
+"""
+
+EXPLODED_REQUESTS_SQL = """
+WITH s AS (
+  SELECT mrn, tumor_id, collection_dt_germline,
+         list_filter(regexp_split_to_array(sample_id_germline, '; | or '), lambda x: x <> '') AS pieces
+  FROM sample_requests)
+SELECT mrn, tumor_id, collection_dt_germline, pieces[i] AS sample_id_requested, CAST(i AS INTEGER) AS position
+FROM (SELECT *, unnest(generate_series(1, len(pieces))) AS i FROM s)
+"""
+
+TWO_WAY_SPLIT_SQL = """
+WITH r AS (
+  SELECT mrn, tumor_id,
+    CASE WHEN strpos(sample_id_germline, ' or ') > 0
+         THEN substr(sample_id_germline, 1, strpos(sample_id_germline, ' or ') - 1) || '; ' ||
+              substr(sample_id_germline, strpos(sample_id_germline, ' or ') + 4)
+         ELSE sample_id_germline END AS v
+  FROM sample_requests),
+p AS (
+  SELECT mrn, tumor_id,
+    CASE WHEN strpos(v, '; ') > 0 THEN substr(v, 1, strpos(v, '; ') - 1) ELSE v END AS p1,
+    CASE WHEN strpos(v, '; ') > 0 THEN substr(v, strpos(v, '; ') + 2) END AS p2
+  FROM r)
+SELECT mrn, tumor_id, p1 AS sample_id_requested, 1 AS position FROM p WHERE p1 IS NOT NULL
+UNION ALL
+SELECT mrn, tumor_id, p2, 2 FROM p WHERE p2 IS NOT NULL
+"""
+
 CALL_COLUMNS = ["source_sample_id", "called_on", "ch_status", "gene", "variant_p", "l_ch", "vaf"]
 VITAL_STATUS_COLUMNS = ["mrn", "extract_dt", "vital_status", "date_of_last_contact", "cause_of_death_1", "cause_of_death_2"]
 

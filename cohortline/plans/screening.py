@@ -39,6 +39,67 @@ MISSING = "Na"
 # Days after first treatment that a biobank collection may still be used.
 COLLECTION_GRACE_DAYS = 7
 
+# Reference SQL (DuckDB dialect, tables as views under their names).
+QUALIFYING_TUMOURS_SQL = """
+WITH c AS (
+  SELECT DISTINCT tumor_id, mrn,
+         upper(substr(primary_site_region_desc, 1, 1)) || lower(substr(primary_site_region_desc, 2)) AS primary_site_region_desc,
+         upper(substr(histology_desc, 1, 1)) || lower(substr(histology_desc, 2)) AS histology_desc,
+         upper(substr(surgery_radiation_seq_num, 1, 1)) || lower(substr(surgery_radiation_seq_num, 2)) AS surgery_radiation_seq_num,
+         upper(substr(gender_src_desc, 1, 1)) || lower(substr(gender_src_desc, 2)) AS gender_src_desc,
+         upper(substr(race_cr_src_desc_1, 1, 1)) || lower(substr(race_cr_src_desc_1, 2)) AS race_cr_src_desc_1,
+         upper(substr(ethnicity_src_desc, 1, 1)) || lower(substr(ethnicity_src_desc, 2)) AS ethnicity_src_desc,
+         upper(substr(stage_2018_seer_at_first_contact, 1, 1)) || lower(substr(stage_2018_seer_at_first_contact, 2)) AS stage_2018_seer_at_first_contact,
+         upper(substr(stage_tnm_clin_group_2018_cd, 1, 1)) || lower(substr(stage_tnm_clin_group_2018_cd, 2)) AS stage_tnm_clin_group_2018_cd,
+         upper(substr(stage_tnm_cs_mixed_group_desc, 1, 1)) || lower(substr(stage_tnm_cs_mixed_group_desc, 2)) AS stage_tnm_cs_mixed_group_desc,
+         upper(substr(drug_given_as_part_of_therapy_desc, 1, 1)) || lower(substr(drug_given_as_part_of_therapy_desc, 2)) AS drug_given_as_part_of_therapy_desc,
+         first_treatment_dt, age_at_diagnosis_num, survival_time_in_months
+  FROM registry)
+SELECT tumor_id, mrn,
+       NULLIF(primary_site_region_desc, 'Na') AS primary_site_region_desc,
+       NULLIF(histology_desc, 'Na') AS histology_desc,
+       NULLIF(NULLIF(surgery_radiation_seq_num, 'Not appl'), 'Na') AS surgery_radiation_seq_num,
+       NULLIF(gender_src_desc, 'Na') AS gender_src_desc,
+       NULLIF(race_cr_src_desc_1, 'Na') AS race_cr_src_desc_1,
+       NULLIF(ethnicity_src_desc, 'Na') AS ethnicity_src_desc,
+       NULLIF(stage_2018_seer_at_first_contact, 'Na') AS stage_2018_seer_at_first_contact,
+       NULLIF(stage_tnm_clin_group_2018_cd, 'Na') AS stage_tnm_clin_group_2018_cd,
+       NULLIF(stage_tnm_cs_mixed_group_desc, 'Na') AS stage_tnm_cs_mixed_group_desc,
+       NULLIF(drug_given_as_part_of_therapy_desc, 'Na') AS drug_given_as_part_of_therapy_desc,
+       first_treatment_dt, age_at_diagnosis_num, survival_time_in_months
+FROM c
+WHERE primary_site_region_desc = 'Lymphoma'
+  AND histology_desc = 'Malignant lymphoma large b-cell diffuse nos'
+"""
+
+PRETREATMENT_BODY_SIZE_SQL = """
+WITH g AS (
+  SELECT *, CAST(CAST(vitals_dtm AS DATE) AS TIMESTAMP) AS day_start,
+    CASE WHEN CAST(CAST(vitals_dtm AS DATE) AS TIMESTAMP) <= treatment_start_dt
+         THEN date_diff('microsecond', CAST(CAST(vitals_dtm AS DATE) AS TIMESTAMP), treatment_start_dt) / 86400000000.0 END AS gb,
+    CASE WHEN CAST(CAST(vitals_dtm AS DATE) AS TIMESTAMP) > treatment_start_dt
+         THEN date_diff('microsecond', treatment_start_dt, CAST(CAST(vitals_dtm AS DATE) AS TIMESTAMP)) / 86400000000.0 END AS ga
+  FROM vitals),
+h AS (
+  SELECT mrn, treatment_start_dt, vitals_value_height AS height, vitals_units_in AS height_unit,
+         CAST(vitals_dtm AS DATE) AS height_date, gb AS height_gap_before_days, ga AS height_gap_after_days
+  FROM g WHERE vitals_value_height IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY gb NULLS LAST, ga NULLS LAST, row_no) = 1),
+w AS (
+  SELECT mrn, treatment_start_dt, vitals_value_weight AS weight, vitals_units_lbs AS weight_unit,
+         CAST(vitals_dtm AS DATE) AS weight_date, gb AS weight_gap_before_days, ga AS weight_gap_after_days
+  FROM g WHERE vitals_value_weight IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY gb NULLS LAST, ga NULLS LAST, row_no) = 1),
+p AS (
+  SELECT h.*, w.weight, w.weight_unit, w.weight_date, w.weight_gap_before_days, w.weight_gap_after_days,
+         w.weight / 2.205 AS weight_kg, h.height / 39.37 AS height_m
+  FROM h JOIN w ON h.mrn = w.mrn AND h.treatment_start_dt IS NOT DISTINCT FROM w.treatment_start_dt),
+b AS (SELECT *, CASE WHEN height_m = 0 THEN NULL ELSE weight_kg / (height_m * height_m) END AS bmi FROM p)
+SELECT *, CASE WHEN bmi IS NULL THEN NULL WHEN bmi < 18.5 THEN 'Underweight' WHEN bmi < 25 THEN 'Healthy'
+               WHEN bmi < 30 THEN 'Overweight' ELSE 'Obese' END AS bmi_cat
+FROM b
+"""
+
 REGISTRY_COLUMNS = [f.name for f in SCHEMAS["registry"].fields]
 
 
