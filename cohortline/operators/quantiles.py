@@ -27,15 +27,16 @@ def counted_values(long_df: DataFrame, keys: Sequence[str], value: str = "value"
 
 
 def values_at_ranks(counted: DataFrame, probes: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
-    """For each probe row (keys..., k) the value of rank k (1-based)."""
-    p = probes.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "k", *[c for c in probes.columns if c not in (*keys, "k")])
+    """For each probe row (keys..., _rank) the value of that rank (1-based)."""
+    extra = [c for c in probes.columns if c not in (*keys, "_rank")]
+    p = probes.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "_rank", *extra)
     cond = [counted[k].eqNullSafe(p[f"_p_{k}"]) for k in keys] + [
-        counted["cum_prev"] < p["k"],
-        p["k"] <= counted["cum"],
+        counted["cum_prev"] < p["_rank"],
+        p["_rank"] <= counted["cum"],
     ]
     # The probe table holds a few rows per key: broadcast is bounded by it.
     j = counted.join(F.broadcast(p), cond, "inner")
-    return j.select(*[F.col(f"_p_{k}").alias(k) for k in keys], "k", F.col(value).alias("at"), *[c for c in p.columns if c not in [f"_p_{k}" for k in keys] and c != "k"])
+    return j.select(*[F.col(f"_p_{k}").alias(k) for k in keys], "_rank", F.col(value).alias("at"), *extra)
 
 
 def _frac(p: float) -> Fraction:
@@ -84,8 +85,8 @@ def _two_point(counted: DataFrame, parts: list[DataFrame], keys: Sequence[str],
         req = req.unionByName(d)
     if weight_hi is None:
         req = req.withColumn("frac", F.lit(0.5))
-    probes = req.select(*keys, "p", "frac", F.col("lo").alias("k"), F.lit("lo").alias("side")).unionByName(
-        req.select(*keys, "p", "frac", F.col("hi").alias("k"), F.lit("hi").alias("side"))
+    probes = req.select(*keys, "p", "frac", F.col("lo").alias("_rank"), F.lit("lo").alias("side")).unionByName(
+        req.select(*keys, "p", "frac", F.col("hi").alias("_rank"), F.lit("hi").alias("side"))
     )
     got = values_at_ranks(counted, probes, keys)
     wide = got.groupBy(*keys, "p").agg(
