@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortline.session import cut_lineage
+
 _PID = "_scan_part"
 
 
@@ -82,7 +84,10 @@ def running_sums(
                 pdf[f"_l{w}"] = cums[:, j]
             yield pdf
 
-    local = ranged.mapInPandas(scan, out_schema)
+    # Materialised once: the per-task totals and the rows they offset must
+    # come from one evaluation, since range bounds are sampled from the input
+    # and a recomputed upstream shuffle may order rows differently.
+    local = cut_lineage(ranged.mapInPandas(scan, out_schema))
     totals = local.groupBy(_PID, *by).agg(*[F.sum(w).alias(f"_t{w}") for w in wcols])
     before = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
