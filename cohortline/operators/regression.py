@@ -13,6 +13,7 @@ with the number of iterations, not with the number of models or rows.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortline.functions.distributions import two_sided_normal_p
-from cohortline.operators.ordered import running_sums
+from cohortline.operators.ordered import assign_scan_parts
 from cohortline.session import cut_lineage
 
 Z95 = 1.959963984540054
@@ -228,26 +229,35 @@ def _sym_from(r, prefix: str, width: int) -> np.ndarray:
 # --- logistic -----------------------------------------------------------------
 
 def _logistic_pass(frame: DataFrame, table: DataFrame, key: str, width: int) -> dict[str, dict]:
-    """Deviance, score and information per key at the given coefficients."""
-    if key == "model_id":
-        j = frame.join(F.broadcast(table), "model_id")
-    else:
-        j = frame.join(F.broadcast(table), "model_id")
-    eta = sum((F.col(f"x{i}") * F.col(f"b{i}") for i in range(width)), F.lit(0.0))
-    j = j.withColumn("_eta", eta)
-    # Stable forms: log(1 + exp(eta)) and fitted probability.
-    log1pexp = F.when(F.col("_eta") > 0, F.col("_eta") + F.log1p(F.exp(-F.col("_eta")))).otherwise(F.log1p(F.exp(F.col("_eta"))))
-    j = j.withColumns({"_mu": F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))), "_l1pe": log1pexp})
-    j = j.withColumn("_w", F.col("_mu") * (F.lit(1.0) - F.col("_mu")))
-    aggs = [
-        F.sum(F.lit(2.0) * (F.col("_l1pe") - F.col("y") * F.col("_eta"))).alias("dev"),
-        F.max(F.abs(F.col("_eta"))).alias("max_eta"),
-    ]
-    aggs += [F.sum(F.col(f"x{i}") * (F.col("y") - F.col("_mu"))).alias(f"u{i}") for i in range(width)]
-    aggs += [F.sum(F.col("_w") * F.col(f"x{i}") * F.col(f"x{k}")).alias(f"i{i}_{k}") for i in range(width) for k in range(i, width)]
+    """Deviance, score and information per key at the given coefficients.
+
+    One SQL statement over temp views, so each pass is analysed once.
+    """
+    spark = frame.sparkSession
+    fv, tv = _view(frame, "frame"), _view(table, "coef")
+    eta = " + ".join(f"f.x{i} * c.b{i}" for i in range(width))
+    xs = ", ".join(f"f.x{i}" for i in range(width))
+    u = ", ".join(f"sum(x{i} * (y - mu)) AS u{i}" for i in range(width))
+    info = ", ".join(f"sum(w * x{i} * x{k}) AS i{i}_{k}" for i in range(width) for k in range(i, width))
+    sql = f"""
+    WITH j AS (
+      SELECT /*+ BROADCAST(c) */ c.{key} AS k, f.y, {xs}, {eta} AS eta
+      FROM {fv} f JOIN {tv} c ON f.model_id = c.model_id),
+    m AS (
+      SELECT *, 1.0 / (1.0 + exp(-eta)) AS mu,
+             CASE WHEN eta > 0 THEN eta + log1p(exp(-eta)) ELSE log1p(exp(eta)) END AS l1pe
+      FROM j),
+    p AS (SELECT *, mu * (1.0 - mu) AS w FROM m)
+    SELECT k, sum(2.0 * (l1pe - y * eta)) AS dev, max(abs(eta)) AS max_eta, {u}, {info}
+    FROM p GROUP BY k
+    """
+    try:
+        rows = spark.sql(sql).collect()
+    finally:
+        _drop(spark, fv, tv)
     out = {}
-    for r in j.groupBy(key).agg(*aggs).collect():
-        out[r[key]] = {
+    for r in rows:
+        out[r["k"]] = {
             "dev": r["dev"],
             "max_eta": r["max_eta"],
             "u": np.array([r[f"u{i}"] for i in range(width)], dtype=float),
@@ -256,6 +266,17 @@ def _logistic_pass(frame: DataFrame, table: DataFrame, key: str, width: int) ->
     return out
 
 
+def _view(df: DataFrame, stem: str) -> str:
+    name = f"cohortline_{stem}_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(name)
+    return name
+
+
+def _drop(spark: SparkSession, *names: str) -> None:
+    for n in names:
+        spark.catalog.dropTempView(n)
+
+
 def fit_logistic(
     frame: DataFrame,
     designs: dict[str, Design],
@@ -405,50 +426,71 @@ def _profile_logistic(frame, designs, width, res, active, max_iter: int = 40):
 # --- Cox --------------------------------------------------------------------
 
 def _cox_pass(frame: DataFrame, table: DataFrame, width: int) -> dict[str, dict]:
-    """Efron log partial likelihood, score and information per model."""
-    j = frame.join(F.broadcast(table), "model_id")
-    eta = sum((F.col(f"x{i}") * F.col(f"b{i}") for i in range(width)), F.lit(0.0))
-    j = j.withColumn("_eta", eta).withColumn("_w", F.exp("_eta"))
-    ev = F.col("event") == 1
-    pairs = [(i, k) for i in range(width) for k in range(i, width)]
-    per_time = j.groupBy("model_id", "time").agg(
-        F.sum("_w").alias("s0"),
-        *[F.sum(F.col("_w") * F.col(f"x{i}")).alias(f"s1_{i}") for i in range(width)],
-        *[F.sum(F.col("_w") * F.col(f"x{i}") * F.col(f"x{k}")).alias(f"s2_{i}_{k}") for i, k in pairs],
-        F.count_if(ev).alias("d"),
-        F.sum(F.when(ev, F.col("_w")).otherwise(0.0)).alias("e0"),
-        *[F.sum(F.when(ev, F.col("_w") * F.col(f"x{i}")).otherwise(0.0)).alias(f"e1_{i}") for i in range(width)],
-        *[F.sum(F.when(ev, F.col("_w") * F.col(f"x{i}") * F.col(f"x{k}")).otherwise(0.0)).alias(f"e2_{i}_{k}") for i, k in pairs],
-        *[F.sum(F.when(ev, F.col(f"x{i}")).otherwise(0.0)).alias(f"xe_{i}") for i in range(width)],
-        F.sum(F.when(ev, F.col("_eta")).otherwise(0.0)).alias("etae"),
-    )
-    sums = {"r0": "s0", **{f"r1_{i}": f"s1_{i}" for i in range(width)}, **{f"r2_{i}_{k}": f"s2_{i}_{k}" for i, k in pairs}}
-    # Risk sets: running sums from the latest time backwards, per model.
-    risk = running_sums(per_time, ["model_id"], [F.col("time").desc()], sums).where(F.col("d") > 0)
-    tied = risk.withColumn("_l", F.explode(F.sequence(F.lit(0), F.col("d") - 1))).withColumn(
-        "_f", F.col("_l") / F.col("d")
-    )
-    den = F.col("r0") - F.col("_f") * F.col("e0")
-    tied = tied.withColumn("_den", den)
-    num1 = {i: F.col(f"r1_{i}") - F.col("_f") * F.col(f"e1_{i}") for i in range(width)}
-    tied = tied.withColumns({f"_n1_{i}": e for i, e in num1.items()})
-    aggs = [F.sum(F.log("_den")).alias("logden")]
-    aggs += [F.sum(F.col(f"_n1_{i}") / F.col("_den")).alias(f"a1_{i}") for i in range(width)]
-    aggs += [
-        F.sum(
-            (F.col(f"r2_{i}_{k}") - F.col("_f") * F.col(f"e2_{i}_{k}")) / F.col("_den")
-            - F.col(f"_n1_{i}") * F.col(f"_n1_{k}") / (F.col("_den") * F.col("_den"))
-        ).alias(f"i{i}_{k}")
-        for i, k in pairs
-    ]
-    per_model = tied.groupBy("model_id").agg(*aggs)
-    # Event-side sums are taken once per time, not per tied index.
-    ev_side = risk.groupBy("model_id").agg(
-        F.sum("etae").alias("etae"), *[F.sum(f"xe_{i}").alias(f"xe_{i}") for i in range(width)]
+    """Efron log partial likelihood, score and information per model.
+
+    Per (model, time): sums of w, w x and w x x' over all rows and over the
+    events. Risk sets are running sums from the latest time backwards within
+    each range bucket plus the bucket's offset; Efron's correction expands
+    each event time into its d tied terms. One SQL statement per pass.
+    """
+    spark = frame.sparkSession
+    fv, tv = _view(frame, "frame"), _view(table, "coef")
+    rng = range(width)
+    pairs = [(i, k) for i in rng for k in range(i, width)]
+    eta = " + ".join(f"f.x{i} * c.b{i}" for i in rng)
+    xs = ", ".join(f"f.x{i}" for i in rng)
+    s_terms = ["sum(w) AS s0"] + [f"sum(w * x{i}) AS s1_{i}" for i in rng] + [f"sum(w * x{i} * x{k}) AS s2_{i}_{k}" for i, k in pairs]
+    e_terms = (
+        ["count_if(event = 1) AS d", "sum(IF(event = 1, w, 0.0)) AS e0", "sum(IF(event = 1, eta, 0.0)) AS etae"]
+        + [f"sum(IF(event = 1, w * x{i}, 0.0)) AS e1_{i}" for i in rng]
+        + [f"sum(IF(event = 1, w * x{i} * x{k}, 0.0)) AS e2_{i}_{k}" for i, k in pairs]
+        + [f"sum(IF(event = 1, x{i}, 0.0)) AS xe_{i}" for i in rng]
     )
+    rnames = ["0"] + [f"1_{i}" for i in rng] + [f"2_{i}_{k}" for i, k in pairs]
+    local = ", ".join(f"sum(s{n}) OVER wl AS l{n}" for n in rnames)
+    totals = ", ".join(f"sum(s{n}) AS t{n}" for n in rnames)
+    offsets = ", ".join(f"coalesce(sum(t{n}) OVER wo, 0.0) AS o{n}" for n in rnames)
+    risk = ", ".join(f"l.l{n} + o.o{n} AS r{n}" for n in rnames)
+    keep = ", ".join(["l.model_id", "l.d", "l.e0"] + [f"l.e1_{i}" for i in rng] + [f"l.e2_{i}_{k}" for i, k in pairs])
+    n1 = ", ".join(f"r1_{i} - f * e1_{i} AS n1_{i}" for i in rng)
+    a1 = ", ".join(f"sum(n1_{i} / den) AS a1_{i}" for i in rng)
+    inf = ", ".join(f"sum((r2_{i}_{k} - f * e2_{i}_{k}) / den - n1_{i} * n1_{k} / (den * den)) AS i{i}_{k}" for i, k in pairs)
+    ev = ", ".join(["sum(etae) AS etae"] + [f"sum(xe_{i}) AS xe_{i}" for i in rng])
+    sql = f"""
+    WITH j AS (
+      SELECT /*+ BROADCAST(c) */ f.model_id, f.time, f.event, f._scan_part, {xs}, {eta} AS eta
+      FROM {fv} f JOIN {tv} c ON f.model_id = c.model_id),
+    jw AS (SELECT *, exp(eta) AS w FROM j),
+    pt AS (
+      SELECT model_id, time, _scan_part, {", ".join(s_terms)}, {", ".join(e_terms)}
+      FROM jw GROUP BY model_id, time, _scan_part),
+    loc AS (
+      SELECT *, {local} FROM pt
+      WINDOW wl AS (PARTITION BY _scan_part, model_id ORDER BY time DESC
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+    tot AS (SELECT _scan_part, model_id, {totals} FROM pt GROUP BY _scan_part, model_id),
+    off AS (
+      SELECT _scan_part, model_id, {offsets} FROM tot
+      WINDOW wo AS (PARTITION BY model_id ORDER BY _scan_part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    risk AS (
+      SELECT /*+ BROADCAST(o) */ {keep}, {risk}
+      FROM loc l JOIN off o ON l._scan_part = o._scan_part AND l.model_id = o.model_id
+      WHERE l.d > 0),
+    tied AS (
+      SELECT risk.*, CAST(t.l AS DOUBLE) / d AS f
+      FROM risk LATERAL VIEW explode(sequence(0, d - 1)) t AS l),
+    terms AS (SELECT *, r0 - f * e0 AS den, {n1} FROM tied),
+    pm AS (SELECT model_id, sum(ln(den)) AS logden, {a1}, {inf} FROM terms GROUP BY model_id),
+    em AS (SELECT model_id, {ev} FROM pt GROUP BY model_id)
+    SELECT * FROM pm JOIN em USING (model_id)
+    """
+    try:
+        rows = spark.sql(sql).collect()
+    finally:
+        _drop(spark, fv, tv)
     out = {}
-    for r in per_model.join(ev_side, "model_id").collect():
-        u = np.array([r[f"xe_{i}"] - r[f"a1_{i}"] for i in range(width)], dtype=float)
+    for r in rows:
+        u = np.array([r[f"xe_{i}"] - r[f"a1_{i}"] for i in rng], dtype=float)
         out[r["model_id"]] = {"loglik": r["etae"] - r["logden"], "u": u, "info": _sym_from(r, "i", width)}
     return out
 
@@ -464,11 +506,12 @@ def fit_cox(frame: DataFrame, designs: dict[str, Design], width: int, max_iter:
     mean_rows = [(m, *[float(v) for v in means[m]]) for m in means]
     if mean_rows:
         mtable = spark.createDataFrame(mean_rows, ", ".join(["model_id string", *[f"m{i} double" for i in range(width)]]))
-        frame = cut_lineage(
-            frame.join(F.broadcast(mtable), "model_id").select(
-                "model_id", "time", "event", *[(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"x{i}") for i in range(width)]
-            )
+        centred = frame.join(F.broadcast(mtable), "model_id").select(
+            "model_id", "time", "event", *[(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"x{i}") for i in range(width)]
         )
+        # Range buckets of (model, time), assigned once for all iterations.
+        parts = assign_scan_parts(centred.select("model_id", "time").distinct(), ["model_id"], [F.col("time").desc()])
+        frame = cut_lineage(centred.join(parts, ["model_id", "time"]))
     res: dict[str, dict] = {}
     active: dict[str, np.ndarray] = {}
     for mid, d in designs.items():
