@@ -91,23 +91,17 @@ def build_model_frame(
             cond = cond & F.col(t.name).isNotNull()
         return cond
 
-    # Levels of categorical terms among each model's complete cases: one job.
-    level_parts = []
-    for s in specs:
-        for t in s.terms:
-            if t.categorical:
-                level_parts.append(
-                    base.where(complete(s)).select(
-                        F.lit(s.model_id).alias("model_id"), F.lit(t.name).alias("term"),
-                        F.col(t.name).cast("string").alias("level"),
-                    ).distinct()
-                )
+    # Levels of categorical terms among each model's complete cases: one job
+    # over one exploded projection (not one branch per model).
+    level_items = [
+        F.when(complete(s), F.struct(F.lit(s.model_id).alias("model_id"), F.lit(t.name).alias("term"),
+                                     F.col(t.name).cast("string").alias("level")))
+        for s in specs for t in s.terms if t.categorical
+    ]
     present: dict[tuple[str, str], set[str]] = {}
-    if level_parts:
-        union = level_parts[0]
-        for p in level_parts[1:]:
-            union = union.unionByName(p)
-        for r in union.collect():  # bounded: models x terms x category levels
+    if level_items:
+        found = base.select(F.explode(F.array(*level_items)).alias("_i")).where(F.col("_i").isNotNull()).select("_i.*").distinct()
+        for r in found.collect():  # bounded: models x terms x category levels
             present.setdefault((r["model_id"], r["term"]), set()).add(r["level"])
 
     designs: dict[str, Design] = {}
@@ -132,7 +126,7 @@ def build_model_frame(
         designs[s.model_id] = Design(s.model_id, cols, refs, intercept)
     width = max([len(d.columns) for d in designs.values()] + [1])
 
-    parts = []
+    rows = []
     for s in specs:
         d = designs[s.model_id]
         xs = []
@@ -144,16 +138,18 @@ def build_model_frame(
             else:
                 xs.append((F.col(term).cast("string") == F.lit(level)).cast("double"))
         xs += [F.lit(0.0)] * (width - len(xs))
-        parts.append(
-            base.where(complete(s)).select(
-                F.lit(s.model_id).alias("model_id"),
-                *[F.col(f"_r_{k}").cast("double").alias(k) for k in response],
-                *[x.alias(f"x{i}") for i, x in enumerate(xs)],
+        rows.append(
+            F.when(
+                complete(s),
+                F.struct(
+                    F.lit(s.model_id).alias("model_id"),
+                    *[F.col(f"_r_{k}").cast("double").alias(k) for k in response],
+                    *[x.alias(f"x{i}") for i, x in enumerate(xs)],
+                ),
             )
         )
-    frame = parts[0]
-    for p in parts[1:]:
-        frame = frame.unionByName(p)
+    # Each analysis row is emitted once per model whose complete cases it is in.
+    frame = base.select(F.explode(F.array(*rows)).alias("_m")).where(F.col("_m").isNotNull()).select("_m.*")
     frame = cut_lineage(frame.repartition("model_id"))
     return frame, designs, width
 
