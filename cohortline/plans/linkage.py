@@ -105,6 +105,100 @@ UNION ALL
 SELECT mrn, tumor_id, p2, 2 FROM p WHERE p2 IS NOT NULL
 """
 
+STUDY_SAMPLES_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM manifest WHERE contains(study_id, 'Lymphoma_')),
+one AS (
+  SELECT * FROM m
+  QUALIFY row_number() OVER (PARTITION BY dna_aliquot_number_1_lv_id ORDER BY mrn, source_sample_id, study_id) = 1),
+calls AS ({CURRENT_CALLS_SQL}),
+st AS (
+  SELECT source_sample_id,
+         CASE WHEN bool_or(ch_status = 'CH') THEN 'CH' WHEN bool_or(ch_status = 'No CH') THEN 'No CH' END AS ch_status
+  FROM calls GROUP BY 1),
+req AS ({EXPLODED_REQUESTS_SQL}),
+r AS (
+  SELECT mrn, sample_id_requested AS source_sample_id, tumor_id, collection_dt_germline FROM req
+  QUALIFY row_number() OVER (PARTITION BY mrn, sample_id_requested
+                             ORDER BY tumor_id NULLS LAST, collection_dt_germline NULLS LAST) = 1)
+SELECT o.dna_aliquot_number_1_lv_id, o.mrn, o.study_id, o.source_sample_id, st.ch_status, r.tumor_id, r.collection_dt_germline
+FROM one o LEFT JOIN st USING (source_sample_id)
+LEFT JOIN r ON r.mrn = o.mrn AND r.source_sample_id = o.source_sample_id
+"""
+
+PATIENT_CH_PROFILE_SQL = f"""
+WITH calls AS ({CURRENT_CALLS_SQL}),
+linked AS (
+  SELECT c.*, m.mrn FROM calls c JOIN (SELECT DISTINCT source_sample_id, mrn FROM manifest) m USING (source_sample_id))
+SELECT mrn,
+       CASE WHEN bool_or(ch_status = 'CH') THEN 'CH' WHEN bool_or(ch_status = 'No CH') THEN 'No CH' END AS ch_status,
+       CASE WHEN bool_or(l_ch) THEN 'L-CH' END AS patient_l_ch,
+       CASE WHEN count(gene) > 0 THEN count(*) END AS n_calls,
+       count(DISTINCT gene) AS n_genes
+FROM linked GROUP BY mrn
+"""
+
+VITALS_AT_SCAN_SQL = f"""
+WITH ss AS ({STUDY_SAMPLES_SQL}),
+pts AS (SELECT DISTINCT mrn FROM ss),
+sl AS ({LATEST_BODY_COMP_SLICE_SQL}),
+a AS (SELECT p.mrn, sl.scan_date FROM pts p LEFT JOIN sl USING (mrn)),
+g AS (
+  SELECT v.*, CAST(v.vitals_dtm AS DATE) AS d,
+         CASE WHEN CAST(v.vitals_dtm AS DATE) <= a.scan_date THEN date_diff('day', a.scan_date, CAST(v.vitals_dtm AS DATE)) * -1 END AS db,
+         CASE WHEN CAST(v.vitals_dtm AS DATE) > a.scan_date THEN date_diff('day', a.scan_date, CAST(v.vitals_dtm AS DATE)) END AS da
+  FROM vitals v JOIN a USING (mrn)),
+h AS (
+  SELECT mrn, vitals_value_height AS height, vitals_units_in AS height_unit, d AS height_date,
+         db AS height_days_before, da AS height_days_after
+  FROM g WHERE vitals_value_height IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY db NULLS LAST, da NULLS LAST, row_no) = 1),
+w AS (
+  SELECT mrn, vitals_value_weight AS weight, vitals_units_lbs AS weight_unit, d AS weight_date,
+         db AS weight_days_before, da AS weight_days_after
+  FROM g WHERE vitals_value_weight IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY db NULLS LAST, da NULLS LAST, row_no) = 1)
+SELECT * FROM h JOIN w USING (mrn)
+"""
+
+LINK_COHORT_SQL = f"""
+WITH ss AS ({STUDY_SAMPLES_SQL}),
+reg AS (
+  SELECT * FROM (SELECT DISTINCT * FROM registry)
+  QUALIFY row_number() OVER (PARTITION BY mrn, tumor_id ORDER BY age_at_diagnosis_num) = 1),
+vs AS ({LATEST_VITAL_STATUS_SQL}),
+sl AS ({LATEST_BODY_COMP_SLICE_SQL}),
+vas AS ({VITALS_AT_SCAN_SQL}),
+j AS (
+  SELECT ss.dna_aliquot_number_1_lv_id, ss.mrn, ss.source_sample_id, ss.ch_status, ss.tumor_id,
+         upper(substr(reg.gender_src_desc, 1, 1)) || lower(substr(reg.gender_src_desc, 2)) AS sex,
+         CASE WHEN upper(substr(reg.race_cr_src_desc_1, 1, 1)) || lower(substr(reg.race_cr_src_desc_1, 2)) = 'White' THEN 'White'
+              WHEN reg.race_cr_src_desc_1 IS NOT NULL THEN 'Other' END AS race,
+         reg.ethnicity_src_desc, reg.age_at_diagnosis_num, reg.first_treatment_dt, sl.scan_date,
+         sl.muscle_cm2, sl.imat_cm2, sl.vat_cm2, sl.sat_cm2, sl.muscle_hu, vas.height, vas.weight,
+         vas.weight / 2.205 AS weight_kg, vas.height / 39.37 AS height_m, vas.height * 2.54 AS height_cm,
+         vs.vital_status, vs.date_of_last_contact
+  FROM ss
+  LEFT JOIN reg ON reg.mrn = ss.mrn AND reg.tumor_id = ss.tumor_id
+  LEFT JOIN vs ON vs.mrn = ss.mrn
+  LEFT JOIN sl ON sl.mrn = ss.mrn
+  LEFT JOIN vas ON vas.mrn = ss.mrn),
+k AS (
+  SELECT *, CASE WHEN height_m = 0 THEN NULL ELSE weight_kg / (height_m * height_m) END AS bmi,
+         0.007184 * pow(height_cm, 0.725) * pow(weight_kg, 0.425) AS bsa
+  FROM j)
+SELECT dna_aliquot_number_1_lv_id, mrn, source_sample_id, ch_status, tumor_id, sex, race, ethnicity_src_desc,
+       age_at_diagnosis_num, first_treatment_dt, scan_date, muscle_cm2, imat_cm2, vat_cm2, sat_cm2, muscle_hu,
+       height, weight, weight_kg, height_m, height_cm, bmi,
+       CASE WHEN bmi IS NULL THEN NULL WHEN bmi < 25 THEN '<25' WHEN bmi < 30 THEN '≥25 - <30' ELSE '≥30' END AS bmi_cat,
+       bsa,
+       CASE WHEN bsa IS NULL OR sex NOT IN ('Male', 'Female') OR sex IS NULL THEN NULL
+            WHEN (sex = 'Male' AND bsa > 1.9) OR (sex = 'Female' AND bsa > 1.6) THEN '> average'
+            ELSE '≤ average' END AS bsa_cat,
+       date_diff('microsecond', first_treatment_dt, date_of_last_contact) / 86400000000.0 / 30.4375 AS os_months,
+       CASE vital_status WHEN 'ALIVE' THEN 0 WHEN 'DEAD' THEN 1 END AS os_event
+FROM k
+"""
+
 CALL_COLUMNS = ["source_sample_id", "called_on", "ch_status", "gene", "variant_p", "l_ch", "vaf"]
 VITAL_STATUS_COLUMNS = ["mrn", "extract_dt", "vital_status", "date_of_last_contact", "cause_of_death_1", "cause_of_death_2"]
 

@@ -100,6 +100,40 @@ SELECT *, CASE WHEN bmi IS NULL THEN NULL WHEN bmi < 18.5 THEN 'Underweight' WHE
 FROM b
 """
 
+GERMLINE_CHOICE_SQL = f"""
+WITH spec AS (
+  SELECT mrn, tissue_type, sample_family_id, sample_id, sample_type, specimen_collection_dt, min(row_no) AS row_no
+  FROM specimens GROUP BY ALL),
+q AS ({QUALIFYING_TUMOURS_SQL}),
+anchor AS (SELECT mrn, min(first_treatment_dt) AS anchor_dt FROM q WHERE first_treatment_dt IS NOT NULL GROUP BY mrn),
+coll AS (
+  SELECT mrn, tissue_type, specimen_collection_dt, min(row_no) AS first_row
+  FROM spec WHERE specimen_collection_dt IS NOT NULL GROUP BY ALL),
+elig AS (
+  SELECT c.*, date_diff('microsecond', c.specimen_collection_dt, a.anchor_dt) / 86400000000.0 AS days_before_treatment
+  FROM coll c JOIN anchor a USING (mrn)
+  WHERE c.specimen_collection_dt <= a.anchor_dt + INTERVAL 7 DAY),
+chosen AS (
+  SELECT * FROM elig
+  QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY days_before_treatment, first_row, tissue_type) = 1),
+fam AS (
+  SELECT s.mrn, s.tissue_type, s.specimen_collection_dt, s.sample_family_id,
+         string_agg(s.sample_id, '; ' ORDER BY s.row_no) AS ids,
+         CASE WHEN count(s.sample_type) = count(*) THEN string_agg(s.sample_type, '; ' ORDER BY s.row_no) END AS types
+  FROM spec s JOIN chosen c
+    ON s.mrn = c.mrn AND s.tissue_type = c.tissue_type AND s.specimen_collection_dt = c.specimen_collection_dt
+  GROUP BY 1, 2, 3, 4),
+packed AS (
+  SELECT mrn, tissue_type, specimen_collection_dt,
+         string_agg(ids, ' or ' ORDER BY sample_family_id) AS sample_id_germline,
+         string_agg(sample_family_id, ' or ' ORDER BY sample_family_id) AS sample_family_id_germline,
+         CASE WHEN count(types) = count(*) THEN string_agg(types, ' or ' ORDER BY sample_family_id) END AS sample_type_germline
+  FROM fam GROUP BY 1, 2, 3)
+SELECT c.mrn, c.tissue_type, c.specimen_collection_dt AS collection_dt_germline, p.sample_type_germline,
+       p.sample_family_id_germline, p.sample_id_germline, c.days_before_treatment
+FROM chosen c JOIN packed p USING (mrn, tissue_type, specimen_collection_dt)
+"""
+
 REGISTRY_COLUMNS = [f.name for f in SCHEMAS["registry"].fields]
 
 

@@ -7,8 +7,32 @@ from pyspark.sql import functions as F
 
 from cohortline.operators.survival import kaplan_meier, log_rank, median_survival, survival_at
 from cohortline.plans.features import Features
+from cohortline.plans.linkage import LINK_COHORT_SQL, PATIENT_CH_PROFILE_SQL
 
 GROUPINGS = ("bmi_cat", "ch_status")
+
+# Reference SQL (DuckDB dialect): curves by CH status of the analysis table.
+KAPLAN_MEIER_BY_CH_STATUS_SQL = f"""
+WITH lc AS ({LINK_COHORT_SQL}),
+pcp AS ({PATIENT_CH_PROFILE_SQL}),
+r AS (
+  SELECT pcp.ch_status AS grp, lc.os_months AS time, lc.os_event
+  FROM lc JOIN pcp USING (mrn)
+  WHERE lc.os_months IS NOT NULL AND lc.os_event IS NOT NULL AND pcp.ch_status IS NOT NULL),
+pt AS (
+  SELECT grp, time, count(*) AS n_at, count(*) FILTER (WHERE os_event = 1) AS n_event,
+         count(*) FILTER (WHERE os_event = 0) AS n_censor
+  FROM r GROUP BY 1, 2),
+rk AS (SELECT *, sum(n_at) OVER (PARTITION BY grp ORDER BY time DESC) AS n_risk FROM pt),
+s AS (
+  SELECT *,
+    CASE WHEN max(CASE WHEN n_event > 0 AND n_event >= n_risk THEN 1 ELSE 0 END) OVER (PARTITION BY grp ORDER BY time) > 0
+         THEN 0.0
+         ELSE exp(sum(CASE WHEN n_event > 0 AND n_event < n_risk THEN ln(1 - n_event / n_risk) ELSE 0 END)
+                  OVER (PARTITION BY grp ORDER BY time)) END AS survival
+  FROM rk)
+SELECT grp AS "group", time, n_risk, n_event, n_censor, survival FROM s
+"""
 LANDMARKS = [12, 24, 60]
 
 

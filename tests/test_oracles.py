@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortline.plans import audit, linkage, screening
+from cohortline.plans import audit, features, linkage, screening, survival
 from tests.duck import assert_same_rows
 
 CASES = [
@@ -17,6 +17,12 @@ CASES = [
     (linkage.requested_samples_two_way_split, linkage.TWO_WAY_SPLIT_SQL),
     (screening.qualifying_tumours, screening.QUALIFYING_TUMOURS_SQL),
     (screening.pretreatment_body_size, screening.PRETREATMENT_BODY_SIZE_SQL),
+    (screening.germline_sample_choice, screening.GERMLINE_CHOICE_SQL),
+    (linkage.study_samples, linkage.STUDY_SAMPLES_SQL),
+    (features.patient_ch_profile, linkage.PATIENT_CH_PROFILE_SQL),
+    (linkage.vitals_at_scan, linkage.VITALS_AT_SCAN_SQL),
+    (linkage.link_cohort, linkage.LINK_COHORT_SQL),
+    (survival.kaplan_meier_by_ch_status, survival.KAPLAN_MEIER_BY_CH_STATUS_SQL),
 ]
 
 
