@@ -154,9 +154,9 @@ def build_model_frame(
     return frame, designs, width
 
 
-def _moments(frame: DataFrame, width: int) -> dict[str, dict]:
-    """Per model: n, sums of x and of x x' (for centring and aliasing)."""
-    aggs = [F.count("*").alias("n")]
+def _moments(frame: DataFrame, width: int, outcome: str) -> dict[str, dict]:
+    """Per model: n, events, sums of x and of x x' (centring and aliasing)."""
+    aggs = [F.count("*").alias("n"), F.sum(outcome).cast("long").alias("e")]
     aggs += [F.sum(f"x{i}").alias(f"s{i}") for i in range(width)]
     aggs += [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"q{i}_{j}") for i in range(width) for j in range(i, width)]
     out = {}
@@ -167,7 +167,7 @@ def _moments(frame: DataFrame, width: int) -> dict[str, dict]:
         for i in range(width):
             for j in range(i, width):
                 q[i, j] = q[j, i] = r[f"q{i}_{j}"]
-        out[r["model_id"]] = {"n": n, "sum": s, "cross": q}
+        out[r["model_id"]] = {"n": n, "e": r["e"] or 0, "sum": s, "cross": q}
     return out
 
 
@@ -283,9 +283,8 @@ def fit_logistic(
 ) -> dict[str, dict]:
     """Maximum-likelihood logistic fits of all models, with profile CIs."""
     spark = frame.sparkSession
-    mom = _moments(frame, width)
-    counts = {r["model_id"]: (r["n"], r["e"]) for r in frame.groupBy("model_id").agg(
-        F.count("*").alias("n"), F.sum("y").cast("long").alias("e")).collect()}
+    mom = _moments(frame, width, "y")
+    counts = {m: (v["n"], v["e"]) for m, v in mom.items()}
     res: dict[str, dict] = {}
     active: dict[str, np.ndarray] = {}
     for mid, d in designs.items():
@@ -304,7 +303,7 @@ def fit_logistic(
         if not running:
             break
         table = _beta_table(spark, "model_id", {m: betas[m] for m in running}, width)
-        st = _logistic_pass(frame.join(F.broadcast(table.select("model_id")), "model_id", "left_semi"), table, "model_id", width)
+        st = _logistic_pass(frame, table, "model_id", width)
         for m in list(running):
             s = st[m]
             a = active[m]
@@ -494,9 +493,8 @@ def _cox_pass(frame: DataFrame, table: DataFrame, width: int) -> dict[str, dict]
 def fit_cox(frame: DataFrame, designs: dict[str, Design], width: int, max_iter: int = 20, eps: float = 1e-9) -> dict[str, dict]:
     """Efron-tie Cox fits of all models by Newton steps with step halving."""
     spark = frame.sparkSession
-    mom = _moments(frame, width)
-    counts = {r["model_id"]: (r["n"], r["e"]) for r in frame.groupBy("model_id").agg(
-        F.count("*").alias("n"), F.sum("event").cast("long").alias("e")).collect()}
+    mom = _moments(frame, width, "event")
+    counts = {m: (v["n"], v["e"]) for m, v in mom.items()}
     # Centre the design per model: the partial likelihood ignores the shift.
     means = {m: mom[m]["sum"] / max(mom[m]["n"], 1) for m in mom}
     mean_rows = [(m, *[float(v) for v in means[m]]) for m in means]

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from cohortline.functions.measures import below_cut_by_group
 from cohortline.operators.ordered import global_row_number
 from cohortline.plans.linkage import Linkage
-from cohortline.session import bounded_broadcast, cut_lineage, source_tag, stable_folder
+from cohortline.session import bounded_broadcast, inputs_fingerprint, path_exists, source_tag, stable_folder
+from cohortline.sources.extracts import extract_path
 from cohortline.sources.snapshots import write_dated_snapshot
 
 ID = "dna_aliquot_number_1_lv_id"
@@ -44,6 +45,9 @@ MODEL_SD_FEATURES = (
 )
 TERTILE_LABELS = ("Low", "Medium", "High")
 
+# Extracts the analysis table is built from.
+ANALYSIS_INPUTS = ("manifest", "ch_calls", "sample_requests", "registry", "vital_status", "body_comp", "vitals")
+
 BODY_FEATURE_COLUMNS = [
     ID, "mrn", "smi", "imat_cm2_index", "vat_cm2_index", "sat_cm2_index", "sarcopenia",
     "myosteatosis", "tat_cm2", "tat_cm2_index", "v_s_ratio", "visceral_obesity",
@@ -215,10 +219,16 @@ class Features:
         published ``build_features`` columns)."""
 
         def build():
-            wide = add_scaled_features(self.body, MODEL_SD_FEATURES)
-            # Materialised once: every descriptive and model job reads it
-            # several times, and its lineage spans the whole linkage.
-            return cut_lineage(wide.drop("ch_status").join(self.profile, "mrn"))
+            # The analysis table is a persisted stage output: descriptive and
+            # model jobs read it several times, and its lineage spans the
+            # whole linkage. It is written once per (inputs, code) version and
+            # reused while neither changes.
+            inputs = [extract_path(self.base, n) for n in ANALYSIS_INPUTS]
+            path = stable_folder(self.spark, source_tag(self.base), "analysis_table", inputs_fingerprint(self.spark, inputs))
+            if not path_exists(self.spark, f"{path}/_SUCCESS"):
+                wide = add_scaled_features(self.body, MODEL_SD_FEATURES)
+                wide.drop("ch_status").join(self.profile, "mrn").write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
 
         return self._get("analysis", build)
 
