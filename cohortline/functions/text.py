@@ -18,8 +18,10 @@ def sentence_case(c: Column) -> Column:
 
 
 def is_sentinel(c: Column, tokens: tuple[str, ...] = NULL_SENTINELS) -> Column:
-    """True for non-null text that, trimmed and upper-cased, is a null token."""
-    return c.isNotNull() & F.upper(F.trim(c)).isin(*tokens)
+    """True for non-null text that, without surrounding white space and
+    upper-cased, is a null token."""
+    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return c.isNotNull() & F.upper(stripped).isin(*tokens)
 
 
 def null_if_equal(c: Column, token: str) -> Column:

@@ -159,20 +159,21 @@ def ingest_extracts(spark: SparkSession, base: str, out_root: str) -> DataFrame:
     """Land the ten extracts as typed snapshots, quarantining invalid rows.
 
     Kept rows go unchanged to ``{out_root}/tables/{name}``; rejected rows go
-    to ``{out_root}/quarantine`` partitioned by ``table_name``. Both are
-    overwritten as a whole, so rerunning on the same input gives the same
-    outputs and the same counts. Returns one row of counts per table.
+    unchanged, with a ``table_name`` column, to ``{out_root}/quarantine/{name}``.
+    Outputs are overwritten as a whole, so rerunning on the same input gives
+    the same outputs and counts and never appends. Returns one row of counts
+    per table.
     """
     counts = []
-    rejected_parts = []
     for name in EXTRACT_NAMES:
         df = read_extract(spark, base, name).withColumn("_rejected", rejection_rule(name))
-        df.where(~F.col("_rejected")).drop("_rejected").write.mode("overwrite").parquet(
-            f"{out_root}/tables/{name}"
-        )
-        rej = df.where(F.col("_rejected")).drop("_rejected")
-        rejected_parts.append(
-            rej.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*rej.columns)).alias("row_json"))
+        df.where(~F.col("_rejected")).drop("_rejected").write.mode("overwrite").parquet(f"{out_root}/tables/{name}")
+        (
+            df.where(F.col("_rejected"))
+            .drop("_rejected")
+            .withColumn("table_name", F.lit(name))
+            .write.mode("overwrite")
+            .parquet(f"{out_root}/quarantine/{name}")
         )
         counts.append(
             df.agg(
@@ -180,10 +181,6 @@ def ingest_extracts(spark: SparkSession, base: str, out_root: str) -> DataFrame:
                 F.count_if(F.col("_rejected")).alias("rows_rejected"),
             ).select(F.lit(name).alias("table_name"), "*")
         )
-    # One quarantine table for all extracts: the row as JSON, tagged by table.
-    reduce(DataFrame.unionByName, rejected_parts).write.mode("overwrite").partitionBy(
-        "table_name"
-    ).parquet(f"{out_root}/quarantine")
     report = reduce(DataFrame.unionByName, counts).select(
         "table_name",
         "rows_read",
