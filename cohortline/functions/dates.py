@@ -15,9 +15,21 @@ def as_ntz(c: Column) -> Column:
     return c.cast(T.TimestampNTZType())
 
 
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Signed seconds from ``start`` to ``end``, independent of the session
+    time zone (zone-free subtraction gives a day-time interval)."""
+    iv = as_ntz(end) - as_ntz(start)
+    return (
+        F.extract(F.lit("DAY"), iv).cast("double") * F.lit(86400.0)
+        + F.extract(F.lit("HOUR"), iv).cast("double") * F.lit(3600.0)
+        + F.extract(F.lit("MINUTE"), iv).cast("double") * F.lit(60.0)
+        + F.extract(F.lit("SECOND"), iv).cast("double")
+    )
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Signed, fractional days from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", as_ntz(start), as_ntz(end)) / F.lit(MICROS_PER_DAY)
+    return elapsed_seconds(start, end) / F.lit(86400.0)
 
 
 def elapsed_months(start: Column, end: Column) -> Column:

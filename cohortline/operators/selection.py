@@ -60,8 +60,10 @@ def first_per_key(
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970 of a zone-free timestamp, for ordering."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts.cast("timestamp_ntz"))
+    """Seconds since 1970 of a zone-free timestamp (fractional), for ordering."""
+    from cohortline.functions.dates import elapsed_seconds
+
+    return elapsed_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def epoch_days(d: Column) -> Column:
