@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cohortline.functions.measures import below_cut_by_group
 from cohortline.operators.ordered import global_row_number
-from cohortline.plans.linkage import Linkage
+from cohortline.plans.linkage import CURRENT_CALLS_SQL, LINK_COHORT_SQL, PATIENT_CH_PROFILE_SQL, Linkage
 from cohortline.session import bounded_broadcast, inputs_fingerprint, path_exists, source_tag, stable_folder
 from cohortline.sources.extracts import extract_path
 from cohortline.sources.snapshots import write_dated_snapshot
@@ -48,6 +48,60 @@ TERTILE_LABELS = ("Low", "Medium", "High")
 # Extracts the analysis table is built from.
 ANALYSIS_INPUTS = ("manifest", "ch_calls", "sample_requests", "registry", "vital_status", "body_comp", "vitals")
 
+# Reference SQL (DuckDB dialect, tables as views under their names).
+BODY_FEATURES_SQL = f"""
+WITH lc AS ({LINK_COHORT_SQL}),
+x AS (
+  SELECT *, CASE WHEN height_m * height_m = 0 THEN NULL ELSE muscle_cm2 / (height_m * height_m) END AS smi,
+         CASE WHEN height_m * height_m = 0 THEN NULL ELSE imat_cm2 / (height_m * height_m) END AS imat_cm2_index,
+         CASE WHEN height_m * height_m = 0 THEN NULL ELSE vat_cm2 / (height_m * height_m) END AS vat_cm2_index,
+         CASE WHEN height_m * height_m = 0 THEN NULL ELSE sat_cm2 / (height_m * height_m) END AS sat_cm2_index,
+         muscle_cm2 + vat_cm2 + sat_cm2 + imat_cm2 AS total
+  FROM lc),
+y AS (
+  SELECT *, CASE WHEN sat_cm2 = 0 THEN NULL ELSE vat_cm2 / sat_cm2 END AS v_s_ratio FROM x)
+SELECT dna_aliquot_number_1_lv_id, mrn, smi, imat_cm2_index, vat_cm2_index, sat_cm2_index,
+  CASE WHEN smi IS NULL OR sex IS NULL OR sex NOT IN ('Female', 'Male') THEN NULL
+       WHEN (sex = 'Female' AND smi < 38.5) OR (sex = 'Male' AND smi < 52.4) THEN 'Sarcopenia' ELSE '≥ cutoff' END AS sarcopenia,
+  CASE WHEN muscle_hu IS NULL OR bmi IS NULL THEN NULL
+       WHEN (muscle_hu < 41 AND bmi < 25) OR (muscle_hu < 33 AND bmi >= 25) THEN 'Myosteatosis' ELSE 'No myosteatosis' END AS myosteatosis,
+  vat_cm2 + sat_cm2 + imat_cm2 AS tat_cm2,
+  vat_cm2_index + sat_cm2_index + imat_cm2_index AS tat_cm2_index,
+  v_s_ratio,
+  CASE WHEN v_s_ratio IS NULL THEN NULL WHEN v_s_ratio > 0.4 THEN 'Viscerally obese' ELSE 'Not viscerally obese' END AS visceral_obesity,
+  CASE WHEN total = 0 THEN NULL ELSE muscle_cm2 / total END AS muscle_proportion,
+  CASE WHEN total = 0 THEN NULL ELSE vat_cm2 / total END AS vat_proportion,
+  CASE WHEN total = 0 THEN NULL ELSE sat_cm2 / total END AS sat_proportion,
+  CASE WHEN total = 0 THEN NULL ELSE imat_cm2 / total END AS imat_proportion
+FROM y
+"""
+
+COHORT_PATIENTS_SQL = f"""
+SELECT DISTINCT lc.mrn, pcp.n_calls FROM ({LINK_COHORT_SQL}) lc JOIN ({PATIENT_CH_PROFILE_SQL}) pcp USING (mrn)
+"""
+
+MUTATIONS_PER_PATIENT_SQL = f"""
+SELECT n_calls, count(*) AS patients FROM ({COHORT_PATIENTS_SQL}) GROUP BY n_calls
+"""
+
+GENE_PREVALENCE_SQL = f"""
+WITH pts AS ({COHORT_PATIENTS_SQL}),
+calls AS ({CURRENT_CALLS_SQL}),
+linked AS (
+  SELECT DISTINCT m.mrn, c.gene FROM calls c JOIN (SELECT DISTINCT source_sample_id, mrn FROM manifest) m USING (source_sample_id)
+  WHERE c.gene IS NOT NULL AND m.mrn IN (SELECT mrn FROM pts))
+SELECT gene, count(*) AS carriers, (SELECT count(*) FROM pts) AS patients,
+       100.0 * count(*) / (SELECT count(*) FROM pts) AS pct
+FROM linked GROUP BY gene
+"""
+
+WHITE_SUBGROUP_SQL = f"""
+SELECT lc.dna_aliquot_number_1_lv_id, lc.mrn, pcp.ch_status, lc.sex, lc.age_at_diagnosis_num, lc.bmi, lc.bmi_cat,
+       lc.os_months, lc.os_event
+FROM ({LINK_COHORT_SQL}) lc JOIN ({PATIENT_CH_PROFILE_SQL}) pcp USING (mrn)
+WHERE lc.race = 'White'
+"""
+
 BODY_FEATURE_COLUMNS = [
     ID, "mrn", "smi", "imat_cm2_index", "vat_cm2_index", "sat_cm2_index", "sarcopenia",
     "myosteatosis", "tat_cm2", "tat_cm2_index", "v_s_ratio", "visceral_obesity",

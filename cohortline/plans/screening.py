@@ -134,6 +134,54 @@ SELECT c.mrn, c.tissue_type, c.specimen_collection_dt AS collection_dt_germline,
 FROM chosen c JOIN packed p USING (mrn, tissue_type, specimen_collection_dt)
 """
 
+SCREEN_COHORT_WIDE_SQL = f"""
+WITH q AS ({QUALIFYING_TUMOURS_SQL}),
+g AS ({GERMLINE_CHOICE_SQL}),
+b AS ({PRETREATMENT_BODY_SIZE_SQL})
+SELECT q.tumor_id, q.mrn, q.first_treatment_dt, q.gender_src_desc AS sex, q.age_at_diagnosis_num,
+       g.collection_dt_germline, g.sample_type_germline, g.sample_family_id_germline, g.sample_id_germline,
+       g.days_before_treatment, b.height, b.weight, b.weight_kg, b.height_m, b.bmi, b.bmi_cat,
+       b.height_gap_before_days, b.weight_gap_before_days
+FROM q JOIN g USING (mrn) LEFT JOIN b USING (mrn)
+"""
+
+SCREEN_COHORT_SQL = f"""
+SELECT * EXCLUDE (height_gap_before_days, weight_gap_before_days) FROM ({SCREEN_COHORT_WIDE_SQL})
+"""
+
+MASKED_VITALS_SQL = f"""
+WITH sc AS ({SCREEN_COHORT_WIDE_SQL})
+SELECT tumor_id, mrn,
+       CASE WHEN height_gap_before_days IS NOT NULL THEN height END AS height,
+       CASE WHEN weight_gap_before_days IS NOT NULL THEN weight END AS weight,
+       CASE WHEN height_gap_before_days IS NOT NULL AND weight_gap_before_days IS NOT NULL THEN bmi END AS bmi,
+       CASE WHEN height_gap_before_days IS NOT NULL AND weight_gap_before_days IS NOT NULL THEN bmi_cat END AS bmi_cat
+FROM sc
+"""
+
+PETCT_COHORT_SQL = f"""
+WITH sc AS ({SCREEN_COHORT_WIDE_SQL}),
+pt AS (
+  SELECT s.mrn, s.row_no AS scan_row_no, s.service_dt, s.charge_service_desc FROM scans s
+  WHERE s.charge_service_desc IN (SELECT charge_service_desc FROM scan_types WHERE ideal_cohort_pet_ct_only = 1)),
+pairs AS (
+  SELECT sc.*, pt.scan_row_no, pt.service_dt AS petct_scans_date, pt.charge_service_desc AS petct_imaging_types,
+         date_diff('microsecond', pt.service_dt, sc.first_treatment_dt) / 86400000000.0 AS time_petct_tx_days
+  FROM sc JOIN pt USING (mrn) WHERE pt.service_dt <= sc.first_treatment_dt)
+SELECT * EXCLUDE (scan_row_no, height_gap_before_days, weight_gap_before_days) FROM pairs
+QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY time_petct_tx_days, tumor_id, scan_row_no) = 1
+"""
+
+GAP_HISTOGRAM_SQL = f"""
+WITH b AS ({PRETREATMENT_BODY_SIZE_SQL}),
+g AS (
+  SELECT 'height' AS measure, coalesce(height_gap_before_days, -height_gap_after_days) AS gap FROM b
+  UNION ALL
+  SELECT 'weight', coalesce(weight_gap_before_days, -weight_gap_after_days) FROM b)
+SELECT measure, 20.0 * floor(gap / 20.0) AS bin_start, 20.0 * floor(gap / 20.0) + 20.0 AS bin_end, count(*) AS n
+FROM g WHERE gap IS NOT NULL GROUP BY 1, 2
+"""
+
 REGISTRY_COLUMNS = [f.name for f in SCHEMAS["registry"].fields]
 
 

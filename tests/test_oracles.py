@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortline.plans import audit, features, linkage, screening, survival
+from cohortline.plans import audit, describe, features, linkage, screening, survival
 from tests.duck import assert_same_rows
 
 CASES = [
@@ -23,6 +23,14 @@ CASES = [
     (linkage.vitals_at_scan, linkage.VITALS_AT_SCAN_SQL),
     (linkage.link_cohort, linkage.LINK_COHORT_SQL),
     (survival.kaplan_meier_by_ch_status, survival.KAPLAN_MEIER_BY_CH_STATUS_SQL),
+    (screening.screen_cohort, screening.SCREEN_COHORT_SQL),
+    (screening.masked_pretreatment_vitals, screening.MASKED_VITALS_SQL),
+    (screening.screen_petct_cohort, screening.PETCT_COHORT_SQL),
+    (describe.gap_histograms, screening.GAP_HISTOGRAM_SQL),
+    (features.body_composition_features, features.BODY_FEATURES_SQL),
+    (features.mutations_per_patient_distribution, features.MUTATIONS_PER_PATIENT_SQL),
+    (features.gene_prevalence, features.GENE_PREVALENCE_SQL),
+    (features.white_subgroup_cohort, features.WHITE_SUBGROUP_SQL),
 ]
 
 
