@@ -199,6 +199,25 @@ SELECT dna_aliquot_number_1_lv_id, mrn, source_sample_id, ch_status, tumor_id, s
 FROM k
 """
 
+LINKAGE_COVERAGE_SQL = f"""
+WITH ss AS ({STUDY_SAMPLES_SQL}),
+pts AS (SELECT DISTINCT mrn FROM ss),
+reg AS (SELECT DISTINCT ss.mrn FROM ss JOIN (SELECT DISTINCT mrn, tumor_id FROM registry) r
+        ON r.mrn = ss.mrn AND r.tumor_id = ss.tumor_id),
+vs AS (SELECT DISTINCT mrn FROM ({LATEST_VITAL_STATUS_SQL})),
+bc AS (SELECT DISTINCT mrn FROM ({LATEST_BODY_COMP_SLICE_SQL})),
+vt AS (SELECT DISTINCT mrn FROM ({VITALS_AT_SCAN_SQL})),
+f AS (
+  SELECT p.mrn, reg.mrn IS NOT NULL AS a, vs.mrn IS NOT NULL AS b, bc.mrn IS NOT NULL AS c, vt.mrn IS NOT NULL AS d
+  FROM pts p LEFT JOIN reg USING (mrn) LEFT JOIN vs USING (mrn) LEFT JOIN bc USING (mrn) LEFT JOIN vt USING (mrn))
+SELECT 'study' AS source, count(*) AS patients FROM f
+UNION ALL SELECT 'registry', count(*) FILTER (WHERE a) FROM f
+UNION ALL SELECT 'vital_status', count(*) FILTER (WHERE b) FROM f
+UNION ALL SELECT 'body_comp', count(*) FILTER (WHERE c) FROM f
+UNION ALL SELECT 'vitals', count(*) FILTER (WHERE d) FROM f
+UNION ALL SELECT 'all', count(*) FILTER (WHERE a AND b AND c AND d) FROM f
+"""
+
 CALL_COLUMNS = ["source_sample_id", "called_on", "ch_status", "gene", "variant_p", "l_ch", "vaf"]
 VITAL_STATUS_COLUMNS = ["mrn", "extract_dt", "vital_status", "date_of_last_contact", "cause_of_death_1", "cause_of_death_2"]
 

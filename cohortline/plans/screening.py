@@ -172,6 +172,48 @@ SELECT * EXCLUDE (scan_row_no, height_gap_before_days, weight_gap_before_days) F
 QUALIFY row_number() OVER (PARTITION BY mrn ORDER BY time_petct_tx_days, tumor_id, scan_row_no) = 1
 """
 
+CONTRAST_COHORT_SQL = (
+    PETCT_COHORT_SQL.replace("ideal_cohort_pet_ct_only", "ideal_cohort_c_ts_post_contrast_only").replace("petct", "contrast")
+)
+
+PETCT_SCANS_RELATIVE_SQL = f"""
+WITH sc AS ({SCREEN_COHORT_WIDE_SQL}),
+pt AS (
+  SELECT mrn, row_no AS scan_row_no, service_dt, charge_service_desc FROM scans
+  WHERE charge_service_desc IN (SELECT charge_service_desc FROM scan_types WHERE ideal_cohort_pet_ct_only = 1))
+SELECT sc.tumor_id, sc.mrn, pt.scan_row_no, pt.service_dt AS petct_scans_date, pt.charge_service_desc AS petct_imaging_types,
+       sc.bmi_cat,
+       CASE WHEN pt.service_dt <= sc.first_treatment_dt THEN 'Scan before' ELSE 'No' END AS petct_bf_tx,
+       date_diff('microsecond', pt.service_dt, sc.first_treatment_dt) / 86400000000.0 AS time_petct_tx_days
+FROM sc JOIN pt USING (mrn)
+"""
+
+SCAN_COHORT_BMI_COUNTS_SQL = f"""
+WITH levels AS (SELECT * FROM (VALUES ('Underweight'), ('Healthy'), ('Overweight'), ('Obese')) t(bmi_cat)),
+cohorts AS (SELECT * FROM (VALUES ('petct'), ('contrast')) t(cohort)),
+rows_ AS (
+  SELECT 'petct' AS cohort, bmi_cat FROM ({PETCT_COHORT_SQL})
+  UNION ALL SELECT 'contrast', bmi_cat FROM ({CONTRAST_COHORT_SQL}))
+SELECT c.cohort, l.bmi_cat, count(r.bmi_cat) AS n
+FROM cohorts c CROSS JOIN levels l LEFT JOIN rows_ r ON r.cohort = c.cohort AND r.bmi_cat = l.bmi_cat
+GROUP BY 1, 2
+"""
+
+ATTRITION_SQL = f"""
+WITH s1 AS (SELECT DISTINCT mrn FROM specimens),
+s2 AS (SELECT DISTINCT mrn FROM ({QUALIFYING_TUMOURS_SQL})),
+s3 AS (SELECT DISTINCT mrn FROM ({GERMLINE_CHOICE_SQL})),
+s4 AS (SELECT DISTINCT mrn FROM ({PRETREATMENT_BODY_SIZE_SQL})),
+s5 AS (SELECT DISTINCT mrn FROM ({PETCT_COHORT_SQL}))
+SELECT 1 AS step, 'specimen' AS criterion, (SELECT count(*) FROM s1) AS patients
+UNION ALL SELECT 2, 'qualifying tumour', (SELECT count(*) FROM s1 WHERE mrn IN (SELECT mrn FROM s2))
+UNION ALL SELECT 3, 'germline sample', (SELECT count(*) FROM s1 WHERE mrn IN (SELECT mrn FROM s2) AND mrn IN (SELECT mrn FROM s3))
+UNION ALL SELECT 4, 'height and weight', (SELECT count(*) FROM s1 WHERE mrn IN (SELECT mrn FROM s2) AND mrn IN (SELECT mrn FROM s3)
+                                           AND mrn IN (SELECT mrn FROM s4))
+UNION ALL SELECT 5, 'pet/ct before treatment', (SELECT count(*) FROM s1 WHERE mrn IN (SELECT mrn FROM s2) AND mrn IN (SELECT mrn FROM s3)
+                                                 AND mrn IN (SELECT mrn FROM s4) AND mrn IN (SELECT mrn FROM s5))
+"""
+
 GAP_HISTOGRAM_SQL = f"""
 WITH b AS ({PRETREATMENT_BODY_SIZE_SQL}),
 g AS (

@@ -31,6 +31,11 @@ CASES = [
     (features.mutations_per_patient_distribution, features.MUTATIONS_PER_PATIENT_SQL),
     (features.gene_prevalence, features.GENE_PREVALENCE_SQL),
     (features.white_subgroup_cohort, features.WHITE_SUBGROUP_SQL),
+    (screening.screen_contrast_cohort, screening.CONTRAST_COHORT_SQL),
+    (screening.scans_relative_to_treatment, screening.PETCT_SCANS_RELATIVE_SQL),
+    (screening.scan_cohort_bmi_counts, screening.SCAN_COHORT_BMI_COUNTS_SQL),
+    (screening.screening_attrition, screening.ATTRITION_SQL),
+    (linkage.linkage_coverage, linkage.LINKAGE_COVERAGE_SQL),
 ]
 
 
