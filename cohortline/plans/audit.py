@@ -18,7 +18,7 @@ APPROX_ACCURACY = 10_000      # percentile_approx: rank error at most n / 10,000
 DISTINCT_RELATIVE_SD = 0.01   # approx_count_distinct: relative standard deviation
 BODY_COMP_ROW_CAP = 105       # rows of the body-composition sheet the study reads
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# The same results stated as SQL (DuckDB dialect, tables as views under their names).
 UNIT_AUDIT_SQL = """
 SELECT 'height' AS measure, vitals_units_in AS unit, count(*) AS readings,
        min(vitals_value_height) AS min_value, max(vitals_value_height) AS max_value

@@ -48,7 +48,7 @@ TERTILE_LABELS = ("Low", "Medium", "High")
 # Extracts the analysis table is built from.
 ANALYSIS_INPUTS = ("manifest", "ch_calls", "sample_requests", "registry", "vital_status", "body_comp", "vitals")
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# The same results stated as SQL (DuckDB dialect, tables as views under their names).
 BODY_FEATURES_SQL = f"""
 WITH lc AS ({LINK_COHORT_SQL}),
 x AS (

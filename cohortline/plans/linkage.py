@@ -45,7 +45,7 @@ MISSING_TEXT = "NA"       # text meaning "no value" in gene and variant_p
 # Body-surface-area cut points by sex for the "> average" class.
 BSA_AVERAGE = {"Male": 1.9, "Female": 1.6}
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# The same results stated as SQL (DuckDB dialect, tables as views under their names).
 CURRENT_CALLS_SQL = """
 WITH n AS (
   SELECT DISTINCT source_sample_id, called_on, ch_status,

@@ -39,7 +39,7 @@ MISSING = "Na"
 # Days after first treatment that a biobank collection may still be used.
 COLLECTION_GRACE_DAYS = 7
 
-# Reference SQL (DuckDB dialect, tables as views under their names).
+# The same results stated as SQL (DuckDB dialect, tables as views under their names).
 QUALIFYING_TUMOURS_SQL = """
 WITH c AS (
   SELECT DISTINCT tumor_id, mrn,

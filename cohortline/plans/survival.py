@@ -11,7 +11,7 @@ from cohortline.plans.linkage import LINK_COHORT_SQL, PATIENT_CH_PROFILE_SQL
 
 GROUPINGS = ("bmi_cat", "ch_status")
 
-# Reference SQL (DuckDB dialect): curves by CH status of the analysis table.
+# The same results stated as SQL (DuckDB dialect): curves by CH status of the analysis table.
 KAPLAN_MEIER_BY_CH_STATUS_SQL = f"""
 WITH lc AS ({LINK_COHORT_SQL}),
 pcp AS ({PATIENT_CH_PROFILE_SQL}),
