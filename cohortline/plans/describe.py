@@ -15,7 +15,7 @@ from cohortline.operators.summary import (
     fixed_width_histogram,
     to_long,
 )
-from cohortline.plans.features import Features
+from cohortline.plans.features import ANALYSIS_SQL, Features
 from cohortline.plans.screening import Screening
 
 GROUPS = ("No CH", "CH")
@@ -27,7 +27,61 @@ KIND_VARIABLES = (
     "myosteatosis", "visceral_obesity", "os_event", "os_months", "smi", "muscle_hu", "v_s_ratio", "n_calls",
 )
 BOX_FEATURES = ("smi", "muscle_hu", "vat_cm2_index", "sat_cm2_index", "imat_cm2_index")
-CATEGORICAL_LIMIT = 10  # fewer distinct values than this makes a number categorical
+CATEGORICAL_LIMIT = 10
+
+# The same results stated as SQL (DuckDB dialect, tables as views under their names).
+BOX_STATS_SQL = f"""
+WITH a AS ({ANALYSIS_SQL}),
+l AS (
+  {" UNION ALL ".join(f"SELECT '{f}' AS feature, ch_status AS grp, CAST({f} AS DOUBLE) AS value FROM a" for f in BOX_FEATURES)}),
+v AS (SELECT * FROM l WHERE value IS NOT NULL AND grp IN ('No CH', 'CH')),
+q AS (
+  SELECT feature, grp, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3
+  FROM v GROUP BY 1, 2),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.feature, f.grp AS "group", f.n, f.q1, f.median, f.q3,
+       min(v.value) FILTER (WHERE v.value >= f.lo) AS whisker_low,
+       max(v.value) FILTER (WHERE v.value <= f.hi) AS whisker_high,
+       count(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) AS n_outliers
+FROM f JOIN v USING (feature, grp)
+GROUP BY f.feature, f.grp, f.n, f.q1, f.median, f.q3
+"""
+
+CONTINUOUS_SUMMARY_SQL = f"""
+WITH a AS (SELECT * FROM ({ANALYSIS_SQL}) WHERE ch_status IS NOT NULL),
+g AS (SELECT *, ch_status AS grp FROM a UNION ALL SELECT *, 'Overall' FROM a),
+l AS (
+  {" UNION ALL ".join(f"SELECT '{v}' AS variable, grp, CAST({v} AS DOUBLE) AS value FROM g" for v in CONTINUOUS)}),
+r AS (
+  SELECT variable, grp, value, row_number() OVER (PARTITION BY variable, grp ORDER BY value) AS k,
+         count(*) OVER (PARTITION BY variable, grp) AS n
+  FROM l WHERE value IS NOT NULL),
+pos AS (
+  SELECT variable, grp, n, p,
+         CASE WHEN (n * num) % den = 0 THEN n * num // den ELSE n * num // den + 1 END AS lo,
+         CASE WHEN (n * num) % den = 0 THEN least(n * num // den + 1, n) ELSE n * num // den + 1 END AS hi
+  FROM (SELECT DISTINCT variable, grp, n FROM r)
+  CROSS JOIN (VALUES (0.25, 1, 4), (0.5, 1, 2), (0.75, 3, 4)) t(p, num, den)),
+qv AS (
+  SELECT pos.variable, pos.grp, pos.p,
+         (max(r.value) FILTER (WHERE r.k = pos.lo) + max(r.value) FILTER (WHERE r.k = pos.hi)) / 2 AS q
+  FROM pos JOIN r ON r.variable = pos.variable AND r.grp = pos.grp AND r.k IN (pos.lo, pos.hi)
+  GROUP BY 1, 2, 3),
+grid AS (
+  SELECT * FROM (VALUES {", ".join(f"('{v}')" for v in CONTINUOUS)}) v(variable)
+  CROSS JOIN (VALUES ('No CH'), ('CH'), ('Overall')) g(grp)),
+base AS (
+  SELECT variable, grp, count(value) AS n, count(*) FILTER (WHERE value IS NULL) AS n_missing, min(value) AS min,
+         max(value) AS max, stddev_samp(value) AS sd
+  FROM l GROUP BY 1, 2)
+SELECT grid.variable, grid.grp AS "group", coalesce(b.n, 0) AS n, coalesce(b.n_missing, 0) AS n_missing,
+       (SELECT q FROM qv WHERE qv.variable = grid.variable AND qv.grp = grid.grp AND p = 0.5) AS median,
+       (SELECT q FROM qv WHERE qv.variable = grid.variable AND qv.grp = grid.grp AND p = 0.25) AS p25,
+       (SELECT q FROM qv WHERE qv.variable = grid.variable AND qv.grp = grid.grp AND p = 0.75) AS p75,
+       b.min, b.max, b.sd
+FROM grid LEFT JOIN base b ON b.variable = grid.variable AND b.grp = grid.grp
+"""  # fewer distinct values than this makes a number categorical
 
 
 def infer_kinds(df: DataFrame, variables: tuple[str, ...]) -> DataFrame:

@@ -102,6 +102,88 @@ FROM ({LINK_COHORT_SQL}) lc JOIN ({PATIENT_CH_PROFILE_SQL}) pcp USING (mrn)
 WHERE lc.race = 'White'
 """
 
+WIDE_FEATURES_SQL = f"""
+SELECT lc.*, bf.* EXCLUDE (dna_aliquot_number_1_lv_id, mrn)
+FROM ({LINK_COHORT_SQL}) lc JOIN ({BODY_FEATURES_SQL}) bf USING (dna_aliquot_number_1_lv_id)
+"""
+
+ANALYSIS_SQL = f"""
+SELECT w.* EXCLUDE (ch_status), p.ch_status, p.patient_l_ch, p.n_calls
+FROM ({WIDE_FEATURES_SQL}) w JOIN ({PATIENT_CH_PROFILE_SQL}) p USING (mrn)
+"""
+
+
+def _long_sql(names: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT dna_aliquot_number_1_lv_id, '{n}' AS feature, CAST({n} AS DOUBLE) AS value FROM w" for n in names
+    )
+
+
+TERTILES_SQL = f"""
+WITH w AS ({WIDE_FEATURES_SQL}),
+l AS ({_long_sql(TERTILE_FEATURES)}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY feature ORDER BY value, dna_aliquot_number_1_lv_id) AS k,
+         count(*) OVER (PARTITION BY feature) AS n
+  FROM l WHERE value IS NOT NULL),
+t AS (
+  SELECT *, n // 3 AS q, n - 3 * (n // 3) AS rem FROM r)
+SELECT dna_aliquot_number_1_lv_id, feature, value,
+  CASE WHEN (CASE WHEN k <= rem * (q + 1) THEN CAST(ceil(k / (q + 1)) AS BIGINT)
+                  ELSE rem + CAST(ceil((k - rem * (q + 1)) / q) AS BIGINT) END) = 1 THEN 'Low'
+       WHEN (CASE WHEN k <= rem * (q + 1) THEN CAST(ceil(k / (q + 1)) AS BIGINT)
+                  ELSE rem + CAST(ceil((k - rem * (q + 1)) / q) AS BIGINT) END) = 2 THEN 'Medium'
+       ELSE 'High' END AS tertile
+FROM t
+UNION ALL
+SELECT dna_aliquot_number_1_lv_id, feature, value, NULL FROM l WHERE value IS NULL
+"""
+
+SD_SCALING_SQL = f"""
+WITH w AS ({WIDE_FEATURES_SQL}),
+l AS ({_long_sql(SD_FEATURES)}),
+s AS (SELECT feature, stddev_samp(value) AS sd FROM l GROUP BY feature)
+SELECT l.dna_aliquot_number_1_lv_id, l.feature, l.value, s.sd,
+       CASE WHEN s.sd IS NULL OR s.sd = 0 THEN NULL ELSE l.value / s.sd END AS scaled
+FROM l JOIN s USING (feature)
+"""
+
+COHORT_CALLS_SQL = f"""
+SELECT DISTINCT m.mrn, c.gene, c.variant_p
+FROM ({CURRENT_CALLS_SQL}) c JOIN (SELECT DISTINCT source_sample_id, mrn FROM manifest) m USING (source_sample_id)
+WHERE c.gene IS NOT NULL
+"""
+
+GENE_MATRIX_SQL = f"""
+WITH pts AS (SELECT DISTINCT mrn FROM ({ANALYSIS_SQL})),
+pairs AS (SELECT DISTINCT mrn, gene FROM ({COHORT_CALLS_SQL}) WHERE mrn IN (SELECT mrn FROM pts)),
+levels AS (SELECT DISTINCT gene FROM pairs)
+SELECT p.mrn, l.gene, CASE WHEN x.mrn IS NULL THEN 0 ELSE 1 END AS present
+FROM pts p CROSS JOIN levels l LEFT JOIN pairs x ON x.mrn = p.mrn AND x.gene = l.gene
+"""
+
+VARIANT_MATRIX_SQL = f"""
+WITH pts AS (SELECT DISTINCT mrn FROM ({ANALYSIS_SQL})),
+pairs AS (
+  SELECT DISTINCT mrn, gene || '_' || coalesce(variant_p, 'NA') AS mutation_variant
+  FROM ({COHORT_CALLS_SQL}) WHERE mrn IN (SELECT mrn FROM pts)),
+levels AS (SELECT DISTINCT mutation_variant FROM pairs)
+SELECT p.mrn, l.mutation_variant, CASE WHEN x.mrn IS NULL THEN 0 ELSE 1 END AS present
+FROM pts p CROSS JOIN levels l LEFT JOIN pairs x ON x.mrn = p.mrn AND x.mutation_variant = l.mutation_variant
+"""
+
+CARRIER_LISTING_SQL = f"""
+WITH a AS ({ANALYSIS_SQL}),
+calls AS (
+  SELECT m.mrn, c.gene, c.variant_p
+  FROM ({CURRENT_CALLS_SQL}) c JOIN (SELECT DISTINCT source_sample_id, mrn FROM manifest) m USING (source_sample_id)
+  WHERE c.gene IS NOT NULL)
+SELECT a.mrn, calls.gene, calls.variant_p, a.os_event, a.os_months, a.sex, a.race, a.ethnicity_src_desc,
+       a.myosteatosis, a.sarcopenia, a.bmi
+FROM a JOIN calls USING (mrn)
+WHERE a.patient_l_ch = 'L-CH'
+"""
+
 BODY_FEATURE_COLUMNS = [
     ID, "mrn", "smi", "imat_cm2_index", "vat_cm2_index", "sat_cm2_index", "sarcopenia",
     "myosteatosis", "tat_cm2", "tat_cm2_index", "v_s_ratio", "visceral_obesity",

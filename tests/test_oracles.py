@@ -36,6 +36,12 @@ CASES = [
     (screening.scan_cohort_bmi_counts, screening.SCAN_COHORT_BMI_COUNTS_SQL),
     (screening.screening_attrition, screening.ATTRITION_SQL),
     (linkage.linkage_coverage, linkage.LINKAGE_COVERAGE_SQL),
+    (features.feature_tertiles, features.TERTILES_SQL),
+    (features.feature_sd_scaling, features.SD_SCALING_SQL),
+    (features.gene_indicator_matrix, features.GENE_MATRIX_SQL),
+    (features.carrier_listing, features.CARRIER_LISTING_SQL),
+    (describe.box_stats_by_ch, describe.BOX_STATS_SQL),
+    (describe.summarize_continuous_by_ch, describe.CONTINUOUS_SUMMARY_SQL),
 ]
 
 
