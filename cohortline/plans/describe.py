@@ -48,6 +48,27 @@ FROM f JOIN v USING (feature, grp)
 GROUP BY f.feature, f.grp, f.n, f.q1, f.median, f.q3
 """
 
+CATEGORICAL_SUMMARY_SQL = f"""
+WITH a AS (SELECT * FROM ({ANALYSIS_SQL}) WHERE ch_status IS NOT NULL),
+g AS (SELECT *, ch_status AS grp FROM a UNION ALL SELECT *, 'Overall' FROM a),
+l AS (
+  {" UNION ALL ".join(f"SELECT '{v}' AS variable, grp, CAST({v} AS VARCHAR) AS level FROM g" for v in CATEGORICAL)}),
+groups AS (SELECT * FROM (VALUES ('No CH'), ('CH'), ('Overall')) t(grp)),
+vars AS (SELECT * FROM (VALUES {", ".join(f"('{v}')" for v in CATEGORICAL)}) t(variable)),
+levels AS (SELECT DISTINCT variable, level FROM l WHERE level IS NOT NULL),
+cnt AS (SELECT variable, grp, level, count(*) AS n FROM l GROUP BY ALL),
+den AS (SELECT variable, grp, count(level) AS d FROM l GROUP BY ALL)
+SELECT lv.variable, gr.grp AS "group", lv.level, coalesce(c.n, 0) AS n,
+       CASE WHEN d.d > 0 THEN 100.0 * coalesce(c.n, 0) / d.d END AS pct
+FROM levels lv CROSS JOIN groups gr
+LEFT JOIN cnt c ON c.variable = lv.variable AND c.grp = gr.grp AND c.level = lv.level
+LEFT JOIN den d ON d.variable = lv.variable AND d.grp = gr.grp
+UNION ALL
+SELECT v.variable, gr.grp, NULL, coalesce(c.n, 0), NULL
+FROM vars v CROSS JOIN groups gr
+LEFT JOIN cnt c ON c.variable = v.variable AND c.grp = gr.grp AND c.level IS NULL
+"""
+
 CONTINUOUS_SUMMARY_SQL = f"""
 WITH a AS (SELECT * FROM ({ANALYSIS_SQL}) WHERE ch_status IS NOT NULL),
 g AS (SELECT *, ch_status AS grp FROM a UNION ALL SELECT *, 'Overall' FROM a),

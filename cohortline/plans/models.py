@@ -217,6 +217,23 @@ def model_level_counts(spark: SparkSession, base: str) -> DataFrame:
     return level_counts(Features(spark, base).analysis, COX_SCREEN)
 
 
+def _level_counts_sql() -> str:
+    from cohortline.plans.features import ANALYSIS_SQL
+
+    parts = []
+    for v in COX_SCREEN:
+        col = v[:-3] if v.endswith("_sd") else v  # a scaled feature is null exactly where its feature is
+        level = f"CAST({col} AS VARCHAR)" if v in TEXT_TERMS else "CAST(NULL AS VARCHAR)"
+        parts.append(
+            f"SELECT '{v}' AS model_id, {level} AS level, count(*) AS n, count(*) FILTER (WHERE os_event = 1) AS n_event "
+            f"FROM a WHERE os_months IS NOT NULL AND os_event IS NOT NULL AND {col} IS NOT NULL GROUP BY 2"
+        )
+    return f"WITH a AS ({ANALYSIS_SQL}) " + " UNION ALL ".join(parts)
+
+
+# The same results stated as SQL (DuckDB dialect, tables as views under their names).
+LEVEL_COUNTS_SQL = _level_counts_sql()
+
 MERGED_MODELS = ("base", "base_smi_sd", "base_vat_cm2_index_sd", "base_sat_cm2_index_sd", "base_imat_cm2_index_sd", "base_all_indexes")
 
 

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from cohortline.operators.survival import kaplan_meier, log_rank, median_survival, survival_at
 from cohortline.plans.features import Features
-from cohortline.plans.linkage import LINK_COHORT_SQL, PATIENT_CH_PROFILE_SQL
+from cohortline.plans.features import ANALYSIS_SQL
 
 GROUPINGS = ("bmi_cat", "ch_status")
 
-# The same results stated as SQL (DuckDB dialect): curves by CH status of the analysis table.
-KAPLAN_MEIER_BY_CH_STATUS_SQL = f"""
-WITH lc AS ({LINK_COHORT_SQL}),
-pcp AS ({PATIENT_CH_PROFILE_SQL}),
-r AS (
-  SELECT pcp.ch_status AS grp, lc.os_months AS time, lc.os_event
-  FROM lc JOIN pcp USING (mrn)
-  WHERE lc.os_months IS NOT NULL AND lc.os_event IS NOT NULL AND pcp.ch_status IS NOT NULL),
+# The same results stated as SQL (DuckDB dialect, tables as views under their names).
+def _km_rows_sql(grouping: str) -> str:
+    return f"""
+SELECT CAST({grouping} AS VARCHAR) AS grp, os_months AS time, os_event FROM ({ANALYSIS_SQL})
+WHERE os_months IS NOT NULL AND os_event IS NOT NULL AND {grouping} IS NOT NULL
+"""
+
+
+def _km_sql(grouping: str) -> str:
+    return f"""
+WITH r AS ({_km_rows_sql(grouping)}),
 pt AS (
   SELECT grp, time, count(*) AS n_at, count(*) FILTER (WHERE os_event = 1) AS n_event,
          count(*) FILTER (WHERE os_event = 0) AS n_censor
@@ -33,6 +36,41 @@ s AS (
   FROM rk)
 SELECT grp AS "group", time, n_risk, n_event, n_censor, survival FROM s
 """
+
+
+KAPLAN_MEIER_BY_CH_STATUS_SQL = _km_sql("ch_status")
+KAPLAN_MEIER_BY_BMI_CLASS_SQL = _km_sql("bmi_cat")
+
+LANDMARKS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{g}' AS grouping, grp AS "group", m AS landmark,
+       coalesce((SELECT survival FROM ({_km_sql(g)}) c WHERE c."group" = gg.grp AND c.time <= m
+                 ORDER BY c.time DESC LIMIT 1), 1.0) AS survival,
+       (SELECT count(*) FROM ({_km_rows_sql(g)}) r WHERE r.grp = gg.grp AND r.time >= m) AS n_risk
+FROM (SELECT DISTINCT grp FROM ({_km_rows_sql(g)})) gg CROSS JOIN (VALUES (12), (24), (60)) t(m)
+"""
+    for g in GROUPINGS
+)
+
+MEDIANS_SQL = " UNION ALL ".join(
+    f"""
+SELECT * FROM (
+WITH c AS ({_km_sql(g)}),
+r AS ({_km_rows_sql(g)}),
+sz AS (SELECT grp, count(*) AS n, count(*) FILTER (WHERE os_event = 1) AS n_event FROM r GROUP BY grp),
+fst AS (
+  SELECT "group" AS grp, time, survival FROM c WHERE n_event > 0 AND survival <= 0.5
+  QUALIFY row_number() OVER (PARTITION BY "group" ORDER BY time) = 1),
+nxt AS (
+  SELECT f.grp, min(c.time) AS t2 FROM fst f JOIN c ON c."group" = f.grp AND c.time > f.time AND c.n_event > 0
+  GROUP BY f.grp)
+SELECT '{g}' AS grouping, sz.grp AS "group", sz.n, sz.n_event,
+       CASE WHEN abs(fst.survival - 0.5) < 1e-12 AND nxt.t2 IS NOT NULL THEN (fst.time + nxt.t2) / 2 ELSE fst.time END
+         AS median_months
+FROM sz LEFT JOIN fst USING (grp) LEFT JOIN nxt USING (grp))
+"""
+    for g in GROUPINGS
+)
 LANDMARKS = [12, 24, 60]
 
 

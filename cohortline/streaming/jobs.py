@@ -20,13 +20,27 @@ from pyspark.sql import types as T
 from cohortline.functions.measures import BMI_FOUR_EDGES, BMI_FOUR_LABELS, band, bmi, height_m, weight_kg
 from cohortline.functions.dates import elapsed_days
 from cohortline.operators.selection import _sort_fields, asc
-from cohortline.plans.linkage import CALL_COLUMNS, apply_call_batch
+from cohortline.plans.linkage import CALL_COLUMNS, CURRENT_CALLS_SQL, apply_call_batch
+from cohortline.plans.screening import PRETREATMENT_BODY_SIZE_SQL
 from cohortline.session import new_run_folder
 from cohortline.sources.extracts import SCHEMAS, extract_path
 from cohortline.sources.snapshots import BUCKET, read_keyed_table, upsert_by_key
 
 VITALS_COLUMNS = [f.name for f in SCHEMAS["vitals"].fields]
 
+# Final tables of the streaming jobs stated as batch SQL (DuckDB dialect).
+DEDUP_READINGS_SQL = """
+SELECT mrn, treatment_start_dt, vitals_dtm, vitals_value_height, vitals_units_in, vitals_value_weight,
+       vitals_units_lbs, min(row_no) AS row_no
+FROM vitals GROUP BY ALL
+"""
+
+DAILY_COUNTS_SQL = """
+SELECT CAST(vitals_dtm AS DATE) AS reading_date, count(*) AS readings, count(vitals_value_height) AS heights,
+       count(vitals_value_weight) AS weights
+FROM vitals GROUP BY 1
+"""
+
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the parquet files under ``path`` (a folder, or one file)."""
@@ -162,6 +176,12 @@ def run_current_calls(spark: SparkSession, source: str, table: str, checkpoint:
     run_until_caught_up(stream, sink, checkpoint)
 
 
+PRETREATMENT_STREAM_SQL = f"""
+SELECT mrn, treatment_start_dt, height, weight, bmi, bmi_cat FROM ({PRETREATMENT_BODY_SIZE_SQL})
+"""
+CURRENT_CALLS_STREAM_SQL = CURRENT_CALLS_SQL
+
+
 # --- entry points ----------------------------------------------------------------------
 
 def _run(spark: SparkSession, base: str, extract: str, runner, purpose: str) -> str:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from cohortline.plans import audit, describe, features, linkage, screening, survival
+from cohortline.plans import audit, describe, features, linkage, models, screening, survival
+from cohortline.streaming import jobs as streaming
 from tests.duck import assert_same_rows
 
 CASES = [
@@ -42,6 +43,15 @@ CASES = [
     (features.carrier_listing, features.CARRIER_LISTING_SQL),
     (describe.box_stats_by_ch, describe.BOX_STATS_SQL),
     (describe.summarize_continuous_by_ch, describe.CONTINUOUS_SUMMARY_SQL),
+    (describe.summarize_categorical_by_ch, describe.CATEGORICAL_SUMMARY_SQL),
+    (survival.kaplan_meier_by_bmi_class, survival.KAPLAN_MEIER_BY_BMI_CLASS_SQL),
+    (survival.survival_at_landmarks, survival.LANDMARKS_SQL),
+    (survival.median_survival_by_group, survival.MEDIANS_SQL),
+    (models.model_level_counts, models.LEVEL_COUNTS_SQL),
+    (streaming.stream_vitals_dedup_sink, streaming.DEDUP_READINGS_SQL),
+    (streaming.stream_daily_vitals_counts, streaming.DAILY_COUNTS_SQL),
+    (streaming.stream_pretreatment_body_size, streaming.PRETREATMENT_STREAM_SQL),
+    (streaming.stream_current_ch_calls, streaming.CURRENT_CALLS_STREAM_SQL),
 ]
 
 
