@@ -56,6 +56,43 @@ SELECT t.table_name, t.key_columns, t.rows, coalesce(s.keys, 0) AS keys,
 FROM totals t LEFT JOIN stats s USING (table_name)
 """
 
+def _sentinel_profile_sql() -> str:
+    from cohortline.sources.extracts import SCHEMAS
+
+    parts = []
+    for name in EXTRACT_NAMES:
+        for f in SCHEMAS[name].fields:
+            if isinstance(f.dataType, T.StringType):
+                c = f.name
+                parts.append(
+                    f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+                    f"count(*) FILTER (WHERE upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) IN ('NA', 'NOT APPL', 'UNKNOWN')) AS sentinels "
+                    f"FROM {name}"
+                )
+    return " UNION ALL ".join(parts)
+
+
+SENTINEL_PROFILE_SQL = _sentinel_profile_sql()
+
+INGEST_COUNTS_SQL = """
+SELECT 'registry' AS table_name, count(*) AS rows_read, count(*) FILTER (WHERE mrn IS NULL) AS rows_rejected FROM registry
+UNION ALL SELECT 'vital_status', count(*), count(*) FILTER (WHERE mrn IS NULL) FROM vital_status
+UNION ALL SELECT 'vitals', count(*), count(*) FILTER (WHERE mrn IS NULL) FROM vitals
+UNION ALL SELECT 'specimens', count(*), count(*) FILTER (WHERE mrn IS NULL) FROM specimens
+UNION ALL SELECT 'scans', count(*), count(*) FILTER (WHERE mrn IS NULL) FROM scans
+UNION ALL SELECT 'scan_types', count(*), count(*) FILTER (WHERE charge_service_desc IS NULL) FROM scan_types
+UNION ALL SELECT 'sample_requests', count(*), count(*) FILTER (WHERE mrn IS NULL) FROM sample_requests
+UNION ALL SELECT 'manifest', count(*), count(*) FILTER (WHERE mrn IS NULL) FROM manifest
+UNION ALL SELECT 'ch_calls', count(*), count(*) FILTER (WHERE source_sample_id IS NULL) FROM ch_calls
+UNION ALL SELECT 'body_comp', count(*), count(*) FILTER (WHERE slice_name IS NULL OR NOT regexp_matches(slice_name, '^[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+')
+    OR try_strptime(regexp_extract(slice_name, '^[0-9]+\\.([0-9]+)\\.([0-9]+)\\.([0-9]+)', 3) || '-' ||
+                    regexp_extract(slice_name, '^[0-9]+\\.([0-9]+)\\.([0-9]+)\\.([0-9]+)', 1) || '-' ||
+                    regexp_extract(slice_name, '^[0-9]+\\.([0-9]+)\\.([0-9]+)\\.([0-9]+)', 2), '%Y-%m-%d') IS NULL) FROM body_comp
+"""
+
+INGEST_REPORT_SQL = f"SELECT table_name, rows_read, rows_rejected, rows_read - rows_rejected AS rows_kept FROM ({INGEST_COUNTS_SQL})"
+
 CAPPED_BODY_COMP_READ_SQL = """
 SELECT CASE WHEN slice_name = 'NA' THEN NULL ELSE slice_name END AS slice_name,
        muscle_cm2, imat_cm2, vat_cm2, sat_cm2, muscle_hu, row_no

@@ -48,6 +48,22 @@ FROM f JOIN v USING (feature, grp)
 GROUP BY f.feature, f.grp, f.n, f.q1, f.median, f.q3
 """
 
+def _kinds_sql() -> str:
+    text = {"sex", "race", "ethnicity_src_desc", "bmi_cat", "sarcopenia", "myosteatosis", "visceral_obesity"}
+    parts = []
+    for v in KIND_VARIABLES:
+        if v in text:
+            kind = (f"CASE WHEN count(DISTINCT lower({v})) = 2 AND count(*) FILTER (WHERE {v} IS NOT NULL AND lower({v}) NOT IN ('yes', 'no')) = 0 "
+                    f"THEN 'dichotomous' ELSE 'categorical' END")
+        else:
+            kind = (f"CASE WHEN count(DISTINCT {v}) = 2 AND min({v}) = 0 AND max({v}) = 1 THEN 'dichotomous' "
+                    f"WHEN count(DISTINCT {v}) < 10 THEN 'categorical' ELSE 'continuous' END")
+        parts.append(f"SELECT '{v}' AS variable, count(DISTINCT {v}) AS n_distinct, {kind} AS kind FROM a")
+    return f"WITH a AS ({ANALYSIS_SQL}) " + " UNION ALL ".join(parts)
+
+
+KINDS_SQL = _kinds_sql()
+
 CATEGORICAL_SUMMARY_SQL = f"""
 WITH a AS (SELECT * FROM ({ANALYSIS_SQL}) WHERE ch_status IS NOT NULL),
 g AS (SELECT *, ch_status AS grp FROM a UNION ALL SELECT *, 'Overall' FROM a),

@@ -113,6 +113,19 @@ FROM ({WIDE_FEATURES_SQL}) w JOIN ({PATIENT_CH_PROFILE_SQL}) p USING (mrn)
 """
 
 
+BUILD_FEATURES_SQL = f"""
+WITH w AS ({WIDE_FEATURES_SQL}),
+sd AS (SELECT {", ".join(f"stddev_samp({c}) AS sd_{c}" for c in MODEL_SD_FEATURES)} FROM w),
+a AS (SELECT w.*, sd.* FROM w CROSS JOIN sd),
+p AS ({PATIENT_CH_PROFILE_SQL})
+SELECT a.dna_aliquot_number_1_lv_id, a.mrn, p.ch_status, p.patient_l_ch, p.n_calls, a.sex, a.race, a.ethnicity_src_desc,
+       a.age_at_diagnosis_num, a.bmi, a.bmi_cat, a.os_months, a.os_event, a.smi, a.sarcopenia, a.myosteatosis,
+       a.v_s_ratio, a.visceral_obesity,
+       {", ".join(f"CASE WHEN sd_{c} IS NULL OR sd_{c} = 0 THEN NULL ELSE {c} / sd_{c} END AS {c}_sd" for c in MODEL_SD_FEATURES)}
+FROM a JOIN p USING (mrn)
+"""
+
+
 def _long_sql(names: tuple[str, ...]) -> str:
     return " UNION ALL ".join(
         f"SELECT dna_aliquot_number_1_lv_id, '{n}' AS feature, CAST({n} AS DOUBLE) AS value FROM w" for n in names

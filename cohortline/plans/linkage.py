@@ -218,6 +218,11 @@ UNION ALL SELECT 'vitals', count(*) FILTER (WHERE d) FROM f
 UNION ALL SELECT 'all', count(*) FILTER (WHERE a AND b AND c AND d) FROM f
 """
 
+ANALYSIS_SNAPSHOT_SQL = f"""
+SELECT dna_aliquot_number_1_lv_id, mrn, ch_status, bmi, os_months, os_event, current_date AS run_date
+FROM ({LINK_COHORT_SQL})
+"""
+
 CALL_COLUMNS = ["source_sample_id", "called_on", "ch_status", "gene", "variant_p", "l_ch", "vaf"]
 VITAL_STATUS_COLUMNS = ["mrn", "extract_dt", "vital_status", "date_of_last_contact", "cause_of_death_1", "cause_of_death_2"]
 

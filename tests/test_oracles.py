@@ -52,6 +52,10 @@ CASES = [
     (streaming.stream_daily_vitals_counts, streaming.DAILY_COUNTS_SQL),
     (streaming.stream_pretreatment_body_size, streaming.PRETREATMENT_STREAM_SQL),
     (streaming.stream_current_ch_calls, streaming.CURRENT_CALLS_STREAM_SQL),
+    (audit.null_sentinel_profile, audit.SENTINEL_PROFILE_SQL),
+    (audit.ingest_extracts, audit.INGEST_REPORT_SQL),
+    (features.build_features, features.BUILD_FEATURES_SQL),
+    (describe.infer_variable_kinds, describe.KINDS_SQL),
 ]
 
 
