@@ -64,6 +64,43 @@ def _kinds_sql() -> str:
 
 KINDS_SQL = _kinds_sql()
 
+# Test choice and statistic per variable (tail probabilities are not expressible in DuckDB SQL).
+GROUP_TESTS_SQL = f"""
+WITH a AS (SELECT * FROM ({ANALYSIS_SQL}) WHERE ch_status IN ('No CH', 'CH')),
+cont AS (
+  {" UNION ALL ".join(f"SELECT '{v}' AS variable, ch_status AS grp, CAST({v} AS DOUBLE) AS value FROM a WHERE {v} IS NOT NULL" for v in CONTINUOUS)}),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY variable ORDER BY value)
+            + (count(*) OVER (PARTITION BY variable, value) - 1) / 2.0 AS midrank
+  FROM cont),
+rs AS (
+  SELECT variable, 'rank_sum' AS method,
+         CASE WHEN count(*) FILTER (WHERE grp = 'No CH') = 0 OR count(*) FILTER (WHERE grp = 'CH') = 0 THEN NULL
+              ELSE sum(midrank) FILTER (WHERE grp = 'No CH')
+                   - count(*) FILTER (WHERE grp = 'No CH') * (count(*) FILTER (WHERE grp = 'No CH') + 1) / 2.0 END AS statistic,
+         CAST(NULL AS DOUBLE) AS df
+  FROM ranked GROUP BY variable),
+cat AS (
+  {" UNION ALL ".join(f"SELECT '{v}' AS variable, ch_status AS grp, CAST({v} AS VARCHAR) AS level FROM a WHERE {v} IS NOT NULL" for v in CATEGORICAL)}),
+cells AS (
+  SELECT variable, level, count(*) FILTER (WHERE grp = 'No CH') AS o1, count(*) FILTER (WHERE grp = 'CH') AS o2
+  FROM cat GROUP BY 1, 2),
+marg AS (
+  SELECT *, sum(o1) OVER (PARTITION BY variable) AS c1, sum(o2) OVER (PARTITION BY variable) AS c2,
+         count(*) OVER (PARTITION BY variable) AS levels
+  FROM cells),
+ex AS (SELECT *, (o1 + o2) * c1 / (c1 + c2) AS e1, (o1 + o2) * c2 / (c1 + c2) AS e2 FROM marg),
+ct AS (
+  SELECT variable,
+         CASE WHEN min(least(e1, e2)) >= 5 THEN 'chi_square' ELSE 'fisher' END AS method,
+         CASE WHEN min(least(e1, e2)) >= 5 AND max(levels) >= 2 AND max(c1) > 0 AND max(c2) > 0
+              THEN sum((o1 - e1) * (o1 - e1) / e1 + (o2 - e2) * (o2 - e2) / e2) END AS statistic,
+         CASE WHEN min(least(e1, e2)) >= 5 AND max(levels) >= 2 AND max(c1) > 0 AND max(c2) > 0
+              THEN CAST(max(levels) - 1 AS DOUBLE) END AS df
+  FROM ex GROUP BY variable)
+SELECT * FROM rs UNION ALL SELECT * FROM ct
+"""
+
 CATEGORICAL_SUMMARY_SQL = f"""
 WITH a AS (SELECT * FROM ({ANALYSIS_SQL}) WHERE ch_status IS NOT NULL),
 g AS (SELECT *, ch_status AS grp FROM a UNION ALL SELECT *, 'Overall' FROM a),

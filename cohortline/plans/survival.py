@@ -52,6 +52,36 @@ FROM (SELECT DISTINCT grp FROM ({_km_rows_sql(g)})) gg CROSS JOIN (VALUES (12),
     for g in GROUPINGS
 )
 
+def _log_rank_sql(g: str, levels: tuple[str, ...]) -> str:
+    k = len(levels)
+    m = ", ".join(f"count(*) FILTER (WHERE grp = '{lv}') AS m{i}, count(*) FILTER (WHERE grp = '{lv}' AND os_event = 1) AS d{i}"
+                  for i, lv in enumerate(levels))
+    n = ", ".join(f"sum(m{i}) OVER (ORDER BY time DESC) AS n{i}" for i in range(k))
+    d = " + ".join(f"d{i}" for i in range(k))
+    tot = " + ".join(f"n{i}" for i in range(k))
+    f = "CASE WHEN n > 1 THEN d * (n - d) / (n - 1) ELSE 0 END"
+    u = ", ".join(f"sum(d{i} - n{i} * d / n) AS u{i}" for i in range(k - 1))
+    v = ", ".join(
+        f"sum({f} * (n{i} / n) * ({1.0 if i == j else 0.0} - n{j} / n)) AS v{i}{j}" for i in range(k - 1) for j in range(k - 1)
+    )
+    if k == 2:
+        stat = "u0 * u0 / v00"
+    else:
+        stat = "(v11 * u0 * u0 - 2 * v01 * u0 * u1 + v00 * u1 * u1) / (v00 * v11 - v01 * v01)"
+    return f"""
+SELECT * FROM (
+WITH r AS ({_km_rows_sql(g)}),
+t AS (SELECT time, {m} FROM r GROUP BY time),
+k AS (SELECT *, {n} FROM t),
+e AS (SELECT *, {d} AS d, {tot} AS n FROM k WHERE {d} > 0),
+s AS (SELECT {u}, {v} FROM e)
+SELECT '{g}' AS grouping, {stat} AS statistic, {float(k - 1)} AS df FROM s)
+"""
+
+
+# Statistic and degrees of freedom (the tail probability is not expressible in DuckDB SQL).
+LOG_RANK_SQL = _log_rank_sql("bmi_cat", ("<25", "≥25 - <30", "≥30")) + " UNION ALL " + _log_rank_sql("ch_status", ("CH", "No CH"))
+
 MEDIANS_SQL = " UNION ALL ".join(
     f"""
 SELECT * FROM (

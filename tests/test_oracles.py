@@ -56,6 +56,8 @@ CASES = [
     (audit.ingest_extracts, audit.INGEST_REPORT_SQL),
     (features.build_features, features.BUILD_FEATURES_SQL),
     (describe.infer_variable_kinds, describe.KINDS_SQL),
+    (survival.log_rank_tests, survival.LOG_RANK_SQL),
+    (describe.compare_groups_by_ch, describe.GROUP_TESTS_SQL),
 ]
 
 
