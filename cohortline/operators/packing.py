@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,8 +47,6 @@ def _field(name: str):
 
 def split_packed(c: Column, separators: Sequence[str]) -> Column:
     """Array of the non-empty pieces of ``c`` split at every separator."""
-    import re
-
     pattern = "|".join(re.escape(s) for s in separators)
     return F.filter(F.split(c, pattern), lambda x: x != F.lit(""))
 
@@ -70,4 +69,4 @@ def two_way_split(c: Column) -> Column:
             F.substring(c, i + len(FAMILY_SEPARATOR), F.lit(1 << 30)),
         ),
     ).otherwise(c)
-    return F.split(replaced, SAMPLE_SEPARATOR.replace(";", "[;]"), 2)
+    return F.split(replaced, re.escape(SAMPLE_SEPARATOR), 2)

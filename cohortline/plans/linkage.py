@@ -33,7 +33,6 @@ from cohortline.plans.screening import nearest_reading
 from cohortline.session import new_run_folder, source_tag, stable_folder
 from cohortline.sources.extracts import Extracts
 from cohortline.sources.snapshots import (
-    BUCKET,
     export_dated_csv,
     read_keyed_table,
     upsert_by_key,
