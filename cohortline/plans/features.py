@@ -349,10 +349,20 @@ class Features:
             self._memo[name] = build()
         return self._memo[name]
 
+    def _persisted(self, name: str, build) -> DataFrame:
+        """A stage output written once per (inputs, code) version and reused
+        while neither changes; reading it back also cuts the lineage."""
+        inputs = [extract_path(self.base, n) for n in ANALYSIS_INPUTS]
+        key = inputs_fingerprint(self.spark, inputs)
+        path = stable_folder(self.spark, source_tag(self.base), name, key)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     @property
     def body(self) -> DataFrame:
         """Linked rows with all body-composition features (wide)."""
-        return self._get("body", lambda: add_body_features(self.link.cohort))
+        return self._get("body", lambda: self._persisted("body_features", lambda: add_body_features(self.link.cohort)))
 
     @property
     def linked(self) -> DataFrame:
@@ -370,14 +380,9 @@ class Features:
         def build():
             # The analysis table is a persisted stage output: descriptive and
             # model jobs read it several times, and its lineage spans the
-            # whole linkage. It is written once per (inputs, code) version and
-            # reused while neither changes.
-            inputs = [extract_path(self.base, n) for n in ANALYSIS_INPUTS]
-            path = stable_folder(self.spark, source_tag(self.base), "analysis_table", inputs_fingerprint(self.spark, inputs))
-            if not path_exists(self.spark, f"{path}/_SUCCESS"):
-                wide = add_scaled_features(self.body, MODEL_SD_FEATURES)
-                wide.drop("ch_status").join(self.profile, "mrn").write.mode("overwrite").parquet(path)
-            return self.spark.read.parquet(path)
+            # whole linkage.
+            wide = add_scaled_features(self.body, MODEL_SD_FEATURES)
+            return self._persisted("analysis_table", lambda: wide.drop("ch_status").join(self.profile, "mrn"))
 
         return self._get("analysis", build)
 
