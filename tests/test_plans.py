@@ -43,3 +43,18 @@ def test_tertile_sizes_differ_by_at_most_one(spark, sf0001):
     t = features.feature_tertiles(spark, sf0001).where(F.col("tertile").isNotNull())
     sizes = t.groupBy("feature", "tertile").count().groupBy("feature").agg((F.max("count") - F.min("count")).alias("d"))
     assert sizes.where(F.col("d") > 1).count() == 0
+
+
+def test_dated_snapshot_rerun_replaces_only_its_date(spark, sf0001):
+    import tempfile
+
+    from cohortline.sources.snapshots import write_dated_snapshot
+
+    path = tempfile.mkdtemp(prefix="snap-") + "/t"
+    rows = linkage.link_cohort(spark, sf0001).select("dna_aliquot_number_1_lv_id", "mrn")
+    n = rows.count()
+    write_dated_snapshot(rows, path, "2024-01-01")
+    write_dated_snapshot(rows, path, "2024-01-02")
+    again = write_dated_snapshot(rows, path, "2024-01-02")
+    assert again.count() == n
+    assert spark.read.parquet(path).count() == 2 * n
