@@ -140,3 +140,19 @@ def test_log_rank(remission):
     r = log_rank(remission, "g", "time", "event", "arm").first()
     assert r["statistic"] == pytest.approx(16.792941, abs=1e-5)
     assert r["df"] == 1.0 and r["p_value"] == pytest.approx(4.1688e-05, rel=1e-3)
+
+
+@pytest.mark.parametrize(
+    "packed,full,two",
+    [
+        ("a or b; c", ["a", "b", "c"], ["a", "b; c"]),
+        ("a", ["a"], ["a"]),
+        ("a; b; c or d", ["a", "b", "c", "d"], ["a", "b; c; d"]),
+        ("a;  or b", ["a", "b"], ["a", "; b"]),
+    ],
+)
+def test_split_rules_on_odd_packings(spark, packed, full, two):
+    df = spark.createDataFrame([(packed,)], "x string")
+    got_full = [r["p"] for r in explode_packed(df, "x", [SAMPLE_SEPARATOR, FAMILY_SEPARATOR], "p", "pos").orderBy("pos").collect()]
+    got_two = [r["col"] for r in df.select(F.posexplode(two_way_split(F.col("x")))).orderBy("pos").collect()]
+    assert got_full == full and got_two == two
