@@ -250,6 +250,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return sets.where("n_shingles > 0").join(of_set, "set_id").select("doc_id", "n_shingles", "component_id").unionByName(blank)
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that have the smallest doc_id of their group; each doc_id once."""
+    first = similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
+    return docs.join(first, docs["doc_id"] == first["first_id"], "left_semi").dropDuplicates(["doc_id"])
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))

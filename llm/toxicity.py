@@ -248,6 +248,13 @@ def _is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose text isn't predicted as toxic."""
+    model = fit_toxicity(docs, labels, ~_is_held_out(F.col("doc_id")))
+    row = docs.select(F.struct("*").alias("document"), "text")
+    return score_toxicity(row, model).where("predicted = 0").select("document.*")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; three of four checksum classes of doc_id teach the model.
 
