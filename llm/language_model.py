@@ -72,14 +72,14 @@ class EliasFano:
         ask = np.flatnonzero(high <= len(self.high) * 8 - self.n - 1)
         at, end = self._first_of(high[ask]), np.minimum(self._first_of(high[ask] + 1), self.n)
         low = (values[ask] & np.uint64((1 << self.low_bits) - 1)).astype(self.low.dtype)
-        open_ = np.flatnonzero(at < end)
-        while len(open_):
-            now = self.low[at[open_]]
-            hit = now == low[open_]
-            out[ask[open_[hit]]] = at[open_[hit]]
-            open_ = open_[now < low[open_]]
-            at[open_] += 1
-            open_ = open_[at[open_] < end[open_]]
+        # Numbers with one high part are few on average, but many where they crowd.
+        last, top = end, max(self.n - 1, 0)
+        for _ in range(int((end - at).max(initial=0)).bit_length()):
+            middle = (at + end) >> 1
+            less = (at < end) & (self.low[np.minimum(middle, top)] < low)
+            at, end = np.where(less, middle + 1, at), np.where(less, end, middle)
+        hit = (at < last) & (self.low[np.minimum(at, top)] == low)
+        out[ask[hit]] = at[hit]
         return out
 
 
