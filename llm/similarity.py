@@ -29,6 +29,8 @@ PERCENT = 75
 #: 5-grams in one shard of the inverted lists, and in one message to the shards.
 _SHARD_POSTINGS = 1_500_000
 _MESSAGE_POSTINGS = 1_000_000
+#: Low bits of a 5-gram's hash that its shard does without: 53 tell the few in a shard apart.
+_SPARED_BITS = np.uint64(11)
 #: Sets in one block of a list, about.
 _BLOCK_SETS = 256
 _COLUMNS_AT_ONCE = 4096
@@ -70,7 +72,8 @@ def _message(target: int, grams: np.ndarray, sets: np.ndarray, sizes: np.ndarray
     """One row of 5-grams in ascending order with the sets that hold them."""
     own, first, owner = np.unique(sets, return_index=True, return_inverse=True)
     more = b"" if counts is None else counts.astype(np.uint32).tobytes()
-    return target, pack(grams), owner.astype(np.uint32).tobytes(), own.tobytes(), sizes[first].astype(np.int32).tobytes(), more
+    owner = owner.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32)
+    return target, pack(grams), owner.tobytes(), own.tobytes(), sizes[first].astype(np.int32).tobytes(), more
 
 
 def _rows(messages: list[tuple]) -> pa.RecordBatch:
@@ -83,8 +86,9 @@ def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     """5-grams, set ids, set sizes and counts of all messages to one target."""
     parts = []
     for m in table.to_pylist():
-        owner = np.frombuffer(m["owners"], np.uint32)
-        parts.append((unpack(m["grams"]), np.frombuffer(m["sets"], np.int64)[owner], np.frombuffer(m["sizes"], np.int32)[owner], np.frombuffer(m["counts"], np.uint32)))
+        grams = unpack(m["grams"])
+        owner = np.frombuffer(m["owners"], np.uint16 if len(m["owners"]) == 2 * len(grams) else np.uint32)
+        parts.append((grams, np.frombuffer(m["sets"], np.int64)[owner], np.frombuffer(m["sizes"], np.int32)[owner], np.frombuffer(m["counts"], np.uint32)))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
@@ -95,7 +99,10 @@ def _list_grams(shards: int):
         grams, sets, sizes = (np.concatenate(x) for x in zip(*held))
         order = np.argsort(grams)
         grams, sets, sizes = grams[order], sets[order], sizes[order]
-        return _rows([_message(t, *rows) for t, rows in _deal((grams % np.uint64(shards)).astype(np.int64), shards, grams, sets, sizes)])
+        return _rows([
+            _message(t, own >> _SPARED_BITS, *more)
+            for t, (own, *more) in _deal((grams % np.uint64(shards)).astype(np.int64), shards, grams, sets, sizes)
+        ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
