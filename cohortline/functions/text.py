@@ -66,11 +66,12 @@ def snake_case(name: str) -> str:
 
 def unique_snake_case(names: list[str]) -> list[str]:
     """Snake-case headers, numbering repeats ``name``, ``name_2``, ..."""
-    seen: dict[str, int] = {}
-    out = []
+    out: list[str] = []
     for n in names:
-        base = snake_case(n)
-        k = seen.get(base, 0) + 1
-        seen[base] = k
-        out.append(base if k == 1 else f"{base}_{k}")
+        base = name = snake_case(n)
+        k = 1
+        while name in out:
+            k += 1
+            name = f"{base}_{k}"
+        out.append(name)
     return out

@@ -52,7 +52,7 @@ def rank_sum_tests(long_df: DataFrame, first: str, second: str) -> DataFrame:
         F.sum(F.col("c1") * mid).alias("r1"),
         F.sum("c1").cast(T.LongType()).alias("n1"),
         F.sum("c2").cast(T.LongType()).alias("n2"),
-        F.sum(F.col("t") * F.col("t") * F.col("t") - F.col("t")).alias("ties"),
+        F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t")).alias("ties"),
         F.max("t").alias("max_t"),
     )
     return per.mapInPandas(_rank_sum_p, TEST_SCHEMA)

@@ -150,7 +150,8 @@ def build_model_frame(
         )
     # Each analysis row is emitted once per model whose complete cases it is in.
     frame = base.select(F.explode(F.array(*rows)).alias("_m")).where(F.col("_m").isNotNull()).select("_m.*")
-    frame = cut_lineage(frame.repartition("model_id"))
+    # They stay where the analysis rows are, so each model's sums are taken in parts.
+    frame = cut_lineage(frame)
     return frame, designs, width
 
 
@@ -171,6 +172,15 @@ def _moments(frame: DataFrame, width: int, outcome: str) -> dict[str, dict]:
     return out
 
 
+def _spreads(mom: dict, ncols: int) -> np.ndarray:
+    """Standard deviation of each design column; 0 for the intercept.
+
+    A coefficient times its column's spread doesn't depend on the column's unit.
+    """
+    n = max(mom["n"], 1)
+    return np.sqrt(np.clip(np.diag(mom["cross"])[:ncols] / n - (mom["sum"][:ncols] / n) ** 2, 0, None))
+
+
 def aliased_columns(mom: dict, ncols: int, intercept: bool) -> list[bool]:
     """True for design columns linearly dependent on earlier columns.
 
@@ -195,7 +205,7 @@ def aliased_columns(mom: dict, ncols: int, intercept: bool) -> list[bool]:
             except np.linalg.LinAlgError:
                 v = 0.0
         scale = max(abs(cov[j, j]), 1e-300)
-        if cov[j, j] <= 1e-12 * max(1.0, float(np.abs(mean[j]) ** 2)) or v <= ALIAS_TOLERANCE * scale:
+        if cov[j, j] <= 1e-12 * mean[j] ** 2 or v <= ALIAS_TOLERANCE * scale:
             out[j] = True
         else:
             keep.append(j)
@@ -339,7 +349,8 @@ def fit_logistic(
             r["status"] = "not_converged"
             continue
         se = np.sqrt(np.clip(np.diag(cov), 0, None))
-        if np.any(se * 1e-6 > 1.0) or np.max(np.abs(betas[m][a])) > 30:
+        r["spread"] = _spreads(mom[m], width)
+        if np.any(se[1:] * r["spread"][a][1:] > 1e6) or np.max(np.abs(betas[m][a]) * r["spread"][a]) > 30:
             # Separation: coefficients drift without bound.
             r["status"] = "not_converged"
             continue
@@ -408,7 +419,7 @@ def _profile_logistic(frame, designs, width, res, active, max_iter: int = 40):
                 v["done"] = True
                 continue
             v["theta"][a] += step
-            if not np.all(np.isfinite(v["theta"])) or abs(v["theta"][j]) > 50:
+            if not np.all(np.isfinite(v["theta"])) or abs(v["theta"][j]) * res[v["model"]]["spread"][j] > 50:
                 v["done"] = True
     for t, v in tasks.items():
         r = res[v["model"]]
@@ -571,7 +582,7 @@ def fit_cox(frame: DataFrame, designs: dict[str, Design], width: int, max_iter:
                 r["status"] = "not_converged"
                 continue
             se = np.sqrt(np.clip(np.diag(cov), 0, None))
-            if not np.all(np.isfinite(b[a])) or np.max(np.abs(b[a])) > 30:
+            if not np.all(np.isfinite(b[a])) or np.max(np.abs(b[a]) * _spreads(mom[m], width)[a]) > 30:
                 r["status"] = "not_converged"
                 continue
             r["beta"][a] = b[a]
@@ -591,6 +602,11 @@ def _num(x):
     return None if x is None or not np.isfinite(x) else float(x)
 
 
+def _ratio(x):
+    """exp(x); null where x is missing or the ratio exceeds what a double holds, as in very small units."""
+    return None if _num(x) is None or x > 709 else math.exp(x)
+
+
 def tidy_rows(designs: dict[str, Design], res: dict[str, dict], ci: str = "wald", references: bool = True) -> list[dict]:
     """One dict per model, term and level; reference levels get their own row."""
     out = []
@@ -615,9 +631,9 @@ def tidy_rows(designs: dict[str, Design], res: dict[str, dict], ci: str = "wald"
                 hi = r.get("ci_high", [np.nan] * (idx + 1))[idx]
             out.append({
                 "model_id": mid, "term": term, "level": level, "is_reference": False,
-                "beta": _num(b), "se": _num(se), "ratio": _num(math.exp(b)) if _num(b) is not None else None,
-                "ci_low": _num(math.exp(lo)) if _num(lo) is not None else None,
-                "ci_high": _num(math.exp(hi)) if _num(hi) is not None else None,
+                "beta": _num(b), "se": _num(se), "ratio": _ratio(b),
+                "ci_low": _ratio(lo),
+                "ci_high": _ratio(hi),
                 "p_value": _num(p), "n": r["n"], "n_event": r["n_event"], "status": status,
             })
         if references:

@@ -47,11 +47,15 @@ def kaplan_meier(df: DataFrame, group: str, time: str, event: str) -> DataFrame:
     )
 
 
+#: How far a curve, a product of many factors, may miss one half by rounding.
+HALF_TOLERANCE = 1e-9
+
 LOG_RANK_SCHEMA = T.StructType(
     [
         T.StructField("grouping", T.StringType()),
+        T.StructField("groups", T.LongType()),
         T.StructField("statistic", T.DoubleType()),
-        T.StructField("df", T.DoubleType()),
+        T.StructField("df", T.LongType()),
         T.StructField("p_value", T.DoubleType()),
     ]
 )
@@ -70,7 +74,7 @@ def log_rank(df: DataFrame, group: str, time: str, event: str, grouping: str) ->
     spark = df.sparkSession
     k = len(groups)
     if k < 2:
-        return spark.createDataFrame([(grouping, None, None if k == 0 else float(k - 1), None)], LOG_RANK_SCHEMA)
+        return spark.createDataFrame([(grouping, k, None, max(k - 1, 0), None)], LOG_RANK_SCHEMA)
     g = F.col(group).cast("string")
     per = rows.groupBy(F.col(time).cast("double").alias("time")).agg(
         *[F.count_if(g == lv).alias(f"m{i}") for i, lv in enumerate(groups)],
@@ -96,7 +100,7 @@ def log_rank(df: DataFrame, group: str, time: str, event: str, grouping: str) ->
             for r in pdf.itertuples(index=False):
                 r = r._asdict()
                 if not r["events"]:
-                    out.append((grouping, None, float(k - 1), None))
+                    out.append((grouping, k, None, k - 1, None))
                     continue
                 u = np.array([r[f"u{i}"] for i in range(k - 1)], dtype=float)
                 v = np.array([[r[f"v{i}_{j}"] for j in range(k - 1)] for i in range(k - 1)], dtype=float)
@@ -104,7 +108,7 @@ def log_rank(df: DataFrame, group: str, time: str, event: str, grouping: str) ->
                     stat = float(u @ np.linalg.solve(v, u))
                 except np.linalg.LinAlgError:
                     stat = float(u @ np.linalg.pinv(v) @ u)
-                out.append((grouping, stat, float(k - 1), chi2_upper(stat, k - 1)))
+                out.append((grouping, k, stat, k - 1, chi2_upper(stat, k - 1)))
             yield pd.DataFrame(out, columns=[f.name for f in LOG_RANK_SCHEMA.fields])
 
     return sums.mapInPandas(solve, LOG_RANK_SCHEMA)
@@ -140,11 +144,11 @@ def median_survival(curves: DataFrame) -> DataFrame:
     """Smallest time with survival <= 0.5; the midpoint to the next event
     time when survival is exactly 0.5 there. Null when never reached."""
     c = curves.where(F.col("n_event") > 0).select("group", "time", "survival")
-    first = c.where(F.col("survival") <= 0.5).groupBy("group").agg(F.min_by(F.struct("time", "survival"), "time").alias("_f"))
+    first = c.where(F.col("survival") <= 0.5 + HALF_TOLERANCE).groupBy("group").agg(F.min_by(F.struct("time", "survival"), "time").alias("_f"))
     nxt = c.join(first, "group").where(F.col("time") > F.col("_f.time")).groupBy("group").agg(F.min("time").alias("_next"))
     out = first.join(nxt, "group", "left").select(
         "group",
-        F.when((F.abs(F.col("_f.survival") - F.lit(0.5)) < 1e-12) & F.col("_next").isNotNull(), (F.col("_f.time") + F.col("_next")) / 2.0)
+        F.when((F.abs(F.col("_f.survival") - F.lit(0.5)) <= HALF_TOLERANCE) & F.col("_next").isNotNull(), (F.col("_f.time") + F.col("_next")) / 2.0)
         .otherwise(F.col("_f.time"))
         .alias("median_months"),
     )

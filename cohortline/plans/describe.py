@@ -228,7 +228,13 @@ def compare_groups(df: DataFrame) -> DataFrame:
         df.where(F.col("ch_status").isNotNull()).withColumn("os_event", F.col("os_event").cast(T.StringType())),
         CATEGORICAL, "ch_status", as_text=True,
     )
-    return rank_sum_tests(cont, GROUPS[0], GROUPS[1]).unionByName(contingency_tests(cat, GROUPS[0], GROUPS[1]))
+    tests = rank_sum_tests(cont, GROUPS[0], GROUPS[1]).unionByName(contingency_tests(cat, GROUPS[0], GROUPS[1]))
+    # A variable without any value has no test, but keeps its row.
+    wanted = [*((v, "rank_sum") for v in CONTINUOUS), *((v, "chi_square") for v in CATEGORICAL)]
+    wanted = df.sparkSession.createDataFrame(wanted, "variable string, usual string")
+    return wanted.join(tests, "variable", "left").select(
+        "variable", F.coalesce("method", "usual").alias("method"), *(c for c in tests.columns if c not in ("variable", "method"))
+    )
 
 
 def compare_groups_by_ch(spark: SparkSession, base: str) -> DataFrame:

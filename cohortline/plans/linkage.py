@@ -356,13 +356,12 @@ def choose_vitals_at_scan(vitals: DataFrame, patients: DataFrame, slices: DataFr
     """Height and weight nearest before the scan date, else after; whole days."""
     pts = patients.select("mrn").distinct()
     anchors = pts.join(slices.select("mrn", "scan_date"), "mrn", "left")
-    mine = vitals.join(pts, "mrn", "left_semi")
     out = None
     for value, unit, prefix in (
         ("vitals_value_height", "vitals_units_in", "height"),
         ("vitals_value_weight", "vitals_units_lbs", "weight"),
     ):
-        daily = readings_per_day(mine, value, unit).join(anchors, "mrn")
+        daily = readings_per_day(vitals, value, unit).join(anchors, "mrn")
         chosen = nearest_reading(daily, "mrn", value, unit, F.col("scan_date"), prefix, whole_days=True)
         chosen = chosen.select(
             "mrn", prefix, f"{prefix}_unit", f"{prefix}_date",

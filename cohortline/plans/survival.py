@@ -75,7 +75,7 @@ t AS (SELECT time, {m} FROM r GROUP BY time),
 k AS (SELECT *, {n} FROM t),
 e AS (SELECT *, {d} AS d, {tot} AS n FROM k WHERE {d} > 0),
 s AS (SELECT {u}, {v} FROM e)
-SELECT '{g}' AS grouping, {stat} AS statistic, {float(k - 1)} AS df FROM s)
+SELECT '{g}' AS grouping, CAST({k} AS BIGINT) AS groups, {stat} AS statistic, CAST({k - 1} AS BIGINT) AS df FROM s)
 """
 
 

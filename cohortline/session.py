@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -46,8 +47,9 @@ def stable_folder(spark: SparkSession, *parts: str) -> str:
 
 
 def source_tag(path: str) -> str:
-    """Short name of an input folder, used to keep outputs of inputs apart."""
-    return os.path.basename(os.path.normpath(path)) or "input"
+    """Name that keeps the outputs of one input folder apart from all others': its last part and a hash of the whole path."""
+    whole = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    return f"{os.path.basename(whole) or 'input'}-{hashlib.sha256(whole.encode()).hexdigest()[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -75,8 +77,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def inputs_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the inputs' sizes and modification times and of this library's
     code: a stage output keyed by it is reused only while both are unchanged."""
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha256(_code_digest().encode())
@@ -93,7 +93,6 @@ _CODE_DIGEST: list[str] = []
 
 def _code_digest() -> str:
     if not _CODE_DIGEST:
-        import hashlib
         import pathlib
 
         root = pathlib.Path(__file__).resolve().parent

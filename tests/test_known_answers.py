@@ -12,7 +12,7 @@ from cohortline.functions.measures import (
 from cohortline.functions.text import sentence_case, slice_scan_date
 from cohortline.operators.packing import FAMILY_SEPARATOR, SAMPLE_SEPARATOR, explode_packed, two_way_split
 from cohortline.operators.quantiles import counted_values, quantiles_type2, quantiles_type7
-from cohortline.operators.survival import kaplan_meier, log_rank
+from cohortline.operators.survival import kaplan_meier, log_rank, median_survival
 from cohortline.plans.features import add_body_features, scale_long, tertiles
 from cohortline.plans.screening import nearest_reading
 
@@ -156,3 +156,29 @@ def test_split_rules_on_odd_packings(spark, packed, full, two):
     got_full = [r["p"] for r in explode_packed(df, "x", [SAMPLE_SEPARATOR, FAMILY_SEPARATOR], "p", "pos").orderBy("pos").collect()]
     got_two = [r["col"] for r in df.select(F.posexplode(two_way_split(F.col("x")))).orderBy("pos").collect()]
     assert got_full == full and got_two == two
+
+
+def test_median_where_the_curve_is_exactly_one_half(spark):
+    # 12 patients: after the sixth event at 4 the curve is one half, and the next event is at 14.
+    rows = [("g", t, 1) for t in (1.0, 1.0, 2.0, 3.0, 4.0, 4.0, 14.0, 15.0, 16.0, 17.0, 18.0, 19.0)]
+    curves = kaplan_meier(spark.createDataFrame(rows, "g string, time double, event int"), "g", "time", "event")
+    assert median_survival(curves).first()["median_months"] == 9.0
+
+
+def test_rank_sum_with_many_ties(spark):
+    from cohortline.operators.hypothesis import rank_sum_tests
+
+    rows = spark.range(4_400_000).selectExpr("'v' AS variable", "if(id % 2 = 0, 'a', 'b') AS `group`", "if(id < 10, 2.0D, 1.0D) AS value")
+    assert rank_sum_tests(rows, "a", "b").first()["p_value"] == pytest.approx(1.0, abs=1e-6)
+
+
+def test_repeated_headers_stay_apart():
+    from cohortline.functions.text import unique_snake_case
+
+    assert unique_snake_case(["a", "a", "a_2"]) == ["a", "a_2", "a_2_2"]
+
+
+def test_outputs_of_folders_with_one_name_stay_apart():
+    from cohortline.session import source_tag
+
+    assert source_tag("/a/extracts") != source_tag("/b/extracts") == source_tag("/b/extracts/")

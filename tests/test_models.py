@@ -65,3 +65,19 @@ def test_cox_categorical_reference_rows(spark):
     refs = [r for r in out if r["is_reference"]]
     assert [(r["term"], r["level"]) for r in refs] == [("g", "b")]
     assert sorted(r["level"] for r in out if not r["is_reference"]) == ["a", "c"]
+
+
+@pytest.mark.parametrize("unit", [1e-3, 1e-7, 1e6])
+def test_fits_do_not_depend_on_the_unit(spark, unit):
+    rows = [(20.0 + i % 17, float((i * 7) % 5 < 2 + (i % 17 > 8)), float(1 + (i * 13) % 29)) for i in range(120)]
+    df = spark.createDataFrame(rows, "x double, y double, time double").withColumn("scaled", F.col("x") * unit)
+    specs = [ModelSpec(c, [Term(c)]) for c in ("x", "scaled")]
+    frame, designs, width = build_model_frame(df, specs, {"y": F.col("y")}, True, ["y"])
+    logistic = {r["term"]: r for r in tidy_rows(designs, fit_logistic(frame, designs, width), ci="profile", references=False)}
+    frame, designs, width = build_model_frame(df, specs, {"time": F.col("time"), "event": F.col("y")}, False, ["time", "event"])
+    cox = {r["term"]: r for r in tidy_rows(designs, fit_cox(frame, designs, width))}
+    for fits in (logistic, cox):
+        assert fits["x"]["status"] == fits["scaled"]["status"] == "ok"
+        assert fits["scaled"]["p_value"] == pytest.approx(fits["x"]["p_value"], rel=1e-4)
+        assert fits["scaled"]["beta"] * unit == pytest.approx(fits["x"]["beta"], rel=1e-4)
+    assert (logistic["scaled"]["ci_high"] is None) == (unit == 1e-7)
