@@ -64,16 +64,25 @@ def continuous_summary(
     )
 
 
+def observed_levels(df: DataFrame, variables: Sequence[str], group: str) -> DataFrame:
+    """(variable, value) rows of the levels that occur in grouped rows."""
+    longf = to_long(df.where(F.col(group).isNotNull()), variables, group, as_text=True)
+    return longf.where(F.col("value").isNotNull()).select("variable", "value").distinct()
+
+
 def categorical_summary(
-    df: DataFrame, variables: Sequence[str], group: str, groups: Sequence[str], overall: str | None
+    df: DataFrame, variables: Sequence[str], group: str, groups: Sequence[str], overall: str | None, levels: DataFrame | None = None
 ) -> DataFrame:
     """n and column percent per level and group, zero levels included, plus a
-    null-level row per variable and group counting missing values."""
+    null-level row per variable and group counting missing values.
+
+    The levels are those that occur, or the given (variable, value) rows."""
     longf = to_long(df.where(F.col(group).isNotNull()), variables, group, overall, as_text=True)
     counts = longf.groupBy("variable", "group", "value").agg(F.count("*").alias("n"))
     all_groups = list(groups) + ([overall] if overall is not None else [])
     grid = _grid(df.sparkSession, variables, all_groups)
-    levels = counts.where(F.col("value").isNotNull()).select("variable", "value").distinct()
+    if levels is None:
+        levels = counts.where(F.col("value").isNotNull()).select("variable", "value").distinct()
     cells = grid.join(levels, "variable")  # levels per variable times a fixed few groups
     denom = counts.where(F.col("value").isNotNull()).groupBy("variable", "group").agg(F.sum("n").alias("_d"))
     filled = (

@@ -19,13 +19,8 @@ from cohortline.functions.distributions import chi2_upper
 from cohortline.operators.ordered import running_sums
 
 
-def kaplan_meier(df: DataFrame, group: str, time: str, event: str) -> DataFrame:
-    """(group, time, n_risk, n_event, n_censor, survival) per distinct time.
-
-    A row censored at t is still at risk at t. survival is the product of
-    (1 - d/n) over event times up to t; once everyone at risk has died it is
-    exactly 0.
-    """
+def _curve_steps(df: DataFrame, group: str, time: str, event: str) -> DataFrame:
+    """The curve of each group with, per distinct time, the survival just before it."""
     rows = df.where(F.col(group).isNotNull() & F.col(time).isNotNull() & F.col(event).isNotNull())
     per = rows.groupBy(F.col(group).cast("string").alias("group"), F.col(time).cast("double").alias("time")).agg(
         F.count("*").alias("n_at"),
@@ -44,6 +39,33 @@ def kaplan_meier(df: DataFrame, group: str, time: str, event: str) -> DataFrame:
         F.col("n_event").cast(T.LongType()).alias("n_event"),
         F.col("n_censor").cast(T.LongType()).alias("n_censor"),
         F.when(F.col("_wiped") > 0, F.lit(0.0)).otherwise(F.exp("_logs")).alias("survival"),
+        F.when(F.col("_wiped") - wiped > 0, F.lit(0.0)).otherwise(F.exp(F.col("_logs") - term)).alias("survival_before"),
+    )
+
+
+def kaplan_meier(df: DataFrame, group: str, time: str, event: str) -> DataFrame:
+    """(group, time, n_risk, n_event, n_censor, survival) per distinct time.
+
+    A row censored at t is still at risk at t. survival is the product of
+    (1 - d/n) over event times up to t; once everyone at risk has died it is
+    exactly 0.
+    """
+    return _curve_steps(df, group, time, event).drop("survival_before")
+
+
+def cumulative_incidence(df: DataFrame, group: str, time: str, event: str, cause: str) -> DataFrame:
+    """(group, cause, time, n_risk, n_event, incidence) per time with an event of that cause.
+
+    The other causes compete: each event adds the survival from all causes just
+    before it, divided by the rows at risk.
+    """
+    steps = _curve_steps(df, group, time, event).select("group", "time", "n_risk", "survival_before")
+    deaths = df.where(F.col(event) == 1).groupBy(
+        F.col(group).cast("string").alias("group"), F.col(cause).alias("cause"), F.col(time).cast("double").alias("time")
+    ).agg(F.count("*").alias("n_event"))
+    share = F.col("survival_before") * F.col("n_event") / F.col("n_risk")
+    return running_sums(deaths.join(steps, ["group", "time"]), ["group", "cause"], ["time"], {"incidence": share}).select(
+        "group", "cause", "time", "n_risk", "n_event", "incidence"
     )
 
 
@@ -120,24 +142,19 @@ def survival_at(curves: DataFrame, rows: DataFrame, landmarks: list[int], time:
     ``curves`` is (group, time, ..., survival); ``rows`` holds (group, time)
     of the rows behind the curves.
     """
-    spark = curves.sparkSession
-    marks = spark.createDataFrame([(int(m),) for m in landmarks], "landmark int")
-    groups = curves.select("group").distinct()
-    grid = groups.crossJoin(F.broadcast(marks))  # groups times a fixed few landmarks
-    last = (
-        grid.join(curves.select("group", F.col("time").alias("_t"), "survival"), "group", "left")
-        .where(F.col("_t").isNull() | (F.col("_t") <= F.col("landmark")))
-        .groupBy("group", "landmark")
-        .agg(F.max_by("survival", "_t").alias("survival"), F.max("_t").alias("_tmax"))
-    )
-    at_risk = grid.join(rows.select("group", F.col(time).alias("_t")), "group", "left").groupBy("group", "landmark").agg(
-        F.count_if(F.col("_t") >= F.col("landmark")).alias("n_risk")
-    )
-    return grid.join(last, ["group", "landmark"], "left").join(at_risk, ["group", "landmark"], "left").select(
-        "group", "landmark",
-        F.when(F.col("_tmax").isNull(), F.lit(1.0)).otherwise(F.col("survival")).alias("survival"),
-        F.coalesce(F.col("n_risk"), F.lit(0)).cast(T.LongType()).alias("n_risk"),
+    # One conditional aggregate per landmark: neither side is joined before it has one row per group.
+    reached = curves.groupBy("group").agg(
+        *(F.max(F.when(F.col("time") <= m, F.struct("time", "survival"))).alias(f"at_{m}") for m in landmarks)
     )
+    at_risk = rows.groupBy("group").agg(*(F.count_if(F.col(time) >= m).alias(f"n_{m}") for m in landmarks))
+    marks = F.array(*(
+        F.struct(
+            F.lit(m).cast("int").alias("landmark"), F.coalesce(F.col(f"at_{m}.survival"), F.lit(1.0)).alias("survival"),
+            F.col(f"n_{m}").alias("n_risk"),
+        )
+        for m in landmarks
+    ))
+    return reached.join(at_risk, "group").select("group", F.inline(marks))
 
 
 def median_survival(curves: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.operators.survival import kaplan_meier, log_rank, median_survival, survival_at
+from cohortline.operators.survival import cumulative_incidence, kaplan_meier, log_rank, median_survival, survival_at
 from cohortline.plans.features import Features
 from cohortline.plans.features import ANALYSIS_SQL
+from cohortline.plans.linkage import keep_latest_extract
+from cohortline.sources.extracts import Extracts
 
 GROUPINGS = ("bmi_cat", "ch_status")
 
@@ -158,3 +160,19 @@ def median_survival_by_group(spark: SparkSession, base: str) -> DataFrame:
         )
     out = parts[0].unionByName(parts[1])
     return out.select("grouping", "group", "n", "n_event", "median_months")
+
+
+def cause_of_death(recorded: Column) -> Column:
+    """The recorded cause in upper case without surrounding white space; UNKNOWN where none is given."""
+    cause = F.upper(F.regexp_replace(recorded, r"^\s+|\s+$", ""))
+    return F.when(cause.isin("", "NA") | cause.isNull(), "UNKNOWN").otherwise(cause)
+
+
+def death_cause_incidence(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative incidence of each cause of death by CH status, the other causes competing."""
+    rows = Features(spark, base).analysis.where(
+        F.col("os_months").isNotNull() & F.col("os_event").isNotNull() & F.col("ch_status").isNotNull()
+    ).select("mrn", "ch_status", "os_months", "os_event")
+    status = keep_latest_extract(Extracts(spark, base).vital_status).select("mrn", cause_of_death(F.col("cause_of_death_1")).alias("cause"))
+    rows = rows.join(status, "mrn", "left").fillna("UNKNOWN", "cause")
+    return cumulative_incidence(rows, "ch_status", "os_months", "os_event", "cause")
