@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortline.plans import audit, describe, features, linkage, models, screening, survival
+from cohortline.plans import audit, describe, features, linkage, models, recalls, screening, survival
 from cohortline.streaming import jobs as streaming
 from tests.duck import assert_same_rows
 
@@ -12,6 +12,7 @@ CASES = [
     (audit.one_side_key_check, audit.KEY_CHECK_SQL),
     (audit.capped_body_comp_read, audit.CAPPED_BODY_COMP_READ_SQL),
     (linkage.latest_vital_status, linkage.LATEST_VITAL_STATUS_SQL),
+    (recalls.ch_call_changes, recalls.CALL_CHANGES_SQL),
     (linkage.latest_ch_calls, linkage.CURRENT_CALLS_SQL),
     (linkage.latest_body_comp_slice, linkage.LATEST_BODY_COMP_SLICE_SQL),
     (linkage.explode_requested_samples, linkage.EXPLODED_REQUESTS_SQL),
