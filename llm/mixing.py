@@ -42,11 +42,14 @@ def _word_profile(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def fit_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_SAMPLE) -> np.ndarray:
     """Topic centres: spherical k-means on the word profiles of a bounded sample.
 
-    The sample holds the ``sample_rows`` texts with the smallest hashes, so it
-    is the same in every run. Fewer distinct texts than topics repeat centres.
+    The sample holds the ``sample_rows`` distinct texts with the smallest
+    hashes, so it is the same in every run. Fewer distinct texts than topics repeat centres.
     """
     profile = docs.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    texts = [r.text for r in profile.orderBy("key").limit(sample_rows).toLocalIterator()]
+    # The hashes alone are ranked, so no task gathers more texts than the sample has.
+    last = profile.select("key").distinct().orderBy("key").limit(sample_rows).agg(F.max("key")).first()[0]
+    chosen = profile.where(F.col("key") <= F.lit(last)).groupBy("key").agg(F.min("text").alias("text"))
+    texts = [r.text for r in chosen.orderBy("key").toLocalIterator()]
     if not texts:
         return np.zeros((topics, _FEATURES), np.float32)
     points = np.concatenate([p for p, _ in _word_profile(pa.array(texts, pa.string()))])
