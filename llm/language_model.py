@@ -26,13 +26,14 @@ from cohortline.session import cut_lineage
 from llm.hashed_text import chunks, mix, pack, unpack, word_hashes
 
 #: Longest n-gram. Each further order sends every part's n-grams once more.
-ORDER = 2
+ORDER = 3
 ADDED = 0.1
 #: UTF-8 bytes of text in a part, and in the text that one shard's n-grams stand for.
 PART_BYTES = 12 * 2**20
 _KEY_BITS = 48
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
-_SHARE_STEP, _LEFT_STEP = 0.03, 0.01
+#: Steps in log10 of the coded probabilities, and the largest code, which stands for less than any count can give.
+_SHARE_STEP, _LEFT_STEP, _LAST_CODE = 0.03, 0.01, 4095
 
 
 class EliasFano:
@@ -102,8 +103,8 @@ class ContextLevel:
         left = np.bincount(of, taken, len(context)) / np.maximum(total, 1)
         self.contexts = EliasFano(context)
         self.successors = EliasFano((of.astype(np.uint64) << self.word_bits) | (keys & np.uint64((1 << word_bits) - 1)))
-        self.share = np.clip(np.ceil(-np.log10(share) / _SHARE_STEP) + 1, 1, 255).astype(np.uint8)
-        self.left = np.clip(np.ceil(-np.log10(np.minimum(left, 1)) / _LEFT_STEP), 0, 255).astype(np.uint8)
+        self.share = np.clip(np.ceil(-np.log10(share) / _SHARE_STEP) + 1, 1, _LAST_CODE).astype(np.uint16)
+        self.left = np.clip(np.ceil(-np.log10(np.minimum(left, 1)) / _LEFT_STEP), 0, _LAST_CODE).astype(np.uint16)
 
     def answer(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of each n-gram's share (0: none) and of its context's remainder (0: all)."""
@@ -111,8 +112,8 @@ class ContextLevel:
         known = context >= 0
         relative = (np.maximum(context, 0).astype(np.uint64) << self.word_bits) | (keys & np.uint64((1 << int(self.word_bits)) - 1))
         at = np.where(known, self.successors.find(relative), -1)
-        return (np.where(at >= 0, self.share[at], 0).astype(np.uint8), np.where(known, self.left[context], 0).astype(np.uint8)) if len(self.share) \
-            else (np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.uint8))
+        return (np.where(at >= 0, self.share[at], 0).astype(np.uint16), np.where(known, self.left[context], 0).astype(np.uint16)) if len(self.share) \
+            else (np.zeros(len(keys), np.uint16), np.zeros(len(keys), np.uint16))
 
 
 def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +189,8 @@ def _answer(shard_bits: int):
                 count = np.where(at >= 0, counts[at], 0) if len(counts) else np.zeros(len(query), np.int64)
                 replies.append(count.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
             else:
-                replies.append(b"".join(x.tobytes() for x in trie.answer(query)))
+                # Byte planes, as the codes' high bytes are mostly zeros.
+                replies.append(b"".join(x.view(np.uint8).reshape(-1, 2).T.tobytes() for x in trie.answer(query)))
         return pa.table({
             "level": table["level"], "shard": table["shard"], "part": table["part"], "reply": pa.array(replies, pa.binary()),
             "tokens": pa.array([int(counts.sum())] * len(table), pa.int64()), "words": pa.array([len(keys)] * len(table), pa.int64()),
@@ -212,8 +214,8 @@ def _score(order: int, shard_bits: int, train_tokens: int, train_words: int):
                 p = (count + ADDED) / (train_tokens + ADDED * (train_words + 1))
                 known, base = np.bincount(text, count > 0, len(sizes)), np.bincount(text, np.log10(p), len(sizes))
             else:
-                share = np.concatenate([x[: len(x) // 2] for x in parts])[of]
-                left = np.concatenate([x[len(x) // 2 :] for x in parts])[of]
+                low_share, high_share, low_left, high_left = np.concatenate([x.reshape(4, -1) for x in parts], axis=1).astype(np.uint16)
+                share, left = (low_share | high_share << 8)[of], (low_left | high_left << 8)[of]
                 p = _SHARES[share] + _LEFT[left] * p
         return pa.table({
             "doc_id": table["doc_id"], "teaches": table["teaches"], "n_tokens": pa.array(sizes), "n_known": pa.array(known.astype(np.int64)),
@@ -223,8 +225,8 @@ def _score(order: int, shard_bits: int, train_tokens: int, train_words: int):
     return run
 
 
-_SHARES = np.append(0.0, 10.0 ** (-_SHARE_STEP * np.arange(255)))
-_LEFT = 10.0 ** (-_LEFT_STEP * np.arange(256))
+_SHARES = np.append(0.0, 10.0 ** (-_SHARE_STEP * np.arange(_LAST_CODE)))
+_LEFT = 10.0 ** (-_LEFT_STEP * np.arange(_LAST_CODE + 1))
 
 
 def score_texts(docs: DataFrame, teaches: Column, order: int = ORDER, part_bytes: int = PART_BYTES) -> DataFrame:

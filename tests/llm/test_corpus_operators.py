@@ -84,6 +84,19 @@ def test_base_score_equals_brute_force(spark, texts):
         assert r.score <= 0
 
 
+def test_scores_see_two_words_of_context(spark):
+    taught = [(i, ("a b x", "c b y")[i % 2]) for i in range(40)]
+    rows = spark.createDataFrame([*taught, (100, "a b x"), (101, "a b y")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(rows, F.col("doc_id") < 100).collect()}
+    assert found[100] > found[101] + 0.5
+
+
+def test_rare_successors_of_frequent_words_keep_their_share():
+    keys, counts = np.array([(7 << 24) | 1, (7 << 24) | 2], np.uint64), np.array([10**11, 4])
+    share, left = language_model.ContextLevel(keys, counts, 24).answer(keys)
+    assert 1e-11 < language_model._SHARES[share[1]] < 4e-11 and language_model._LEFT[left[0]] < 1e-10
+
+
 def test_elias_fano_finds_what_it_holds():
     draw = np.random.default_rng(5)
     crowded = 2**40 + draw.integers(0, 5000, 3000)
