@@ -40,15 +40,19 @@ def _runs(value: np.ndarray, length: int, to: int) -> np.ndarray:
 def anchors(texts: list[str]) -> list[np.ndarray]:
     """Fingerprint of each text: up to KEPT rows of (hash, position), by hash.
 
-    A text shorter than an anchor is one itself; an empty text has none.
+    A text in which no anchor lies, as it is short, is one itself; an empty text has none.
     """
     sizes = np.array([len(t) for t in texts])
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
     out = [np.zeros((0, 2), np.int64)] * len(texts)
     ends = np.cumsum(sizes)
-    for i in np.flatnonzero((sizes > 0) & (sizes < ANCHOR)):
-        own = codes[ends[i] - sizes[i] : ends[i]]
-        out[i] = np.array([[int(mix(np.array([hash(tuple(own.tolist())) % 2**64], np.uint64))[0] >> np.uint64(32)), 0]])
+
+    def add_whole(chosen: np.ndarray) -> None:
+        for i in np.flatnonzero(chosen):
+            own = codes[ends[i] - sizes[i] : ends[i]]
+            out[i] = np.array([[int(mix(np.array([hash(tuple(own.tolist())) % 2**64], np.uint64))[0] >> np.uint64(32)), 0]])
+
+    add_whole((sizes > 0) & (sizes < ANCHOR))
     if len(codes) < ANCHOR:
         return out
     inner = _runs(codes, 1, INNER)
@@ -73,6 +77,7 @@ def anchors(texts: list[str]) -> list[np.ndarray]:
     pairs = np.stack([(key & np.uint64(0xFFFFFFFF)).astype(np.int64), place], axis=1)
     for i in np.flatnonzero(np.diff(starts)):
         out[i] = pairs[starts[i] : min(starts[i + 1], starts[i] + KEPT)]
+    add_whole((sizes >= ANCHOR) & (np.diff(starts) == 0))
     return out
 
 

@@ -185,6 +185,15 @@ def test_fingerprints_of_edited_texts(docs, texts):
     assert found[2].near_next == 1 and found[3].near_next > 0.8 and found[4].near_next == 0 and 0.2 < found[4].near_edited < 1
 
 
+def test_every_text_with_characters_has_a_fingerprint():
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("abcdefghij klmnop", k=k)) for k in range(1, 60) for _ in range(5)]
+    found = fingerprint.anchors(texts)
+    assert all(len(f) for f in found) and len(fingerprint.anchors([""])[0]) == 0
+    short = {t: f for t, f in zip(texts, found) if 16 <= len(t) <= 20}
+    assert all(fingerprint.likeness(f, g) == (t == u) for t, f in short.items() for u, g in short.items())
+
+
 @pytest.mark.parametrize("job", [
     similarity.similar_documents, sharding.shard_documents, mixing.mix_documents, fingerprint.fingerprint_documents,
     lambda d: language_model.score_texts(d, F.lit(True)), lambda d: language.identify_languages(d, language.fit_languages(d, F.lit(True))),
