@@ -53,7 +53,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(n, ids) for _, _, n, ids in _sets(batch["text"])]
         n, ids = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+        columns = [batch["doc_id"], batch["text_key"], pa.array(n, pa.int64()), pa.array(ids, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_id"])
 
 
 def _deal(target: np.ndarray, targets: int, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -233,6 +234,26 @@ def _set_links(near: DataFrame) -> DataFrame:
     )
 
 
+def _linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document's set (doc_id, text_key, n_shingles, set_id), and the root of each set that has links."""
+    docs = docs.select("doc_id", "text")
+    sets = docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(_describe, "doc_id long, text_key long, n_shingles long, set_id long")
+    sets = cut_lineage(sets)
+    shards = max(8, (sets.agg(F.sum("n_shingles")).first()[0] or 0) // _SHARD_POSTINGS)
+    lists = docs.mapInArrow(_list_grams(shards), _MESSAGE)
+    shared = lists.groupBy("target").applyInArrow(_count_sets(shards), _MESSAGE)
+    near = shared.groupBy("target").applyInArrow(_candidates, "set_id long, n long, listed int, centrality double, grams array<long>")
+    near = cut_lineage(near)
+    return sets, connected_components(_set_links(near)).withColumnRenamed("node", "set_id")
+
+
+def _least_of_groups(sets: DataFrame, roots: DataFrame, value: Column) -> tuple[DataFrame, DataFrame]:
+    """The least ``value`` of each group of linked sets (root, least), and the root of every set."""
+    least = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(value).alias("least")).join(roots, "set_id", "left")
+    least = least.withColumn("root", F.coalesce("root", "set_id"))
+    return least.groupBy("root").agg(F.min("least").alias("least")), least.select("set_id", "root")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Group of each document: doc_id, n_shingles and component_id.
 
@@ -241,26 +262,28 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     as the only one. component_id is the smallest doc_id that links lead to. A
     null or blank text has no 5-gram and no link. Repeated rows stay repeated.
     """
-    docs = docs.select("doc_id", "text")
-    sets = cut_lineage(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long"))
-    shards = max(8, (sets.agg(F.sum("n_shingles")).first()[0] or 0) // _SHARD_POSTINGS)
-    lists = docs.mapInArrow(_list_grams(shards), _MESSAGE)
-    shared = lists.groupBy("target").applyInArrow(_count_sets(shards), _MESSAGE)
-    near = shared.groupBy("target").applyInArrow(_candidates, "set_id long, n long, listed int, centrality double, grams array<long>")
-    near = cut_lineage(near)
-    roots = connected_components(_set_links(near)).withColumnRenamed("node", "set_id")
-    least = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least")).join(roots, "set_id", "left")
-    least = least.withColumn("root", F.coalesce("root", "set_id"))
-    groups = least.groupBy("root").agg(F.min("least").alias("component_id"))
-    of_set = least.join(groups, "root").select("set_id", "component_id")
+    sets, roots = _linked_sets(docs)
+    groups, of_group = _least_of_groups(sets, roots, F.col("doc_id"))
+    of_set = of_group.join(groups, "root").select("set_id", F.col("least").alias("component_id"))
     blank = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return sets.where("n_shingles > 0").join(of_set, "set_id").select("doc_id", "n_shingles", "component_id").unionByName(blank)
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that have the smallest doc_id of their group; each doc_id once."""
-    first = similar_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs["doc_id"] == first["first_id"], "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group, with all its columns: the one with the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so texts that share a doc_id or have
+    none are documents of their own. A document with a doc_id goes before those
+    without. Rows equal in both count as one document, also when blank.
+    """
+    sets, roots = _linked_sets(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    groups, _ = _least_of_groups(sets, roots, row)
+    first = groups.select("least").unionByName(sets.where("n_shingles = 0").select(row.alias("least")))
+    first = first.select(F.col("least.doc_id").alias("first_id"), F.col("least.text_key").alias("first_key"))
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_key"))
+    kept = rows.join(first, rows["doc_id"].eqNullSafe(first["first_id"]) & (rows["text_key"] == first["first_key"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text_key"]).select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,13 @@ def test_one_document_of_each_group_keeps_columns(docs):
     assert {r.doc_id for r in kept.collect()} == {1, 4, 5, 6, 7, 8, 10, 11, 12, 13}
 
 
+def test_each_group_keeps_one_row_whatever_its_ids(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(None, one), (None, one), (None, two), (7, two), (3, three), (3, four), (3, four), (None, None), (None, ""), (4, "")]
+    kept = similarity.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, one), (7, two), (3, three), (3, four), (None, None), (None, ""), (4, "")])
+
+
 def test_base_score_equals_brute_force(spark, texts):
     tokens = {i: [*words(t), "\0"] for i, t in texts}
     counts = Counter(w for i, own in tokens.items() if i % 3 for w in own)
