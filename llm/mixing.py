@@ -9,25 +9,28 @@ sampled with a probability in proportion to their cell's weight.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import mul
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortline.session import cut_lineage
+from cohortline.session import bounded_broadcast, cut_lineage
 from llm.hashed_text import chunks, word_hashes
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
 #: Rows of the sample that topic centres are fitted on.
 TOPIC_SAMPLE = 4000
-#: Largest sources and languages with a weight of their own.
-MAX_VALUES = 2000
-OTHER = "(other)"
+#: Cells that are raked in memory and sent to all tasks; a larger table stays in Spark.
+CELLS_HERE = 100_000
 _FEATURES = 256
+#: Bounds that keep the raking finite where a value has no tokens or a target can't be met.
+_LEAST_SUM, _LARGEST_FACTOR = 1e-300, 1e100
 
 
 def _word_profile(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -82,29 +85,27 @@ def rake(
     """Weights of at most ``most`` that bring the token margins of cells to the target shares.
 
     ``codes`` has, for each margin, every cell's value as a number, and
-    ``targets`` the share of each of these values. Ends when a sweep changes no
-    weight by more than the share ``tolerance``. Margins that contradict each
-    other, or that need more tokens than there are, come as near as the last
-    sweep brings them.
+    ``targets`` the share of each of these values. A weight is the product of
+    one factor per margin. Ends when a sweep changes no weight by more than the
+    share ``tolerance``. Margins that contradict each other, or that need more
+    tokens than there are, come as near as the last sweep brings them.
     """
     weights, total = np.ones(len(tokens)), tokens.sum()
+    factors = [np.ones(len(target)) for target in targets]
     for _ in range(max_sweeps):
         before = weights
-        for code, target in zip(codes, targets):
+        for m, (code, target) in enumerate(zip(codes, targets)):
             now = np.bincount(code, tokens * weights, len(target))
-            weights = np.minimum(weights * (target * total / np.maximum(now, 1e-300))[code], most)
+            factors[m] = np.minimum(factors[m] * (target * total / np.maximum(now, _LEAST_SUM)), _LARGEST_FACTOR)
+            weights = np.minimum(np.prod([f[c] for f, c in zip(factors, codes)], axis=0), most)
         if np.all(np.abs(weights - before) <= tolerance * before):
             break
     return weights
 
 
-def mixture_weights(cells: DataFrame, targets: dict[str, dict], power: float, keep: float) -> pd.DataFrame:
-    """Raked weight and sampling probability of each cell with tokens.
-
-    The table has at most (MAX_VALUES + 2) ** 2 * topics rows, and far fewer
-    in practice, as few sources write in many languages.
-    """
-    table = cells.where("tokens > 0").toPandas()
+def _rake_here(cells: DataFrame, targets: dict[str, dict], power: float, most: float) -> DataFrame:
+    """``rake`` for a table of few cells."""
+    table = cells.toPandas()
     codes, shares = [], []
     for margin in MARGINS:
         code, values = pd.factorize(table[margin], use_na_sentinel=False)
@@ -113,17 +114,57 @@ def mixture_weights(cells: DataFrame, targets: dict[str, dict], power: float, ke
         if given is not None:
             share = np.array([given.get(None if pd.isna(v) else v, 0.0) for v in values], float)
         codes.append(code)
-        shares.append(share / max(share.sum(), 1e-300))
-    table["weight"] = rake(table["tokens"].to_numpy(float), codes, shares, 1 / keep)
-    table["probability"] = table["weight"] * keep
-    return table.drop(columns="tokens")
+        shares.append(share / max(share.sum(), _LEAST_SUM))
+    table["weight"] = rake(table["tokens"].to_numpy(float), codes, shares, most)
+    rows = [tuple(None if pd.isna(v) else v for v in r) for r in table.drop(columns="tokens").itertuples(index=False)]
+    return cells.sparkSession.createDataFrame(rows, "source string, lang string, topic int, weight double")
+
+
+def _rake_in_tables(
+    cells: DataFrame, targets: dict[str, dict], power: float, most: float, tolerance: float = 1e-6, max_sweeps: int = 1000
+) -> DataFrame:
+    """``rake`` for any number of cells: the factors of each margin are a table, updated by grouped sums."""
+    total = float(cells.agg(F.sum("tokens")).first()[0])
+    factors: dict[str, DataFrame] = {}
+    for margin in MARGINS:
+        sums = cells.groupBy(F.col(margin).alias(f"of_{margin}")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("share"))
+        given = targets.get(margin)
+        if given is not None:
+            rows = [(value, float(share)) for value, share in given.items()]
+            table = cells.sparkSession.createDataFrame(rows, f"value {cells.schema[margin].dataType.simpleString()}, given double")
+            sums = sums.join(table, F.col(f"of_{margin}").eqNullSafe(F.col("value")), "left").withColumn("share", F.coalesce("given", F.lit(0.0)))
+        whole = max(sums.agg(F.sum("share")).first()[0], _LEAST_SUM)
+        goal = (F.col("share") / whole * total).alias(f"goal_{margin}")
+        factors[margin] = cut_lineage(sums.select(f"of_{margin}", goal, F.lit(1.0).alias(f"factor_{margin}"), F.lit(1.0).alias(f"last_{margin}")))
+
+    def weighed() -> DataFrame:
+        out = cells
+        for margin, table in factors.items():
+            out = out.join(table, F.col(margin).eqNullSafe(F.col(f"of_{margin}")))
+        product = {kind: reduce(mul, (F.col(f"{kind}_{m}") for m in MARGINS)) for kind in ("factor", "last")}
+        return out.withColumns({"weight": F.least(product["factor"], F.lit(most)), "before": F.least(product["last"], F.lit(most))})
+
+    for _ in range(max_sweeps):
+        for m in MARGINS:
+            now = weighed().groupBy(f"of_{m}").agg(
+                F.sum(F.col("tokens") * F.col("weight")).alias("now"), F.first(f"goal_{m}").alias(f"goal_{m}"), F.first(f"factor_{m}").alias(f"last_{m}")
+            )
+            factor = F.least(F.col(f"last_{m}") * (F.col(f"goal_{m}") / F.greatest("now", F.lit(_LEAST_SUM))), F.lit(_LARGEST_FACTOR))
+            factors[m] = cut_lineage(now.select(f"of_{m}", f"goal_{m}", factor.alias(f"factor_{m}"), f"last_{m}"))
+        if not weighed().agg(F.max(F.abs(F.col("weight") - F.col("before")) > tolerance * F.col("before"))).first()[0]:
+            break
+    return cut_lineage(weighed().select(*MARGINS, "weight"))
 
 
-def _common(cells: DataFrame, margin: str) -> Column:
-    """The margin's value, where it is one of the MAX_VALUES with most tokens; all others are one value."""
-    top = cells.where(F.col(margin).isNotNull()).groupBy(margin).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), margin).limit(MAX_VALUES)
-    kept = [r[0] for r in top.collect()]
-    return F.when(F.col(margin).isNull() | F.col(margin).isin(kept), F.col(margin)).otherwise(OTHER).alias(margin)
+def mixture_weights(cells: DataFrame, targets: dict[str, dict], power: float, keep: float, cells_here: int = CELLS_HERE) -> DataFrame:
+    """Raked weight and sampling probability of each cell with tokens.
+
+    Up to ``cells_here`` cells are raked in memory, more in Spark tables.
+    """
+    cells = cells.where("tokens > 0")
+    few = cells.limit(cells_here + 1).count() <= cells_here
+    weights = (_rake_here if few else _rake_in_tables)(cells, targets, power, 1 / keep)
+    return weights.withColumn("probability", F.col("weight") * keep)
 
 
 def mix_documents(
@@ -138,7 +179,6 @@ def mix_documents(
     ``sampled``. No document is taken twice: a cell that falls short of its
     target is taken whole. Targets map each value of a margin to its share; those not given are the present
     token shares raised to ``power``, which lifts small sources and languages.
-    Values beyond the MAX_VALUES largest of a margin are weighed as one.
 
     The draw is a hash of doc_id and text: reruns choose the same documents,
     and rows equal in both share their fate. Null margins form a value of their
@@ -149,15 +189,11 @@ def mix_documents(
     centres = fit_topics(docs) if centres is None else centres
     labelled = with_topics(docs.select("text", "lang", "source"), centres)
     cells = cut_lineage(labelled.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")))
-    source, lang = _common(cells, "source"), _common(cells, "lang")
-    folded = cells.select(source, lang, "topic", "tokens").groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
-    weights = mixture_weights(folded, targets or {}, power, keep)
-    schema = "of_source string, of_lang string, of_topic int, weight double, probability double"
-    rows = [tuple(None if pd.isna(v) else v for v in r) for r in weights.itertuples(index=False)]
-    weights = F.broadcast(docs.sparkSession.createDataFrame(rows, schema))
-
-    rows = with_topics(docs, centres).select(F.struct(*docs.columns).alias("document"), source, lang, "topic", "n_tokens")
-    same = [rows[m].eqNullSafe(weights[f"of_{m}"]) for m in MARGINS]
+    weights = mixture_weights(cells, targets or {}, power, keep).withColumnsRenamed({m: f"of_{m}" for m in MARGINS})
+    weights = bounded_broadcast(weights, CELLS_HERE)
+
+    rows = with_topics(docs, centres).select(F.struct(*docs.columns).alias("document"), "source", "lang", "topic", "n_tokens")
+    same = [F.col(m).eqNullSafe(F.col(f"of_{m}")) for m in MARGINS]
     draw = F.shiftrightunsigned(F.xxhash64("document.doc_id", "document.text", F.lit(seed)), 11) / F.lit(2.0**53)
     probability = F.when(F.col("n_tokens") > 0, F.col("probability")).otherwise(0.0)
     return rows.join(weights, same[0] & same[1] & same[2], "left").select(

@@ -146,6 +146,24 @@ def test_raking_meets_the_margins():
         assert np.bincount(code, tokens * weights) / tokens.sum() == pytest.approx(target, abs=1e-5)
 
 
+def test_every_source_has_a_weight_of_its_own(spark):
+    rows = spark.createDataFrame([(i, "one two three", "en", f"s{i}") for i in range(2100)], "doc_id long, text string, lang string, source string")
+    centres = np.eye(1, 256, dtype=np.float32)
+    assert {round(r.weight, 5) for r in mixing.mix_documents(rows, centres).select("weight").distinct().collect()} == {1}
+    targets = {"source": {"s7": 0.0003, "s2099": 0.0002}}
+    found = {r.source: r.weight for r in mixing.mix_documents(rows, centres, targets=targets).where("weight > 0").collect()}
+    assert set(found) == {"s7", "s2099"}
+
+
+@pytest.mark.parametrize("targets", [{}, {"source": {"a": 0.7, None: 0.3}, "topic": {0: 0.5, 1: 0.5}}])
+def test_raking_in_tables_equals_raking_in_memory(spark, targets):
+    rows = [(s, lang, t, 300 + 100 * i + 50 * j * t) for i, s in enumerate(["a", None]) for j, lang in enumerate(["x", None]) for t in (0, 1)]
+    rows.append(("b", "x", 0, 0))
+    cells = spark.createDataFrame(rows, "source string, lang string, topic int, tokens long")
+    here, there = ({tuple(r)[:3]: r.weight for r in mixing.mixture_weights(cells, targets, 0.9, 0.5, n).collect()} for n in (100, 0))
+    assert len(here) == 8 and there == pytest.approx(here, rel=1e-4, abs=1e-9)
+
+
 def test_mixture_keeps_every_row_and_repeats(docs):
     first, again = (sorted((r.doc_id, r.sampled, r.probability) for r in mixing.mix_documents(docs).collect()) for _ in range(2))
     assert first == again and [r[0] for r in first] == list(range(1, 14))
