@@ -1,9 +1,8 @@
 """Two-group significance tests computed from Spark aggregates.
 
-Spark reduces the rows to per-value or per-cell counts; the remaining
-per-test arithmetic (tail probabilities, Fisher's table enumeration) runs in
-``mapInPandas`` over one row per test, so tests are spread over tasks and
-nothing is collected to the driver.
+Spark reduces the rows to per-value or per-cell counts; the tail probabilities
+are computed in ``mapInPandas`` over one row per test, so nothing is collected
+to the driver. Fisher's test shares the tables of each variable out over tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortline.functions.distributions import chi2_upper, rank_sum_exact_p, two_sided_normal_p
+from cohortline.operators.exact_tables import fisher_tests
 from cohortline.operators.ordered import running_sums
+from cohortline.session import cut_lineage
 
 TEST_SCHEMA = T.StructType(
     [
@@ -31,7 +32,6 @@ TEST_SCHEMA = T.StructType(
     ]
 )
 EXACT_LIMIT = 50  # exact rank-sum p below this size in both groups, without ties
-FISHER_REL_TOL = 1e-7
 
 
 def rank_sum_tests(long_df: DataFrame, first: str, second: str) -> DataFrame:
@@ -96,8 +96,15 @@ def contingency_tests(long_df: DataFrame, first: str, second: str) -> DataFrame:
     tables = cells.groupBy("variable").agg(
         F.sort_array(F.collect_list(F.struct("value", "c1", "c2"))).alias("cells")
     )
-    flat = tables.select("variable", F.col("cells.c1").alias("c1"), F.col("cells.c2").alias("c2"))
-    return flat.repartition("variable").mapInPandas(_contingency_p, TEST_SCHEMA)
+    flat = cut_lineage(tables.select("variable", F.col("cells.c1").alias("c1"), F.col("cells.c2").alias("c2")))
+    tests = flat.mapInPandas(_contingency_p, TEST_SCHEMA)
+    filled = F.exists("c1", lambda n: n > 0) & F.exists("c2", lambda n: n > 0) & (F.size("c1") > 1)
+    exact = flat.where(filled).join(tests.where("method = 'fisher'").select("variable"), "variable", "left_semi")
+    p_value = F.coalesce("p_value", "exact_p")
+    return (
+        tests.join(fisher_tests(exact).withColumnRenamed("p_value", "exact_p"), "variable", "left")
+        .withColumns({"p_value": p_value, "significant": p_value < 0.05}).select(tests.columns)
+    )
 
 
 def _contingency_p(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,6 +118,7 @@ def _contingency_p(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _one_table(variable: str, c1: np.ndarray, c2: np.ndarray):
+    """Method of one table, and its chi-square test if that is the method."""
     row_tot = c1 + c2
     n1, n2 = int(c1.sum()), int(c2.sum())
     n = n1 + n2
@@ -120,52 +128,9 @@ def _one_table(variable: str, c1: np.ndarray, c2: np.ndarray):
     expected2 = row_tot * n2 / n
     use_chi = bool((expected1 >= 5).all() and (expected2 >= 5).all())
     method = "chi_square" if use_chi else "fisher"
-    if n1 == 0 or n2 == 0 or len(row_tot) < 2:
+    if n1 == 0 or n2 == 0 or len(row_tot) < 2 or not use_chi:
         return (variable, method, None, None, None, None)
-    if use_chi:
-        stat = float((((c1 - expected1) ** 2) / expected1).sum() + (((c2 - expected2) ** 2) / expected2).sum())
-        df = float(len(row_tot) - 1)
-        p = chi2_upper(stat, df)
-        return (variable, method, stat, df, p, bool(p < 0.05))
-    p = fisher_r_by_2(c1, row_tot)
-    return (variable, method, None, None, p, bool(p < 0.05))
-
-
-def _log_choose(lf: np.ndarray, n, k):
-    return lf[n] - lf[k] - lf[n - k]
-
-
-def fisher_r_by_2(c1: np.ndarray, row_tot: np.ndarray) -> float:
-    """Two-sided Fisher p for an r-by-2 table with fixed margins.
-
-    Sums the probabilities of all tables (first-column entries a_i with
-    0 <= a_i <= row_i, sum a_i = column total) that are no more likely than
-    the observed one, with relative tolerance 1e-7. Tables are enumerated
-    row by row as arrays of partial sums, pruned to those still completable.
-    """
-    row_tot = np.asarray(row_tot, dtype=np.int64)
-    c1 = np.asarray(c1, dtype=np.int64)
-    n = int(row_tot.sum())
-    col = int(c1.sum())
-    lf = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n + 1, dtype=np.float64)))])
-    log_denom = _log_choose(lf, n, col)
-    obs = float(sum(_log_choose(lf, int(r), int(a)) for r, a in zip(row_tot, c1)) - log_denom)
-    # Order rows largest last so the determined row is the widest.
-    order = np.argsort(row_tot, kind="stable")
-    rows = row_tot[order]
-    remaining = np.concatenate([np.cumsum(rows[::-1])[::-1][1:], [0]])
-    sums = np.array([0], dtype=np.int64)
-    logp = np.array([0.0])
-    for i, r in enumerate(rows[:-1]):
-        a = np.arange(0, int(r) + 1, dtype=np.int64)
-        s = (sums[:, None] + a[None, :]).ravel()
-        lp = (logp[:, None] + _log_choose(lf, int(r), a)[None, :]).ravel()
-        keep = (s <= col) & (s + remaining[i] >= col)
-        sums, logp = s[keep], lp[keep]
-    last = int(rows[-1])
-    a_last = col - sums
-    ok = (a_last >= 0) & (a_last <= last)
-    total = logp[ok] + _log_choose(lf, last, a_last[ok]) - log_denom
-    thresh = obs + math.log1p(FISHER_REL_TOL)
-    p = float(np.exp(total[total <= thresh]).sum())
-    return min(1.0, p)
+    stat = float((((c1 - expected1) ** 2) / expected1).sum() + (((c2 - expected2) ** 2) / expected2).sum())
+    df = float(len(row_tot) - 1)
+    p = chi2_upper(stat, df)
+    return (variable, method, stat, df, p, bool(p < 0.05))

@@ -1,8 +1,6 @@
-import numpy as np
 import pytest
 
 from cohortline.functions.distributions import chi2_upper, rank_sum_exact_p, two_sided_normal_p
-from cohortline.operators.hypothesis import fisher_r_by_2
 
 
 def test_chi_square_tails():
@@ -19,30 +17,3 @@ def test_rank_sum_exact():
     # 1, 2, 3 against 4, 5, 6: W = 0, exact p = 0.1
     assert rank_sum_exact_p(0, 3, 3) == pytest.approx(0.1)
     assert rank_sum_exact_p(9, 3, 3) == pytest.approx(0.1)
-
-
-def _brute_fisher(c1, rows):
-    from itertools import product
-    from math import comb
-
-    n, col = sum(rows), sum(c1)
-    def prob(a):
-        p = 1.0
-        for r, x in zip(rows, a):
-            p *= comb(r, x)
-        return p / comb(n, col)
-    obs = prob(c1)
-    total = 0.0
-    for a in product(*[range(r + 1) for r in rows]):
-        if sum(a) == col and prob(a) <= obs * (1 + 1e-7):
-            total += prob(a)
-    return total
-
-
-def test_fisher_two_by_two():
-    assert fisher_r_by_2(np.array([3, 1]), np.array([4, 4])) == pytest.approx(34 / 70)
-
-
-@pytest.mark.parametrize("c1,rows", [([1, 2, 7], [5, 6, 9]), ([0, 4, 1, 2], [3, 5, 2, 6]), ([2, 0], [2, 3])])
-def test_fisher_matches_enumeration(c1, rows):
-    assert fisher_r_by_2(np.array(c1), np.array(rows)) == pytest.approx(_brute_fisher(c1, rows), rel=1e-9)
