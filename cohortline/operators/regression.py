@@ -1,8 +1,9 @@
 """Batched model fitting: logistic regression and Cox proportional hazards.
 
-Many models are fitted together. Their complete-case rows are stacked into one
-long *model frame* keyed by ``model_id`` (checkpointed once), with a padded
-design vector ``x0 .. x{P-1}``. Every Newton pass is then one Spark job over
+Many models are fitted together. The cohort is stored once, one row per
+patient with the models that the row is complete for. Every pass expands these
+rows to a long *model frame* keyed by ``model_id``, with a padded design vector
+``x0 .. x{P-1}``. Every Newton pass is then one Spark job over
 the frame for all models: a small table of current coefficients is broadcast
 (one row per model or profile task), each row contributes to per-model sums
 (score, information, likelihood), and only those p-by-p sums reach the
@@ -15,14 +16,16 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortline.functions.distributions import two_sided_normal_p
-from cohortline.operators.ordered import assign_scan_parts
+from cohortline.operators.ordered import SCAN_PART
 from cohortline.session import cut_lineage
 
 Z95 = 1.959963984540054
@@ -40,9 +43,12 @@ class Term:
 
 @dataclass
 class ModelSpec:
+    """A model's terms; ``outcome`` names its response column where models of one frame differ in it."""
+
     model_id: str
     terms: list[Term]
     meta: dict = field(default_factory=dict)
+    outcome: str | None = None
 
 
 @dataclass
@@ -67,42 +73,57 @@ def _dedupe_terms(terms: list[Term]) -> list[Term]:
 def build_model_frame(
     data: DataFrame,
     specs: list[ModelSpec],
-    response: dict[str, F.Column],
+    response: dict[str, Column],
     intercept: bool,
     response_required: list[str],
 ) -> tuple[DataFrame, dict[str, Design], int]:
-    """Stack each model's complete cases with a padded design vector.
+    """Each model's complete cases with a padded design vector, from one stored row per row of ``data``.
 
     ``response`` maps output column names (e.g. ``y`` or ``time``/``event``)
     to expressions over ``data``; a model's row is complete when every
-    response column in ``response_required`` and every term is non-null.
-    Dummy levels are those present among the model's complete cases, ordered
-    as the term lists them (else alphabetically), baseline first and dropped.
+    response column in ``response_required`` and every term is non-null. A
+    model with an ``outcome`` has that column as ``y``. Dummy levels are those
+    present among the model's complete cases, ordered as the term lists them
+    (else alphabetically), baseline first and dropped.
+
+    Rows with a ``time`` are stored in ranges of falling time, which the frame
+    names in ``_scan_part``.
     """
     spark = data.sparkSession
-    specs = [ModelSpec(s.model_id, _dedupe_terms(s.terms), s.meta) for s in specs]
-    base = data.select("*", *[e.alias(f"_r_{k}") for k, e in response.items()])
-
-    def complete(spec: ModelSpec):
-        cond = F.lit(True)
-        for k in response_required:
-            cond = cond & F.col(f"_r_{k}").isNotNull()
-        for t in spec.terms:
-            cond = cond & F.col(t.name).isNotNull()
-        return cond
-
-    # Levels of categorical terms among each model's complete cases: one job
-    # over one exploded projection (not one branch per model).
-    level_items = [
-        F.when(complete(s), F.struct(F.lit(s.model_id).alias("model_id"), F.lit(t.name).alias("term"),
-                                     F.col(t.name).cast("string").alias("level")))
-        for s in specs for t in s.terms if t.categorical
-    ]
+    specs = [ModelSpec(s.model_id, _dedupe_terms(s.terms), s.meta, s.outcome) for s in specs]
+    names = dict.fromkeys(t.name for s in specs for t in s.terms)
+    outcomes = dict.fromkeys(s.outcome for s in specs if s.outcome)
+    stored = data.select(
+        *[F.col(n).alias(f"t_{n}") for n in names], *[e.cast("double").alias(f"r_{k}") for k, e in response.items()],
+        *[F.col(o).cast("double").alias(f"r_{o}") for o in outcomes],
+    )
+
+    def source(spec: ModelSpec, name: str) -> str:
+        return f"r_{spec.outcome}" if name == "y" and spec.outcome else f"r_{name}"
+
+    def complete(spec: ModelSpec) -> Column:
+        needed = dict.fromkeys([*(source(spec, k) for k in response_required), *(f"t_{t.name}" for t in spec.terms)])
+        return reduce(and_, (F.col(c).isNotNull() for c in needed), F.lit(True))
+
+    in_models = F.array_compact(F.array(*[F.when(complete(s), F.lit(i)) for i, s in enumerate(specs)]))
+    stored = stored.withColumn("models", in_models)
+    # Every pass multiplies the rows by their models, so they are spread evenly first.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if "time" in response:
+        stored = stored.repartitionByRange(parts, F.desc("r_time")).withColumn(SCAN_PART, F.spark_partition_id())
+    else:
+        stored = stored.repartition(parts)
+    stored = cut_lineage(stored)
+
+    # Levels of the text terms among each model's complete cases: patients are first reduced to their distinct levels.
+    text_terms = list(dict.fromkeys(t.name for s in specs for t in s.terms if t.categorical))
     present: dict[tuple[str, str], set[str]] = {}
-    if level_items:
-        found = base.select(F.explode(F.array(*level_items)).alias("_i")).where(F.col("_i").isNotNull()).select("_i.*").distinct()
-        for r in found.collect():  # bounded: models x terms x category levels
-            present.setdefault((r["model_id"], r["term"]), set()).add(r["level"])
+    if text_terms:
+        combined = stored.select("models", *[F.col(f"t_{t}").cast("string").alias(f"t_{t}") for t in text_terms]).distinct()
+        levels = combined.select(F.explode("models").alias("model"), *[f"t_{t}" for t in text_terms]).groupBy("model")
+        for r in levels.agg(*[F.collect_set(f"t_{t}").alias(t) for t in text_terms]).collect():  # bounded: models x terms x category levels
+            for t in text_terms:
+                present[specs[r["model"]].model_id, t] = set(r[t])
 
     designs: dict[str, Design] = {}
     for s in specs:
@@ -126,33 +147,31 @@ def build_model_frame(
         designs[s.model_id] = Design(s.model_id, cols, refs, intercept)
     width = max([len(d.columns) for d in designs.values()] + [1])
 
-    rows = []
-    for s in specs:
-        d = designs[s.model_id]
-        xs = []
-        for term, level in d.columns:
-            if term == "(Intercept)":
-                xs.append(F.lit(1.0))
-            elif level is None:
-                xs.append(F.col(term).cast("double"))
-            else:
-                xs.append((F.col(term).cast("string") == F.lit(level)).cast("double"))
-        xs += [F.lit(0.0)] * (width - len(xs))
-        rows.append(
-            F.when(
-                complete(s),
-                F.struct(
-                    F.lit(s.model_id).alias("model_id"),
-                    *[F.col(f"_r_{k}").cast("double").alias(k) for k in response],
-                    *[x.alias(f"x{i}") for i, x in enumerate(xs)],
-                ),
-            )
-        )
-    # Each analysis row is emitted once per model whose complete cases it is in.
-    frame = base.select(F.explode(F.array(*rows)).alias("_m")).where(F.col("_m").isNotNull()).select("_m.*")
-    # They stay where the analysis rows are, so each model's sums are taken in parts.
-    frame = cut_lineage(frame)
-    return frame, designs, width
+    # All columns of all designs, once per patient; a model's row picks its own by their places.
+    values: dict[tuple, Column] = {("padding",): F.lit(0.0), ("(Intercept)", None): F.lit(1.0)}
+    places = []
+    for i, s in enumerate(specs):
+        row = []
+        for k in response:
+            values.setdefault((source(s, k),), F.col(source(s, k)))
+            row.append((source(s, k),))
+        for term, level in designs[s.model_id].columns:
+            number = F.col(f"t_{term}") if level is None else F.col(f"t_{term}").cast("string") == level
+            if (term, level) not in values:
+                values[term, level] = number.cast("double")
+            row.append((term, level))
+        row += [("padding",)] * (len(response) + width - len(row))
+        places.append((i, s, row))
+    place = {key: i for i, key in enumerate(values)}
+    columns = [*response, *[f"x{i}" for i in range(width)]]
+    table = spark.createDataFrame(
+        [(i, s.model_id, *[place[key] for key in row]) for i, s, row in places], ", ".join(["_model int", "model_id string", *[f"_p_{c} int" for c in columns]])
+    )
+    kept = [SCAN_PART] if "time" in response else []
+    rows = stored.select(*kept, F.array(*values.values()).alias("_v"), F.explode("models").alias("_model")).join(F.broadcast(table), "_model")
+    # As the output of a generator, the values are looked up once and not in every expression of a pass.
+    picked = F.inline(F.array(F.struct(*[F.coalesce(F.get("_v", F.col(f"_p_{c}")), F.lit(0.0)).alias(c) for c in columns])))
+    return rows.select("model_id", *kept, picked), designs, width
 
 
 def _moments(frame: DataFrame, width: int, outcome: str) -> dict[str, dict]:
@@ -362,71 +381,101 @@ def fit_logistic(
     return res
 
 
-def _profile_logistic(frame, designs, width, res, active, max_iter: int = 40):
+@dataclass
+class _Bound:
+    """Search for one end of a profile-likelihood interval.
+
+    ``theta`` are the coefficients to try next. The end lies beyond ``inner``,
+    where the deviance is still below its target, and before ``outer``, where it is above.
+    """
+
+    model: str
+    place: int
+    side: float
+    theta: np.ndarray
+    inner: float
+    outer: float
+    value: float | None = None
+    done: bool = False
+
+    def step(self, dev: float, score: np.ndarray, info: np.ndarray, columns: np.ndarray, estimate: float, least: float, farthest: float) -> None:
+        """Take the deviance and its slopes at ``theta`` and move on."""
+        at = int(np.flatnonzero(columns == self.place)[0])
+        others = np.delete(np.arange(len(columns)), at)
+        try:
+            solved = np.linalg.solve(info[np.ix_(others, others)], np.column_stack([score[others], info[others, at]]))
+        except np.linalg.LinAlgError:
+            self.done = True
+            return
+        adjust, along = solved[:, 0], -solved[:, 1]
+        gain = float(score[others] @ adjust)
+        here = self.theta[self.place]
+        if not math.isfinite(dev + gain):
+            self.done = True
+            return
+        if gain > 0.5:
+            # The other coefficients are far from their best values at this point: settle them first, by damped steps.
+            self.theta[columns[others]] += adjust / (1 + math.sqrt(gain) / 2)
+            return
+        drop = max(dev - gain - least, 1e-12)
+        excess = drop - PROFILE_DEVIANCE_DROP
+        narrow = abs(self.outer - self.inner) < 1e-12 * abs(self.outer) if math.isfinite(self.outer) else False
+        if gain < 1e-9 and (abs(excess) < 1e-8 or narrow):
+            self.value, self.done = float(here), True
+            return
+        if gain < abs(excess):
+            if excess < 0:
+                self.inner = here
+            else:
+                self.outer = here
+        # The root of the drop is nearly linear in the coefficient.
+        slope = -(score[at] + score[others] @ along) / math.sqrt(drop)
+        to = here + (math.sqrt(PROFILE_DEVIANCE_DROP) - math.sqrt(drop)) / slope if slope * self.side > 0 else math.inf * self.side
+        if math.isfinite(self.outer):
+            if not min(self.inner, self.outer) < to < max(self.inner, self.outer):
+                to = (self.inner + self.outer) / 2
+        elif not 0 < (to - self.inner) * self.side < 2 * abs(here - estimate):
+            to = self.inner + 2 * (self.inner - estimate) if self.inner != estimate else here + (here - estimate)
+        if abs(to) > farthest:
+            self.done = True
+            return
+        self.theta[columns[others]] += adjust + along * (to - here)
+        self.theta[self.place] = to
+
+
+def _profile_logistic(frame, designs, width, res, active, max_iter: int = 80):
     """95% profile-likelihood bounds for every estimable coefficient.
 
-    Each (model, coefficient, side) is a task; all tasks advance together,
-    one Spark pass per step. A step solves, to first order, the system
-    "score of the other coefficients = 0, deviance = minimum + 3.8415".
+    Each bound is searched for between points known to lie on either side of
+    it; all bounds advance together, one Spark pass per step. A bound is left
+    null only where the deviance never rises that far.
     """
-    spark = frame.sparkSession
-    tasks = {}
+    bounds = {}
     for m, a in active.items():
         r = res[m]
         if r["status"] != "ok":
             continue
-        cov = r["cov"]
+        r["ci_low"], r["ci_high"] = np.full(len(r["beta"]), np.nan), np.full(len(r["beta"]), np.nan)
         for jj, j in enumerate(a):
             for side in (-1.0, 1.0):
-                theta = r["beta"].copy()
-                theta[np.isnan(theta)] = 0.0
-                shift = np.zeros(width)
-                shift[a] = side * Z95 * cov[:, jj] / math.sqrt(cov[jj, jj])
-                tid = f"{m}\u0001{j}\u0001{int(side)}"
-                tasks[tid] = {"model": m, "j": j, "side": side, "theta": np.pad(theta, (0, width - len(theta))) + shift,
-                              "target": r["dev"] + PROFILE_DEVIANCE_DROP, "done": False}
+                theta = np.pad(np.nan_to_num(r["beta"]), (0, width - len(r["beta"])))
+                theta[a] += side * Z95 * r["cov"][:, jj] / math.sqrt(r["cov"][jj, jj])
+                bounds[f"{m}\u0001{j}\u0001{int(side)}"] = _Bound(m, int(j), side, theta, r["beta"][j], math.inf * side)
     for _ in range(max_iter):
-        todo = [t for t, v in tasks.items() if not v["done"]]
+        todo = {t: b for t, b in bounds.items() if not b.done}
         if not todo:
             break
-        rows = [(t, tasks[t]["model"], *[float(x) for x in tasks[t]["theta"]]) for t in todo]
-        table = spark.createDataFrame(rows, ", ".join(["task string", "model_id string", *[f"b{i} double" for i in range(width)]]))
-        st = _logistic_pass(frame, table, "task", width)
-        for t in todo:
-            v = tasks[t]
-            s = st.get(t)
-            if s is None:
-                v["done"] = True
-                continue
-            a = active[v["model"]]
-            j = v["j"]
-            jj = int(np.where(a == j)[0][0])
-            info = s["info"][np.ix_(a, a)]
-            u = s["u"][a]
-            resid = v["target"] - s["dev"]
-            others = [k for k in range(len(a)) if k != jj]
-            if abs(resid) < 1e-8 * max(1.0, v["target"]) and (not others or np.max(np.abs(u[others])) < 1e-8 * max(1.0, np.max(np.abs(np.diag(info))))):
-                v["done"] = True
-                v["ok"] = True
-                continue
-            A = info.copy()
-            rhs = u.copy()
-            A[jj, :] = -2.0 * u
-            rhs[jj] = resid
-            try:
-                step = np.linalg.solve(A, rhs)
-            except np.linalg.LinAlgError:
-                v["done"] = True
-                continue
-            v["theta"][a] += step
-            if not np.all(np.isfinite(v["theta"])) or abs(v["theta"][j]) * res[v["model"]]["spread"][j] > 50:
-                v["done"] = True
-    for t, v in tasks.items():
-        r = res[v["model"]]
-        r.setdefault("ci_low", np.full(len(r["beta"]), np.nan))
-        r.setdefault("ci_high", np.full(len(r["beta"]), np.nan))
-        if v.get("ok"):
-            (r["ci_low"] if v["side"] < 0 else r["ci_high"])[v["j"]] = v["theta"][v["j"]]
+        rows = [(t, b.model, *map(float, b.theta)) for t, b in todo.items()]
+        table = frame.sparkSession.createDataFrame(rows, ", ".join(["task string", "model_id string", *[f"b{i} double" for i in range(width)]]))
+        passed = _logistic_pass(frame, table, "task", width)
+        for t, b in todo.items():
+            s, a, r = passed[t], active[b.model], res[b.model]
+            # The intercept has no spread of its own; it may lie as far as the other terms' means take it.
+            farthest = 1e4 / r["spread"][b.place] if r["spread"][b.place] else math.inf
+            b.step(s["dev"], s["u"][a], s["info"][np.ix_(a, a)], a, r["beta"][b.place], r["dev"], farthest)
+    for b in bounds.values():
+        if b.value is not None:
+            res[b.model]["ci_low" if b.side < 0 else "ci_high"][b.place] = b.value
 
 
 # --- Cox --------------------------------------------------------------------
@@ -511,12 +560,9 @@ def fit_cox(frame: DataFrame, designs: dict[str, Design], width: int, max_iter:
     mean_rows = [(m, *[float(v) for v in means[m]]) for m in means]
     if mean_rows:
         mtable = spark.createDataFrame(mean_rows, ", ".join(["model_id string", *[f"m{i} double" for i in range(width)]]))
-        centred = frame.join(F.broadcast(mtable), "model_id").select(
-            "model_id", "time", "event", *[(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"x{i}") for i in range(width)]
+        frame = frame.join(F.broadcast(mtable), "model_id").select(
+            "model_id", "time", "event", SCAN_PART, *[(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"x{i}") for i in range(width)]
         )
-        # Range buckets of (model, time), assigned once for all iterations.
-        parts = assign_scan_parts(centred.select("model_id", "time").distinct(), ["model_id"], [F.col("time").desc()])
-        frame = cut_lineage(centred.join(parts, ["model_id", "time"]))
     res: dict[str, dict] = {}
     active: dict[str, np.ndarray] = {}
     for mid, d in designs.items():

@@ -7,6 +7,8 @@ pass per Newton step for the whole grid) and returns tidy result rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,33 +96,9 @@ def logistic_specs(exposures=EXPOSURES, outcomes=LOGISTIC_OUTCOMES, covariates_o
 def fit_logistic_grid(data: DataFrame, specs: list[ModelSpec]) -> DataFrame:
     """Fit logistic models whose outcome column is named in ``meta``."""
     spark = data.sparkSession
-    by_outcome: dict[str, list[ModelSpec]] = {}
-    for s in specs:
-        by_outcome.setdefault(s.meta["outcome"], []).append(s)
-    # One stacked frame for all outcomes: the response is picked per model.
-    outcome_expr = F.lit(None).cast("double")
-    frames_specs = []
-    for o, ss in by_outcome.items():
-        frames_specs.extend(ss)
-    # Response column depends on the model, so each spec selects its outcome.
-    data2 = data
-    for o in by_outcome:
-        data2 = data2.withColumn(f"_y_{o}", F.col(o).cast("double"))
-    rows = []
-    frame_parts = []
-    designs_all = {}
-    width_all = 0
-    for o, ss in by_outcome.items():
-        frame, designs, width = build_model_frame(data2, ss, {"y": F.col(f"_y_{o}")}, True, ["y"])
-        frame_parts.append((frame, designs, width))
-        width_all = max(width_all, width)
-    frame = None
-    for fr, designs, width in frame_parts:
-        fr = fr.select("model_id", "y", *[F.col(f"x{i}") if i < width else F.lit(0.0).alias(f"x{i}") for i in range(width_all)])
-        frame = fr if frame is None else frame.unionByName(fr)
-        designs_all.update(designs)
-    res = fit_logistic(frame, designs_all, width_all)
-    rows = tidy_rows(designs_all, res, ci="profile", references=False)
+    specs = [replace(s, outcome=s.meta["outcome"]) for s in specs]
+    frame, designs, width = build_model_frame(data, specs, {"y": F.lit(None)}, True, ["y"])
+    rows = tidy_rows(designs, fit_logistic(frame, designs, width), ci="profile", references=False)
     meta = {s.model_id: s.meta for s in specs}
     out = results_frame(spark, rows)
     mrows = spark.createDataFrame(

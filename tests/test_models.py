@@ -1,5 +1,6 @@
 """Model fits against closed forms and published answers."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,75 @@ def test_fits_do_not_depend_on_the_unit(spark, unit):
         assert fits["scaled"]["p_value"] == pytest.approx(fits["x"]["p_value"], rel=1e-4)
         assert fits["scaled"]["beta"] * unit == pytest.approx(fits["x"]["beta"], rel=1e-4)
     assert (logistic["scaled"]["ci_high"] is None) == (unit == 1e-7)
+
+
+def profile_bound(x, y, side):
+    """End of the slope's interval by bisection, the intercept fitted anew at every point; None if there is none."""
+
+    def deviance(slope):
+        a = 0.0
+        for _ in range(200):
+            p = 1 / (1 + np.exp(-np.clip(a + slope * x, -700, 700)))
+            step = (y - p).sum() / max((p * (1 - p)).sum(), 1e-12)
+            a += np.clip(step, -1, 1)
+            if abs(step) < 1e-12:
+                break
+        eta = a + slope * x
+        return 2 * (np.logaddexp(0, eta) - y * eta).sum()
+
+    slopes = np.linspace(-20, 20, 401) / x.std()
+    best = slopes[np.argmin([deviance(s) for s in slopes])]
+    low, high = best - 0.1 / x.std(), best + 0.1 / x.std()
+    for _ in range(80):
+        third = (high - low) / 3
+        low, high = (low, high - third) if deviance(low + third) < deviance(high - third) else (low + third, high)
+    inner, target = low, deviance(low) + 3.841458820694124
+    outer = inner + side / x.std()
+    while deviance(outer) < target:
+        outer = inner + 2 * (outer - inner)
+        if abs(outer) * x.std() > 1e3:
+            return None
+    for _ in range(80):
+        middle = (inner + outer) / 2
+        inner, outer = (middle, outer) if deviance(middle) < target else (inner, middle)
+    return inner
+
+
+def test_every_profile_bound_of_skewed_predictors_is_found(spark):
+    draw = np.random.default_rng(12)
+    samples = []
+    for _ in range(24):
+        x = np.exp(draw.normal(0, 1.8, 40))
+        y = (draw.random(40) < 1 / (1 + np.exp(1.5 - 0.2 * np.minimum(x, 20)))).astype(float)
+        if 2 < y.sum() < 38:
+            samples.append((x, y))
+    rows = [[None] * len(samples) for _ in range(40 * len(samples))]
+    outcome = []
+    for i, (x, y) in enumerate(samples):
+        for k in range(40):
+            rows[i * 40 + k][i] = float(x[k])
+            outcome.append(float(y[k]))
+    names = [f"x{i}" for i in range(len(samples))]
+    df = spark.createDataFrame([(*r, y) for r, y in zip(rows, outcome)], ", ".join([*(f"{n} double" for n in names), "y double"]))
+    frame, designs, width = build_model_frame(df, [ModelSpec(n, [Term(n)]) for n in names], {"y": F.col("y")}, True, ["y"])
+    fits = fit_logistic(frame, designs, width)
+    tested = 0
+    for name, (x, y) in zip(names, samples):
+        if fits[name]["status"] == "ok":
+            for side, column in ((-1, "ci_low"), (1, "ci_high")):
+                wanted, found = profile_bound(x, y, side), fits[name][column][1]
+                assert np.isnan(found) if wanted is None else found == pytest.approx(wanted, rel=1e-4, abs=1e-6), (name, side)
+                tested += wanted is not None
+    assert tested > 30
+
+
+def test_models_share_one_stored_row_per_patient(spark):
+    rows = [(float(i), float(i % 7) if i % 3 else None, float(i % 2), float(i % 5 == 0)) for i in range(60)]
+    df = spark.createDataFrame(rows, "a double, b double, y double, z double")
+    specs = [ModelSpec("a", [Term("a")]), ModelSpec("b", [Term("b")]), ModelSpec("both", [Term("a"), Term("b")], outcome="z")]
+    frame, _, _ = build_model_frame(df, specs, {"y": F.col("y")}, True, ["y"])
+    assert {r.model_id: (r.n, r.e) for r in frame.groupBy("model_id").agg(F.count("*").alias("n"), F.sum("y").alias("e")).collect()} == {
+        "a": (60, 30.0), "b": (40, 20.0), "both": (40, 8.0)
+    }
+    stored = [line for line in frame._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LogicalRDD" in line and "r_y" in line]
+    assert len(stored) == 1
