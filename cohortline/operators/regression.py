@@ -174,7 +174,7 @@ def build_model_frame(
     return rows.select("model_id", *kept, picked), designs, width
 
 
-def _moments(frame: DataFrame, width: int, outcome: str) -> dict[str, dict]:
+def moments(frame: DataFrame, width: int, outcome: str) -> dict[str, dict]:
     """Per model: n, events, sums of x and of x x' (centring and aliasing)."""
     aggs = [F.count("*").alias("n"), F.sum(outcome).cast("long").alias("e")]
     aggs += [F.sum(f"x{i}").alias(f"s{i}") for i in range(width)]
@@ -231,7 +231,7 @@ def aliased_columns(mom: dict, ncols: int, intercept: bool) -> list[bool]:
     return out
 
 
-def _beta_table(spark: SparkSession, key: str, betas: dict[str, np.ndarray], width: int, extra: dict | None = None) -> DataFrame:
+def beta_table(spark: SparkSession, key: str, betas: dict[str, np.ndarray], width: int, extra: dict | None = None) -> DataFrame:
     rows = []
     for k, b in betas.items():
         vals = [float(v) for v in np.pad(b, (0, width - len(b)))]
@@ -312,7 +312,7 @@ def fit_logistic(
 ) -> dict[str, dict]:
     """Maximum-likelihood logistic fits of all models, with profile CIs."""
     spark = frame.sparkSession
-    mom = _moments(frame, width, "y")
+    mom = moments(frame, width, "y")
     counts = {m: (v["n"], v["e"]) for m, v in mom.items()}
     res: dict[str, dict] = {}
     active: dict[str, np.ndarray] = {}
@@ -331,7 +331,7 @@ def fit_logistic(
     for _ in range(max_iter):
         if not running:
             break
-        table = _beta_table(spark, "model_id", {m: betas[m] for m in running}, width)
+        table = beta_table(spark, "model_id", {m: betas[m] for m in running}, width)
         st = _logistic_pass(frame, table, "model_id", width)
         for m in list(running):
             s = st[m]
@@ -480,9 +480,12 @@ def _profile_logistic(frame, designs, width, res, active, max_iter: int = 80):
 
 # --- Cox --------------------------------------------------------------------
 
-def _cox_pass(frame: DataFrame, table: DataFrame, width: int) -> dict[str, dict]:
+def cox_pass(frame: DataFrame, table: DataFrame, width: int, companions: bool = False) -> dict[str, dict]:
     """Efron log partial likelihood, score and information per model.
 
+    With ``companions``, also the score of columns x * t, where t is the time
+    at which a risk set is compared, and their information with x and among themselves.
+
     Per (model, time): sums of w, w x and w x x' over all rows and over the
     events. Risk sets are running sums from the latest time backwards within
     each range bucket plus the bucket's offset; Efron's correction expands
@@ -506,11 +509,16 @@ def _cox_pass(frame: DataFrame, table: DataFrame, width: int) -> dict[str, dict]
     totals = ", ".join(f"sum(s{n}) AS t{n}" for n in rnames)
     offsets = ", ".join(f"coalesce(sum(t{n}) OVER wo, 0.0) AS o{n}" for n in rnames)
     risk = ", ".join(f"l.l{n} + o.o{n} AS r{n}" for n in rnames)
-    keep = ", ".join(["l.model_id", "l.d", "l.e0"] + [f"l.e1_{i}" for i in rng] + [f"l.e2_{i}_{k}" for i, k in pairs])
+    keep = ", ".join(["l.model_id", "l.time", "l.d", "l.e0"] + [f"l.e1_{i}" for i in rng] + [f"l.e2_{i}_{k}" for i, k in pairs])
     n1 = ", ".join(f"r1_{i} - f * e1_{i} AS n1_{i}" for i in rng)
     a1 = ", ".join(f"sum(n1_{i} / den) AS a1_{i}" for i in rng)
-    inf = ", ".join(f"sum((r2_{i}_{k} - f * e2_{i}_{k}) / den - n1_{i} * n1_{k} / (den * den)) AS i{i}_{k}" for i, k in pairs)
+    variance = {(i, k): f"((r2_{i}_{k} - f * e2_{i}_{k}) / den - n1_{i} * n1_{k} / (den * den))" for i, k in pairs}
+    inf = ", ".join(f"sum({v}) AS i{i}_{k}" for (i, k), v in variance.items())
     ev = ", ".join(["sum(etae) AS etae"] + [f"sum(xe_{i}) AS xe_{i}" for i in rng])
+    if companions:
+        a1 += "".join(f", sum(time * n1_{i} / den) AS ta_{i}" for i in rng)
+        inf += "".join(f", sum(time * {v}) AS j{i}_{k}, sum(time * time * {v}) AS k{i}_{k}" for (i, k), v in variance.items())
+        ev += "".join(f", sum(time * xe_{i}) AS txe_{i}" for i in rng)
     sql = f"""
     WITH j AS (
       SELECT /*+ BROADCAST(c) */ f.model_id, f.time, f.event, f._scan_part, {xs}, {eta} AS eta
@@ -547,22 +555,27 @@ def _cox_pass(frame: DataFrame, table: DataFrame, width: int) -> dict[str, dict]
     for r in rows:
         u = np.array([r[f"xe_{i}"] - r[f"a1_{i}"] for i in rng], dtype=float)
         out[r["model_id"]] = {"loglik": r["etae"] - r["logden"], "u": u, "info": _sym_from(r, "i", width)}
+        if companions:
+            score = np.array([r[f"txe_{i}"] - r[f"ta_{i}"] for i in rng], dtype=float)
+            out[r["model_id"]] |= {"companion_score": score, "companion_cross": _sym_from(r, "j", width), "companion_info": _sym_from(r, "k", width)}
     return out
 
 
+def centred(frame: DataFrame, moments: dict[str, dict], width: int) -> DataFrame:
+    """The Cox frame with each model's columns less their means; the partial likelihood ignores the shift."""
+    rows = [(m, *[float(v) for v in mom["sum"] / max(mom["n"], 1)]) for m, mom in moments.items()]
+    table = frame.sparkSession.createDataFrame(rows, ", ".join(["model_id string", *[f"m{i} double" for i in range(width)]]))
+    return frame.join(F.broadcast(table), "model_id").select(
+        "model_id", "time", "event", SCAN_PART, *[(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"x{i}") for i in range(width)]
+    )
+
+
 def fit_cox(frame: DataFrame, designs: dict[str, Design], width: int, max_iter: int = 20, eps: float = 1e-9) -> dict[str, dict]:
     """Efron-tie Cox fits of all models by Newton steps with step halving."""
     spark = frame.sparkSession
-    mom = _moments(frame, width, "event")
+    mom = moments(frame, width, "event")
     counts = {m: (v["n"], v["e"]) for m, v in mom.items()}
-    # Centre the design per model: the partial likelihood ignores the shift.
-    means = {m: mom[m]["sum"] / max(mom[m]["n"], 1) for m in mom}
-    mean_rows = [(m, *[float(v) for v in means[m]]) for m in means]
-    if mean_rows:
-        mtable = spark.createDataFrame(mean_rows, ", ".join(["model_id string", *[f"m{i} double" for i in range(width)]]))
-        frame = frame.join(F.broadcast(mtable), "model_id").select(
-            "model_id", "time", "event", SCAN_PART, *[(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"x{i}") for i in range(width)]
-        )
+    frame = centred(frame, mom, width)
     res: dict[str, dict] = {}
     active: dict[str, np.ndarray] = {}
     for mid, d in designs.items():
@@ -581,8 +594,8 @@ def fit_cox(frame: DataFrame, designs: dict[str, Design], width: int, max_iter:
     for _ in range(max_iter + 1):
         if not running:
             break
-        table = _beta_table(spark, "model_id", {m: betas[m] for m in running}, width)
-        st = _cox_pass(frame, table, width)
+        table = beta_table(spark, "model_id", {m: betas[m] for m in running}, width)
+        st = cox_pass(frame, table, width)
         for m in list(running):
             s = st.get(m)
             a = active[m]

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cohortline.functions.measures import BMI_THREE_LABELS
 from cohortline.operators.regression import (
+    Design,
     ModelSpec,
     Term,
     build_model_frame,
@@ -23,7 +24,9 @@ from cohortline.operators.regression import (
     results_frame,
     tidy_rows,
 )
-from cohortline.plans.features import Features
+from cohortline.operators.survival_checks import compare_with_base, concordance, linear_predictors, proportionality_tests
+from cohortline.plans.features import ID, TERTILE_LABELS, Features, tertiles
+from cohortline.session import cut_lineage
 
 # Baseline (reference) levels of the text terms.
 BASELINES = {
@@ -127,12 +130,15 @@ def logistic_ch_on_bmi(spark: SparkSession, base: str) -> DataFrame:
 
 # --- Cox ----------------------------------------------------------------------
 
+def survival_frame(data: DataFrame, specs: list[ModelSpec]) -> tuple[DataFrame, dict[str, Design], int]:
+    """Model frame of overall survival."""
+    return build_model_frame(data, specs, {"time": F.col("os_months"), "event": F.col("os_event")}, False, ["time", "event"])
+
+
 def fit_cox_models(data: DataFrame, specs: list[ModelSpec]) -> DataFrame:
     """Fit Cox models of (os_months, os_event); tidy rows with references."""
     spark = data.sparkSession
-    frame, designs, width = build_model_frame(
-        data, specs, {"time": F.col("os_months"), "event": F.col("os_event")}, False, ["time", "event"]
-    )
+    frame, designs, width = survival_frame(data, specs)
     res = fit_cox(frame, designs, width)
     out = results_frame(spark, tidy_rows(designs, res, ci="wald", references=True))
     return out.withColumnRenamed("ratio", "hazard_ratio")
@@ -151,6 +157,69 @@ def cox_grid_specs() -> list[ModelSpec]:
     return specs
 
 
+def cox_proportionality_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the hazard ratios of the adjusted Cox models change with time, per term and overall."""
+    data, specs = Features(spark, base).analysis, cox_grid_specs()
+    frame, designs, width = survival_frame(data, specs)
+    rows = proportionality_tests(frame, designs, width, fit_cox(frame, designs, width))
+    return spark.createDataFrame(rows, "model_id string, term string, statistic double, df long, p_value double, status string")
+
+
+COMPARED_MODELS = ("base", "base_bmi", *(f"base_{t}" for t in INDEX_TERMS), "base_all_indexes")
+
+
+def compare_cox_models(data: DataFrame, specs: list[ModelSpec], base_model: str) -> DataFrame:
+    """Fit all models to the rows complete for every one, and compare them with ``base_model``."""
+    needed = dict.fromkeys(["os_months", "os_event", *(t.name for s in specs for t in s.terms)])
+    frame, designs, width = survival_frame(data.dropna(subset=list(needed)), specs)
+    fits = fit_cox(frame, designs, width)
+    schema = (
+        "model_id string, n long, n_event long, log_likelihood double, df long, aic double, lr_statistic double, lr_df long, p_value double, status string"
+    )
+    table = data.sparkSession.createDataFrame(compare_with_base(fits, base_model), schema)
+    ordered = concordance(linear_predictors(frame, width, fits))
+    return table.join(ordered, "model_id", "left").select(*[c for c in table.columns if c != "status"], "concordance", "status")
+
+
+def cox_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Whether BMI or body composition improves on age, sex and CH status in predicting survival."""
+    specs = [s for s in cox_grid_specs() if s.model_id in COMPARED_MODELS]
+    return compare_cox_models(Features(spark, base).analysis, specs, "base")
+
+
+TERTILE_SCREEN = (
+    "smi", "vat_cm2_index", "sat_cm2_index", "imat_cm2_index", "v_s_ratio", "tat_cm2",
+    "muscle_proportion", "vat_proportion", "sat_proportion", "imat_proportion",
+)
+TERTILE_SHARES = ("muscle_proportion", "vat_proportion", "sat_proportion", "imat_proportion")
+
+
+def tertile_term(name: str) -> Term:
+    return Term(name, True, TERTILE_LABELS[0], TERTILE_LABELS)
+
+
+def with_tertiles(f: Features, names: tuple[str, ...] = TERTILE_SCREEN) -> DataFrame:
+    """Analysis rows with these features replaced by their thirds over all linked rows."""
+    thirds = tertiles(f.body, names).groupBy(ID).pivot("feature", list(names)).agg(F.first("tertile"))
+    return with_gene_outcomes(f).drop(*names).join(thirds, ID, "left")
+
+
+def tertile_models(spark: SparkSession, base: str) -> DataFrame:
+    """Survival and CH status by thirds of body-composition features, the lowest third as baseline."""
+    data = cut_lineage(with_tertiles(Features(spark, base)))
+    cox = [ModelSpec(f"cox_{name}", [tertile_term(name)]) for name in TERTILE_SCREEN]
+    cox.append(ModelSpec("cox_v_s_ratio_adjusted", [tertile_term("v_s_ratio"), *map(term, COX_BASE)]))
+    logistic = [
+        ModelSpec("logistic_v_s_ratio", [tertile_term("v_s_ratio")]),
+        ModelSpec("logistic_shares_adjusted", [*map(term, COVARIATES), *map(tertile_term, TERTILE_SHARES)]),
+    ]
+    frame, designs, width = survival_frame(data, cox)
+    rows = tidy_rows(designs, fit_cox(frame, designs, width))
+    frame, designs, width = build_model_frame(data, logistic, {"y": F.col("ch")}, True, ["y"])
+    rows += tidy_rows(designs, fit_logistic(frame, designs, width), ci="profile")
+    return results_frame(spark, rows)
+
+
 COX_COLUMNS = ["level", "is_reference", "beta", "se", "hazard_ratio", "ci_low", "ci_high", "p_value", "n", "n_event", "status"]
 
 
