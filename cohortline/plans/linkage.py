@@ -30,8 +30,9 @@ from cohortline.functions.text import leading_digits, null_if_equal, sentence_ca
 from cohortline.operators.packing import FAMILY_SEPARATOR, SAMPLE_SEPARATOR, explode_packed, two_way_split
 from cohortline.operators.selection import asc, desc, epoch_days, epoch_micros, first_per_key
 from cohortline.plans.screening import nearest_reading
-from cohortline.session import new_run_folder, source_tag, stable_folder
-from cohortline.sources.extracts import Extracts
+from cohortline.session import source_tag, stable_folder
+from cohortline.sources.commits import maintained_folder
+from cohortline.sources.extracts import Extracts, extract_path
 from cohortline.sources.snapshots import (
     export_dated_csv,
     read_keyed_table,
@@ -494,15 +495,15 @@ class Linkage:
 
 
 def latest_ch_calls(spark: SparkSession, base: str) -> DataFrame:
-    """Current calls, maintained as an upserted table and read back."""
-    table = new_run_folder(spark, "current_calls")
+    """Current calls, kept up to date in a table from call to call."""
+    table = maintained_folder(spark, extract_path(base, "ch_calls"), "current_calls")
     apply_call_batch(Extracts(spark, base).ch_calls, table)
     return read_keyed_table(spark, table).select(*CALL_COLUMNS)
 
 
 def latest_vital_status(spark: SparkSession, base: str) -> DataFrame:
-    """Latest vital status per patient, maintained as an upserted table."""
-    table = new_run_folder(spark, "patient_status")
+    """Latest vital status per patient, kept up to date in a table from call to call."""
+    table = maintained_folder(spark, extract_path(base, "vital_status"), "patient_status")
     apply_status_extract(Extracts(spark, base).vital_status, table)
     return read_keyed_table(spark, table).select(*VITAL_STATUS_COLUMNS)
 

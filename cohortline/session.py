@@ -74,17 +74,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """All files at or below ``path``, with their size and time of change."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, listed = {}, fs.listFiles(p, True)
+    while listed.hasNext():
+        status = listed.next()
+        found[status.getPath().toString()] = f"{status.getLen()}|{status.getModificationTime()}"
+    return found
+
+
 def inputs_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the inputs' sizes and modification times and of this library's
     code: a stage output keyed by it is reused only while both are unchanged."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha256(_code_digest().encode())
     for path in sorted(paths):
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().toString()):
-            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}".encode())
+        for name, state in sorted(input_files(spark, path).items()):
+            h.update(f"{name}|{state}".encode())
     return h.hexdigest()[:24]
 
 

@@ -7,12 +7,18 @@ a changed upstream export is caught at the door rather than deep in a join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortline.session import input_files
+
 S, L, D, TS, I, B = (
     T.StringType(),
     T.LongType(),
@@ -114,15 +120,42 @@ def check_schema(found: T.StructType, declared: T.StructType, where: str) -> Non
         raise SchemaMismatch(f"{where}: types differ from the declaration: {bad}")
 
 
+def layouts(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file of each distinct list of column names and types among ``files``.
+
+    Tasks read nothing but the files' footers. A file on storage that only
+    Spark can open is returned itself.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch["file"].to_pylist():
+                local = "/" + file.removeprefix("file:").lstrip("/") if file.startswith("file:") else None
+                try:
+                    system, path = (None, local) if local else FileSystem.from_uri(file)
+                except pa.ArrowInvalid:
+                    found.append(file)
+                    continue
+                found.append(str([(f.name, str(f.type)) for f in pq.read_schema(path, filesystem=system)]))
+            yield pa.RecordBatch.from_pydict({"layout": found, "file": batch["file"]})
+
+    parts = min(len(files), spark.sparkContext.defaultParallelism)
+    rows = spark.createDataFrame([(f,) for f in files], "file string").repartition(parts)
+    return [r[0] for r in rows.mapInArrow(read, "layout string, file string").groupBy("layout").agg(F.min("file")).select("min(file)").collect()]
+
+
 def read_extract(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one extract under its declared schema, failing on any mismatch.
+    """Read one extract under its declared schema, failing on any mismatch in any of its files.
 
-    Only the file footers are inspected for the check; the scan itself keeps
-    column pruning and filter pushdown.
+    Only the file footers are inspected for the check, by tasks where there
+    are several; the scan itself keeps column pruning and filter pushdown.
     """
     declared = SCHEMAS[name]
     path = extract_path(base, name)
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    parts = [f for f in input_files(spark, path) if f.rsplit("/", 1)[1][0] not in "_."]
+    for file in layouts(spark, parts) if len(parts) > 1 else [path]:
+        check_schema(spark.read.parquet(file).schema, declared, file)
     return spark.read.schema(declared).parquet(path)
 
 

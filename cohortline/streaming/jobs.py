@@ -22,7 +22,7 @@ from cohortline.functions.dates import elapsed_days
 from cohortline.operators.selection import _sort_fields, asc
 from cohortline.plans.linkage import CALL_COLUMNS, CURRENT_CALLS_SQL, apply_call_batch
 from cohortline.plans.screening import PRETREATMENT_BODY_SIZE_SQL
-from cohortline.session import new_run_folder
+from cohortline.sources.commits import maintained_folder
 from cohortline.sources.extracts import SCHEMAS, extract_path
 from cohortline.sources.snapshots import BUCKET, read_keyed_table, upsert_by_key
 
@@ -185,7 +185,8 @@ CURRENT_CALLS_STREAM_SQL = CURRENT_CALLS_SQL
 # --- entry points ----------------------------------------------------------------------
 
 def _run(spark: SparkSession, base: str, extract: str, runner, purpose: str) -> str:
-    folder = new_run_folder(spark, purpose)
+    """Run a job on the files that have come since its last call; a stopped call is resumed."""
+    folder = maintained_folder(spark, extract_path(base, extract), f"stream_{purpose}")
     runner(spark, extract_path(base, extract), f"{folder}/table", f"{folder}/checkpoint")
     return f"{folder}/table"
 

@@ -23,3 +23,16 @@ def test_missing_column_fails_the_read(spark, sf0001):
     read_extract(spark, sf0001, "scans").drop("row_no").write.parquet(f"{folder}/scans.parquet")
     with pytest.raises(SchemaMismatch):
         read_extract(spark, folder, "scans")
+
+
+@pytest.mark.parametrize("deviating", [0, 2, 4])
+def test_one_deviating_part_fails_the_read(spark, sf0001, deviating):
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    good = read_extract(spark, sf0001, "scans").limit(40)
+    for part in range(5):
+        rows = good.drop("service_dt") if part == deviating else good
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/scans.parquet")
+        if part == 1:
+            assert deviating == 0 or read_extract(spark, folder, "scans").count() == 80
+    with pytest.raises(SchemaMismatch):
+        read_extract(spark, folder, "scans")
