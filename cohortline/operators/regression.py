@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortline.functions.distributions import two_sided_normal_p
+from cohortline.functions.variables import levels_of
 from cohortline.operators.ordered import SCAN_PART
 from cohortline.session import cut_lineage
 
@@ -35,10 +36,12 @@ ALIAS_TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class Term:
+    """A predictor; the order of its levels, baseline first, is that of the data's column unless given here."""
+
     name: str
     categorical: bool = False
     baseline: str | None = None
-    levels: tuple[str, ...] | None = None  # preferred level order, when known
+    levels: tuple[str, ...] | None = None
 
 
 @dataclass
@@ -70,6 +73,11 @@ def _dedupe_terms(terms: list[Term]) -> list[Term]:
     return out
 
 
+def _with_levels(term: Term, data: DataFrame) -> Term:
+    levels = term.levels or levels_of(data, term.name)
+    return replace(term, levels=levels, baseline=term.baseline or (levels[0] if levels else None)) if term.categorical else term
+
+
 def build_model_frame(
     data: DataFrame,
     specs: list[ModelSpec],
@@ -90,7 +98,7 @@ def build_model_frame(
     names in ``_scan_part``.
     """
     spark = data.sparkSession
-    specs = [ModelSpec(s.model_id, _dedupe_terms(s.terms), s.meta, s.outcome) for s in specs]
+    specs = [ModelSpec(s.model_id, [_with_levels(t, data) for t in _dedupe_terms(s.terms)], s.meta, s.outcome) for s in specs]
     names = dict.fromkeys(t.name for s in specs for t in s.terms)
     outcomes = dict.fromkeys(s.outcome for s in specs if s.outcome)
     stored = data.select(
@@ -175,9 +183,10 @@ def build_model_frame(
 
 
 def moments(frame: DataFrame, width: int, outcome: str) -> dict[str, dict]:
-    """Per model: n, events, sums of x and of x x' (centring and aliasing)."""
+    """Per model: n, events, sums of x, of x among events, and of x x' (centring and aliasing)."""
     aggs = [F.count("*").alias("n"), F.sum(outcome).cast("long").alias("e")]
     aggs += [F.sum(f"x{i}").alias(f"s{i}") for i in range(width)]
+    aggs += [F.sum(F.col(f"x{i}") * F.col(outcome)).alias(f"e{i}") for i in range(width)]
     aggs += [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"q{i}_{j}") for i in range(width) for j in range(i, width)]
     out = {}
     for r in frame.groupBy("model_id").agg(*aggs).collect():
@@ -187,7 +196,7 @@ def moments(frame: DataFrame, width: int, outcome: str) -> dict[str, dict]:
         for i in range(width):
             for j in range(i, width):
                 q[i, j] = q[j, i] = r[f"q{i}_{j}"]
-        out[r["model_id"]] = {"n": n, "e": r["e"] or 0, "sum": s, "cross": q}
+        out[r["model_id"]] = {"n": n, "e": r["e"] or 0, "sum": s, "event_sum": np.array([r[f"e{i}"] for i in range(width)], dtype=float), "cross": q}
     return out
 
 
@@ -320,7 +329,8 @@ def fit_logistic(
         n, e = counts.get(mid, (0, 0))
         p = len(d.columns)
         ali = aliased_columns(mom[mid], p, True) if mid in mom else [False] * p
-        res[mid] = {"n": n, "n_event": e, "aliased": ali, "status": "ok", "beta": np.full(p, np.nan), "se": np.full(p, np.nan)}
+        res[mid] = {"n": n, "n_event": e, "aliased": ali, "status": "ok", "beta": np.full(p, np.nan), "se": np.full(p, np.nan),
+                    "sums": (mom[mid]["sum"], mom[mid]["event_sum"]) if mid in mom else (np.zeros(p), np.zeros(p))}
         if n == 0 or e == 0 or e == n:
             res[mid]["status"] = "no_events"
             continue
@@ -582,7 +592,8 @@ def fit_cox(frame: DataFrame, designs: dict[str, Design], width: int, max_iter:
         n, e = counts.get(mid, (0, 0))
         p = len(d.columns)
         ali = aliased_columns(mom[mid], p, False) if mid in mom else [False] * p
-        res[mid] = {"n": n, "n_event": e or 0, "aliased": ali, "status": "ok", "beta": np.full(p, np.nan), "se": np.full(p, np.nan)}
+        res[mid] = {"n": n, "n_event": e or 0, "aliased": ali, "status": "ok", "beta": np.full(p, np.nan), "se": np.full(p, np.nan),
+                    "sums": (mom[mid]["sum"], mom[mid]["event_sum"]) if mid in mom else (np.zeros(p), np.zeros(p))}
         if n == 0 or not e:
             res[mid]["status"] = "no_events"
             continue
@@ -667,18 +678,29 @@ def _ratio(x):
 
 
 def tidy_rows(designs: dict[str, Design], res: dict[str, dict], ci: str = "wald", references: bool = True) -> list[dict]:
-    """One dict per model, term and level; reference levels get their own row."""
+    """One dict per model, term and level; reference levels get their own row.
+
+    ``n`` and ``n_event`` count the model's rows, ``level_n`` and
+    ``level_events`` those of the row's level, or all for a number.
+    """
     out = []
     for mid, d in designs.items():
         r = res[mid]
-        seen_ref = set()
+        whole = {"model_id": mid, "n": r["n"], "n_event": r["n_event"], "level_n": r["n"], "level_events": int(r["n_event"])}
+        at_level = [
+            {"level_n": round(n), "level_events": round(e)} if level is not None else {} for (_, level), n, e in zip(d.columns, *r["sums"])
+        ]
+
+        def reference(term: str, level: str) -> dict:
+            others = [c for (t, _), c in zip(d.columns, at_level) if t == term]
+            rest = {k: whole[k] - sum(c[k] for c in others) for k in ("level_n", "level_events")}
+            empty = dict.fromkeys(("beta", "se", "ratio", "ci_low", "ci_high", "p_value"))
+            return whole | rest | empty | {"term": term, "level": level, "is_reference": True, "status": r["status"]}
+
+        waiting = dict(d.references) if references else {}
         for idx, (term, level) in enumerate(d.columns):
-            for ref_term, ref_level in d.references:
-                if references and ref_term == term and ref_term not in seen_ref:
-                    seen_ref.add(ref_term)
-                    out.append({"model_id": mid, "term": term, "level": ref_level, "is_reference": True,
-                                "beta": None, "se": None, "ratio": None, "ci_low": None, "ci_high": None, "p_value": None,
-                                "n": r["n"], "n_event": r["n_event"], "status": r["status"] if r["status"] != "ok" else "ok"})
+            if term in waiting:
+                out.append(reference(term, waiting.pop(term)))
             status = r["status"]
             if status == "ok" and r["aliased"][idx]:
                 status = "aliased"
@@ -686,21 +708,13 @@ def tidy_rows(designs: dict[str, Design], res: dict[str, dict], ci: str = "wald"
             se = r["se"][idx] if status == "ok" else None
             p, lo, hi = wald(b, se)
             if ci == "profile" and status == "ok":
-                lo = r.get("ci_low", [np.nan] * (idx + 1))[idx]
-                hi = r.get("ci_high", [np.nan] * (idx + 1))[idx]
-            out.append({
-                "model_id": mid, "term": term, "level": level, "is_reference": False,
-                "beta": _num(b), "se": _num(se), "ratio": _ratio(b),
-                "ci_low": _ratio(lo),
-                "ci_high": _ratio(hi),
-                "p_value": _num(p), "n": r["n"], "n_event": r["n_event"], "status": status,
+                lo, hi = (r[end][idx] if end in r else None for end in ("ci_low", "ci_high"))
+            out.append(whole | at_level[idx] | {
+                "term": term, "level": level, "is_reference": False, "beta": _num(b), "se": _num(se), "ratio": _ratio(b),
+                "ci_low": _ratio(lo), "ci_high": _ratio(hi), "p_value": _num(p), "status": status,
             })
-        if references:
-            for ref_term, ref_level in d.references:
-                if ref_term not in seen_ref:
-                    out.append({"model_id": mid, "term": ref_term, "level": ref_level, "is_reference": True,
-                                "beta": None, "se": None, "ratio": None, "ci_low": None, "ci_high": None, "p_value": None,
-                                "n": r["n"], "n_event": r["n_event"], "status": r["status"]})
+        # A term whose only level is the baseline has no column.
+        out.extend(reference(term, level) for term, level in waiting.items())
     return out
 
 
@@ -718,6 +732,8 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("n_event", T.LongType()),
     T.StructField("status", T.StringType()),
+    T.StructField("level_n", T.LongType()),
+    T.StructField("level_events", T.LongType()),
 ])
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.functions.variables import labelled
+
 
 def ratio_cell(est: Column, low: Column, high: Column, p: Column, digits: int = 2) -> Column:
     """'est (low-high; p=...)', with p below 0.001 written '<0.001'."""
@@ -26,14 +29,18 @@ def count_cell(n: Column, events: Column) -> Column:
     return F.format_string("%d (%d)", n, events)
 
 
-def model_cells(results: DataFrame, ratio: str) -> DataFrame:
-    """Display cells of tidy model results; reference levels read 'Reference'."""
+def model_cells(results: DataFrame, ratio: str, labels: Mapping[str, str]) -> DataFrame:
+    """Display cells of tidy model results; reference levels read 'Reference'.
+
+    ``n_events`` counts the rows and events of each level, so those of a
+    text term sum to the model's.
+    """
     est = F.when(F.col("is_reference"), F.lit("Reference")).otherwise(
         F.coalesce(ratio_cell(F.col(ratio), F.col("ci_low"), F.col("ci_high"), F.col("p_value")), F.col("status"))
     )
     return results.select(
-        "model_id", "term", "level", est.alias("estimate"), count_cell(F.col("n"), F.col("n_event")).alias("n_events"),
-        (F.col("p_value") < 0.05).alias("significant"),
+        "model_id", "term", labelled(F.col("term"), labels).alias("label"), "level", est.alias("estimate"),
+        count_cell(F.col("level_n"), F.col("level_events")).alias("n_events"), (F.col("p_value") < 0.05).alias("significant"),
     )
 
 

@@ -2,29 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.functions.variables import labelled, labels_of
 from cohortline.operators.summary import categorical_summary, continuous_summary, observed_levels
 from cohortline.plans.describe import CATEGORICAL, CONTINUOUS, GROUPS, OVERALL, compare_groups
 from cohortline.plans.features import Features
 
-#: Names that the display table gives to variables; others keep their own.
-LABELS = {
-    "age_at_diagnosis_num": "Patient age",
-    "sex": "Sex",
-    "race": "Race",
-    "ethnicity_src_desc": "Ethnicity",
-    "bmi": "BMI (kg/m², continuous)",
-    "bmi_cat": "BMI (kg/m², categorical)",
-    "os_event": "Deaths",
-    "smi": "SMI",
-    "sarcopenia": "Sarcopenia",
-    "v_s_ratio": "V/S ratio",
-    "visceral_obesity": "Visceral obesity",
-}
-
-
 def one_decimal(value: Column) -> Column:
     """Text with one decimal; halves, and values within 1e-9 of one, round away from zero."""
     size = F.floor(F.abs(value) * 10 + 0.5 + 1e-8) / 10
@@ -40,7 +27,7 @@ def _number(name: str) -> Column:
     return F.when(F.col(name).isNotNull(), one_decimal(F.col(name)))
 
 
-def characteristics(continuous: DataFrame, categorical: DataFrame, tests: DataFrame) -> DataFrame:
+def characteristics(continuous: DataFrame, categorical: DataFrame, tests: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Display cells per variable, level and group from summary tables and tests.
 
     A continuous variable has one ``statistic`` row, a categorical one a
@@ -64,9 +51,8 @@ def characteristics(continuous: DataFrame, categorical: DataFrame, tests: DataFr
     cells = statistic.unionByName(levels).unionByName(missing)
     columns = zip((*GROUPS, OVERALL), ("no_ch", "ch", "overall"))
     table = cells.groupBy("variable", "row_type", "level").agg(*(F.max(F.when(F.col("group") == g, F.col("cell"))).alias(c) for g, c in columns))
-    names = F.create_map(*(F.lit(x) for pair in LABELS.items() for x in pair))
     return table.join(tests.select("variable", "p_value"), "variable", "left").select(
-        "variable", F.coalesce(F.try_element_at(names, F.col("variable")), F.col("variable")).alias("label"),
+        "variable", labelled(F.col("variable"), labels).alias("label"),
         "row_type", "level", "no_ch", "ch", "overall", "p_value",
     )
 
@@ -82,6 +68,7 @@ def patient_characteristics_table(spark: SparkSession, base: str) -> DataFrame:
         continuous_summary(analysis, CONTINUOUS, "ch_status", GROUPS, OVERALL),
         categorical_summary(_with_text_event(analysis), CATEGORICAL, "ch_status", GROUPS, OVERALL),
         compare_groups(analysis),
+        labels_of(analysis),
     )
 
 

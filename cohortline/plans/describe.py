@@ -17,6 +17,7 @@ from cohortline.operators.summary import (
 )
 from cohortline.plans.features import ANALYSIS_SQL, Features
 from cohortline.plans.screening import Screening
+from cohortline.session import cut_lineage
 
 GROUPS = ("No CH", "CH")
 OVERALL = "Overall"
@@ -264,31 +265,51 @@ def gap_histograms(spark: SparkSession, base: str, width: float = 20.0) -> DataF
     return fixed_width_histogram(signed_gaps(body), ["measure"], width)
 
 
-FEASIBILITY_CONTINUOUS = ("age_at_diagnosis_num", "height", "weight", "bmi", "days_before_treatment")
-FEASIBILITY_CATEGORICAL = ("sex", "bmi_cat")
+FEASIBILITY_CONTINUOUS = (
+    "age_at_diagnosis_num", "height", "weight", "bmi", "days_before_treatment", "days_from_scan", "days_from_height", "days_from_weight",
+)
+FEASIBILITY_CATEGORICAL = (
+    "sex", "race_cr_src_desc_1", "ethnicity_src_desc", "bmi_cat", "stage_2018_seer_at_first_contact", "stage_tnm_clin_group_2018_cd",
+    "stage_tnm_cs_mixed_group_desc", "drug_given_as_part_of_therapy_desc",
+)
+
+
+def screened_traits(cohort: DataFrame, scan_gap: str, masked: DataFrame, tumours: DataFrame, body: DataFrame) -> DataFrame:
+    """Traits of a scan cohort's patients, and the days from each measurement to first treatment.
+
+    Height and weight may have been taken after treatment began: their values
+    are masked then, and their days are negative.
+    """
+    gaps = body.select("mrn", *[F.coalesce(f"{m}_gap_before_days", -F.col(f"{m}_gap_after_days")).alias(f"days_from_{m}") for m in ("height", "weight")])
+    traits = tumours.select("tumor_id", "mrn", *[c for c in FEASIBILITY_CATEGORICAL if c in tumours.columns])
+    own = cohort.select("mrn", "tumor_id", "sex", "age_at_diagnosis_num", "days_before_treatment", F.col(scan_gap).alias("days_from_scan"))
+    return own.join(masked, ["tumor_id", "mrn"]).join(traits, ["tumor_id", "mrn"]).join(gaps, "mrn", "left")
 
 
 def feasibility_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Traits and gaps per scan cohort with post-treatment vitals masked.
+    """Traits and measurement gaps per scan cohort with post-treatment vitals masked.
 
     Rows: ``section`` 'continuous' (n, n_missing, median, quartiles, range,
     SD) or 'categorical' (n and percent per level), per cohort
-    ('petct', 'contrast') and variable.
+    ('petct', 'contrast') and variable. Gaps are days from the scan, height
+    and weight to first treatment, negative where they came after it.
     """
     s = Screening(spark, base)
-    parts = []
-    for name, cohort in (("petct", s.petct()), ("contrast", s.contrast())):
-        masked = cohort.select("mrn", "tumor_id", "sex", "age_at_diagnosis_num", "days_before_treatment").join(
-            _masked(s), ["tumor_id", "mrn"]
-        ).withColumn("cohort", F.lit(name))
-        parts.append(masked)
-    both = parts[0].unionByName(parts[1])
-    cont = continuous_summary(both, FEASIBILITY_CONTINUOUS, "cohort", ("petct", "contrast"), None).select(
+    cohorts = {"petct": (s.petct(), "time_petct_tx_days"), "contrast": (s.contrast(), "time_contrast_tx_days")}
+    parts = [
+        screened_traits(cohort, gap, _masked(s), s.tumours, s.body).withColumn("cohort", F.lit(name)) for name, (cohort, gap) in cohorts.items()
+    ]
+    both = cut_lineage(parts[0].unionByName(parts[1]))
+    return profile_cohorts(both, tuple(cohorts))
+
+
+def profile_cohorts(rows: DataFrame, cohorts: tuple[str, ...]) -> DataFrame:
+    cont = continuous_summary(rows, FEASIBILITY_CONTINUOUS, "cohort", cohorts, None).select(
         F.lit("continuous").alias("section"), F.col("group").alias("cohort"), "variable",
         F.lit(None).cast(T.StringType()).alias("level"), "n", "n_missing", F.lit(None).cast(T.DoubleType()).alias("pct"),
         "median", "p25", "p75", "min", "max", "sd",
     )
-    cat = categorical_summary(both, FEASIBILITY_CATEGORICAL, "cohort", ("petct", "contrast"), None).select(
+    cat = categorical_summary(rows, FEASIBILITY_CATEGORICAL, "cohort", cohorts, None).select(
         F.lit("categorical").alias("section"), F.col("group").alias("cohort"), "variable", "level", "n",
         F.lit(None).cast(T.LongType()).alias("n_missing"), "pct",
         *[F.lit(None).cast(T.DoubleType()).alias(c) for c in ("median", "p25", "p75", "min", "max", "sd")],

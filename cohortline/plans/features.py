@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortline.functions.measures import below_cut_by_group
+from cohortline.functions.measures import BMI_THREE_LABELS, below_cut_by_group
+from cohortline.functions.variables import set_labels, set_levels
 from cohortline.operators.ordered import global_row_number
 from cohortline.plans.linkage import CURRENT_CALLS_SQL, LINK_COHORT_SQL, PATIENT_CH_PROFILE_SQL, Linkage
 from cohortline.session import bounded_broadcast, inputs_fingerprint, path_exists, source_tag, stable_folder
@@ -45,6 +46,41 @@ MODEL_SD_FEATURES = (
 )
 TERTILE_LABELS = ("Low", "Medium", "High")
 
+#: Names that display tables give to variables; others keep their own.
+LABELS = {
+    "age_at_diagnosis_num": "Patient age",
+    "sex": "Sex",
+    "race": "Race",
+    "ethnicity_src_desc": "Ethnicity",
+    "ch_status": "CH status",
+    "bmi": "BMI (kg/m², continuous)",
+    "bmi_cat": "BMI (kg/m², categorical)",
+    "os_event": "Deaths",
+    "smi": "SMI",
+    "sarcopenia": "Sarcopenia",
+    "v_s_ratio": "V/S ratio",
+    "visceral_obesity": "Visceral obesity",
+    "smi_sd": "SMI",
+    "vat_cm2_index_sd": "VAT (index)",
+    "sat_cm2_index_sd": "SAT (index)",
+    "imat_cm2_index_sd": "IMAT (index)",
+    "tat_cm2_index_sd": "TAT (index)",
+    "muscle_proportion_sd": "Muscle proportion",
+    "vat_proportion_sd": "VAT proportion",
+    "sat_proportion_sd": "SAT proportion",
+    "imat_proportion_sd": "IMAT proportion",
+}
+#: Levels of the text variables, the baseline first.
+LEVELS = {
+    "sex": ("Female",),
+    "race": ("White",),
+    "ch_status": ("No CH",),
+    "bmi_cat": BMI_THREE_LABELS,
+    "sarcopenia": ("≥ cutoff",),
+    "myosteatosis": ("No myosteatosis",),
+    "visceral_obesity": ("Not viscerally obese",),
+}
+
 # Extracts the analysis table is built from.
 ANALYSIS_INPUTS = ("manifest", "ch_calls", "sample_requests", "registry", "vital_status", "body_comp", "vitals")
 
@@ -382,7 +418,8 @@ class Features:
             # model jobs read it several times, and its lineage spans the
             # whole linkage.
             wide = add_scaled_features(self.body, MODEL_SD_FEATURES)
-            return self._persisted("analysis_table", lambda: wide.drop("ch_status").join(self.profile, "mrn"))
+            table = self._persisted("analysis_table", lambda: wide.drop("ch_status").join(self.profile, "mrn"))
+            return set_levels(set_labels(table, LABELS), LEVELS)
 
         return self._get("analysis", build)
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortline.functions.measures import BMI_THREE_LABELS
 from cohortline.operators.regression import (
     Design,
     ModelSpec,
@@ -25,21 +24,10 @@ from cohortline.operators.regression import (
     tidy_rows,
 )
 from cohortline.operators.survival_checks import compare_with_base, concordance, linear_predictors, proportionality_tests
-from cohortline.plans.features import ID, TERTILE_LABELS, Features, tertiles
+from cohortline.plans.features import ID, LEVELS, TERTILE_LABELS, Features, tertiles
 from cohortline.session import cut_lineage
 
-# Baseline (reference) levels of the text terms.
-BASELINES = {
-    "sex": "Female",
-    "race": "White",
-    "ch_status": "No CH",
-    "bmi_cat": "<25",
-    "sarcopenia": "≥ cutoff",
-    "myosteatosis": "No myosteatosis",
-    "visceral_obesity": "Not viscerally obese",
-}
-TEXT_TERMS = set(BASELINES)
-LEVEL_ORDER = {"bmi_cat": BMI_THREE_LABELS}
+TEXT_TERMS = set(LEVELS)
 GENES = ("DNMT3A", "PPM1D", "TET2")
 LOGISTIC_OUTCOMES = ("ch", *GENES)
 EXPOSURES = (
@@ -63,9 +51,7 @@ SHARE_TERMS = ("muscle_proportion_sd", "vat_proportion_sd", "sat_proportion_sd",
 
 
 def term(name: str) -> Term:
-    if name in TEXT_TERMS:
-        return Term(name, True, BASELINES[name], LEVEL_ORDER.get(name))
-    return Term(name)
+    return Term(name, name in TEXT_TERMS)
 
 
 # --- logistic -----------------------------------------------------------------
@@ -217,7 +203,7 @@ def tertile_models(spark: SparkSession, base: str) -> DataFrame:
     rows = tidy_rows(designs, fit_cox(frame, designs, width))
     frame, designs, width = build_model_frame(data, logistic, {"y": F.col("ch")}, True, ["y"])
     rows += tidy_rows(designs, fit_logistic(frame, designs, width), ci="profile")
-    return results_frame(spark, rows)
+    return results_frame(spark, rows).drop("level_n", "level_events")
 
 
 COX_COLUMNS = ["level", "is_reference", "beta", "se", "hazard_ratio", "ci_low", "ci_high", "p_value", "n", "n_event", "status"]
