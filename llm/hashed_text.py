@@ -8,7 +8,9 @@ so no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +130,30 @@ def shingle_sets(words: np.ndarray, counts: np.ndarray, size: int = 5) -> tuple[
     return value[keep], text[keep]
 
 
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system.
+
+    Spark keeps Python workers for later tasks, and with them all that they
+    have freed but not returned.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def releasing(run: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``run`` on one group of rows, after which the memory of its working data is given back."""
+
+    @wraps(run)
+    def then_release(table: pa.Table) -> pa.Table:
+        out = run(table)
+        release_memory()
+        return out
+
+    return then_release
+
+
 def pack(values: np.ndarray) -> bytes:
     """Ascending 64-bit values as byte planes of their steps.
 

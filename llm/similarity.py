@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortline.session import cut_lineage
 from llm.components import connected_components
-from llm.hashed_text import chunks, mix, pack, shingle_sets, unpack, word_hashes
+from llm.hashed_text import chunks, mix, pack, release_memory, releasing, shingle_sets, unpack, word_hashes
 
 PERCENT = 75
 #: 5-grams in one shard of the inverted lists, and in one message to the shards.
@@ -118,6 +118,8 @@ def _list_grams(shards: int):
                     held, size = [], 0
         if size:
             yield send(held)
+        held.clear()
+        release_memory()
 
     return run
 
@@ -241,8 +243,8 @@ def _linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     sets = cut_lineage(sets)
     shards = max(8, (sets.agg(F.sum("n_shingles")).first()[0] or 0) // _SHARD_POSTINGS)
     lists = docs.mapInArrow(_list_grams(shards), _MESSAGE)
-    shared = lists.groupBy("target").applyInArrow(_count_sets(shards), _MESSAGE)
-    near = shared.groupBy("target").applyInArrow(_candidates, "set_id long, n long, listed int, centrality double, grams array<long>")
+    shared = lists.groupBy("target").applyInArrow(releasing(_count_sets(shards)), _MESSAGE)
+    near = shared.groupBy("target").applyInArrow(releasing(_candidates), "set_id long, n long, listed int, centrality double, grams array<long>")
     near = cut_lineage(near)
     return sets, connected_components(_set_links(near)).withColumnRenamed("node", "set_id")
 
