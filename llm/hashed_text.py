@@ -164,7 +164,7 @@ def pack(values: np.ndarray) -> bytes:
     return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpack(data: bytes) -> np.ndarray:
+def unpack(data: bytes | np.ndarray) -> np.ndarray:
     """The values that ``pack`` was given."""
     planes = np.frombuffer(data, np.uint8).reshape(8, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)

@@ -22,15 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.session import cut_lineage
-from llm.hashed_text import chunks, mix, pack, unpack, word_hashes
+from llm.hashed_text import chunks, mix, pack, releasing, unpack, word_hashes
 
 #: Longest n-gram. Each further order sends every part's n-grams once more.
 ORDER = 3
 ADDED = 0.1
 #: UTF-8 bytes of text in a part, and in the text that one shard's n-grams stand for.
 PART_BYTES = 12 * 2**20
-_KEY_BITS = 48
+#: Bits of an n-gram's hash within its shard. The larger part tells contexts apart, as a shard holds far more of
+#: them than any context has successors.
+_KEY_BITS = 52
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 #: Steps in log10 of the coded probabilities, and the largest code, which stands for less than any count can give.
 _SHARE_STEP, _LEFT_STEP, _LAST_CODE = 0.03, 0.01, 4095
@@ -131,9 +132,15 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out), np.concatenate(sizes)
 
 
+def _bits(shard_bits: int) -> tuple[int, int]:
+    """Bits of an n-gram's key within its shard, and how many of them are its last word's."""
+    key_bits = min(_KEY_BITS, 64 - shard_bits)
+    return key_bits, key_bits * 3 // 7
+
+
 def _ngrams(tokens: np.ndarray, sizes: np.ndarray, order: int, shard_bits: int) -> Iterator[np.ndarray]:
     """Of each order from 1, every token's n-gram as shard, context and word bits."""
-    key_bits = min(_KEY_BITS, 64 - shard_bits) // 2 * 2
+    key_bits, word_bits = _bits(shard_bits)
     yield tokens >> np.uint64(64 - shard_bits - key_bits)
     first = np.cumsum(sizes) - sizes
     context = np.zeros(len(tokens), np.uint64)
@@ -141,11 +148,30 @@ def _ngrams(tokens: np.ndarray, sizes: np.ndarray, order: int, shard_bits: int)
         longer = mix(np.roll(context, 1) * np.uint64(k) + np.roll(tokens, 1))
         longer[first] = mix(np.array([_START + np.uint64(k)]))[0]
         context = longer
-        yield ((context >> np.uint64(64 - shard_bits - key_bits // 2)) << np.uint64(key_bits // 2)) | (tokens >> np.uint64(64 - key_bits // 2))
+        yield ((context >> np.uint64(64 - shard_bits - key_bits + word_bits)) << np.uint64(word_bits)) | (tokens >> np.uint64(64 - word_bits))
+
+
+def _squeeze(planes: bytes) -> bytes:
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _expand(message: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(message, size, codec="zstd"), np.uint8)
+
+
+def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each word in the training texts of a batch, and in a row without word the bytes of all its texts."""
+    for batch in batches:
+        tokens, _ = _tokens(pa.chunked_array([batch["text"].filter(batch["teaches"])]))
+        words, counts = np.unique(tokens, return_counts=True)
+        size = sum(len(data) for _, _, data, _ in chunks(batch["text"]))
+        yield pa.RecordBatch.from_arrays([
+            pa.array([*words.view(np.int64).tolist(), None], pa.int64()), pa.array(np.append(counts, 0)), pa.array(np.append(np.zeros(len(words), int), size)),
+        ], names=["word", "occurrences", "bytes"])
 
 
 def _ask(order: int, shard_bits: int):
-    key_bits = min(_KEY_BITS, 64 - shard_bits) // 2 * 2
+    key_bits, _ = _bits(shard_bits)
 
     def run(table: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(table["text"])
@@ -158,57 +184,57 @@ def _ask(order: int, shard_bits: int):
             starts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1]))
             for a, b in zip(starts, np.append(starts[1:], len(distinct))):
                 keys = distinct[a:b] & np.uint64((1 << key_bits) - 1)
-                rows.append((level, int(shards[a]), pack(keys), told[a:b].view(np.uint8).reshape(-1, 4).T.tobytes()))
+                rows.append((level, int(shards[a]), len(keys), _squeeze(pack(keys)), _squeeze(told[a:b].view(np.uint8).reshape(-1, 4).T.tobytes())))
         part = table["part"][0].as_py() if len(table) else 0
         columns = list(zip(*rows))
         return pa.table({
             "level": pa.array(columns[0], pa.int32()), "shard": pa.array(columns[1], pa.int64()), "part": pa.array([part] * len(rows), pa.int64()),
-            "keys": pa.array(columns[2], pa.binary()), "told": pa.array(columns[3], pa.binary()),
+            "n": pa.array(columns[2], pa.int64()), "keys": pa.array(columns[3], pa.binary()), "told": pa.array(columns[4], pa.binary()),
         })
 
-    return run
+    return releasing(run)
 
 
 def _answer(shard_bits: int):
-    key_bits = min(_KEY_BITS, 64 - shard_bits) // 2 * 2
+    _, word_bits = _bits(shard_bits)
 
     def run(table: pa.Table) -> pa.Table:
-        level, asked, told = table["level"][0].as_py(), table["keys"], table["told"]
-        keys = np.concatenate([unpack(k.as_py()) for k in asked])
-        counts = np.concatenate([np.ascontiguousarray(np.frombuffer(c.as_py(), np.uint8).reshape(4, -1).T).view(np.uint32).ravel() for c in told])
+        level, sizes = table["level"][0].as_py(), table["n"].to_pylist()
+        asked = [(k.as_py(), n) for k, n in zip(table["keys"], sizes)]
+        keys = np.concatenate([unpack(_expand(k, 8 * n)) for k, n in asked])
+        counts = np.concatenate([
+            np.ascontiguousarray(_expand(c.as_py(), 4 * n).reshape(4, -1).T).view(np.uint32).ravel() for c, n in zip(table["told"], sizes)
+        ])
         order = np.argsort(keys[counts > 0])
         keys, counts = keys[counts > 0][order], counts[counts > 0][order].astype(np.int64)
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
         keys, counts = keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
         replies = []
-        trie = EliasFano(keys) if level == 1 else ContextLevel(keys, counts, key_bits // 2)
-        for k in asked:
-            query = unpack(k.as_py())
+        trie = EliasFano(keys) if level == 1 else ContextLevel(keys, counts, word_bits)
+        for k, n in asked:
+            query = unpack(_expand(k, 8 * n))
             if level == 1:
                 at = trie.find(query)
                 count = np.where(at >= 0, counts[at], 0) if len(counts) else np.zeros(len(query), np.int64)
-                replies.append(count.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
+                replies.append(_squeeze(count.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()))
             else:
                 # Byte planes, as the codes' high bytes are mostly zeros.
-                replies.append(b"".join(x.view(np.uint8).reshape(-1, 2).T.tobytes() for x in trie.answer(query)))
-        return pa.table({
-            "level": table["level"], "shard": table["shard"], "part": table["part"], "reply": pa.array(replies, pa.binary()),
-            "tokens": pa.array([int(counts.sum())] * len(table), pa.int64()), "words": pa.array([len(keys)] * len(table), pa.int64()),
-        })
+                replies.append(_squeeze(b"".join(x.view(np.uint8).reshape(-1, 2).T.tobytes() for x in trie.answer(query))))
+        return pa.table({"level": table["level"], "shard": table["shard"], "part": table["part"], "n": table["n"], "reply": pa.array(replies, pa.binary())})
 
-    return run
+    return releasing(run)
 
 
 def _score(order: int, shard_bits: int, train_tokens: int, train_words: int):
     def run(table: pa.Table, replies: pa.Table) -> pa.Table:
         tokens, sizes = _tokens(table["text"])
         text = np.repeat(np.arange(len(sizes)), sizes)
-        answers: dict[int, list[tuple[int, bytes]]] = {}
-        for r in replies.select(["level", "shard", "reply"]).to_pylist():
-            answers.setdefault(r["level"], []).append((r["shard"], r["reply"]))
+        answers: dict[int, list[tuple[int, int, bytes]]] = {}
+        for r in replies.select(["level", "shard", "n", "reply"]).to_pylist():
+            answers.setdefault(r["level"], []).append((r["shard"], r["n"], r["reply"]))
         for level, grams in enumerate(_ngrams(tokens, sizes, order, shard_bits), 1):
             _, of = np.unique(grams, return_inverse=True)
-            parts = [np.frombuffer(reply, np.uint8) for _, reply in sorted(answers[level])]
+            parts = [_expand(reply, n * (8 if level == 1 else 4)) for _, n, reply in sorted(answers[level])]
             if level == 1:
                 count = np.concatenate([np.ascontiguousarray(p.reshape(8, -1).T).view(np.int64).ravel() for p in parts])[of]
                 p = (count + ADDED) / (train_tokens + ADDED * (train_words + 1))
@@ -238,19 +264,18 @@ def score_texts(docs: DataFrame, teaches: Column, order: int = ORDER, part_bytes
     is an empty one, of one token. Repeated rows are scored each.
     """
     docs = docs.select("doc_id", "text", F.coalesce(teaches, F.lit(False)).alias("teaches"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // part_bytes + 1
+    # Counted first, so that questions, answers and scores form one job, which moves each text once.
+    words = docs.select("text", "teaches").mapInArrow(_training_words, "word long, occurrences long, bytes long")
+    words = words.groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.sum("bytes").alias("bytes"))
+    totals = words.agg(F.sum("occurrences").alias("tokens"), F.count("word").alias("words"), F.sum("bytes").alias("bytes")).first()
+    tokens = totals.tokens or 0
+    parts = (totals.bytes or 0) // part_bytes + 1
     shard_bits = (parts - 1).bit_length()
     dealt = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-    asked = dealt.groupBy("part").applyInArrow(_ask(order, shard_bits), "level int, shard long, part long, keys binary, told binary")
-    replies = asked.groupBy("level", "shard").applyInArrow(
-        _answer(shard_bits), "level int, shard long, part long, reply binary, tokens long, words long"
-    )
-    replies = cut_lineage(replies)
-    shards = replies.where("level = 1").groupBy("shard").agg(F.first("tokens").alias("tokens"), F.first("words").alias("words"))
-    tokens, words = shards.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    asked = dealt.groupBy("part").applyInArrow(_ask(order, shard_bits), "level int, shard long, part long, n long, keys binary, told binary")
+    replies = asked.groupBy("level", "shard").applyInArrow(_answer(shard_bits), "level int, shard long, part long, n long, reply binary")
     scored = dealt.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(
-        _score(order, shard_bits, tokens, words), "doc_id long, teaches boolean, n_tokens long, n_known long, base_score double, score double"
+        _score(order, shard_bits, tokens, totals.words), "doc_id long, teaches boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
 

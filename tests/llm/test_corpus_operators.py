@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -91,6 +91,36 @@ def test_base_score_equals_brute_force(spark, texts):
         assert r.score <= 0
 
 
+def test_trigram_score_equals_brute_force(spark, texts):
+    tokens = {i: [*words(t), "\0"] for i, t in texts}
+    counts = {k: defaultdict(Counter) for k in (2, 3)}
+    grams = lambda own, k: [(tuple(["^", *own][max(at + 2 - k, 0) : at + 1]), w) for at, w in enumerate(own)]
+    for i, own in tokens.items():
+        for k in counts:
+            for context, w in grams(own, k) if i % 3 else ():
+                counts[k][context][w] += 1
+
+    def taken(k):
+        n1, n2, n3, n4 = (max(sum(n == c for own in counts[k].values() for n in own.values()), 1) for c in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        return [min(max(d, 0.05), top) for d, top in ((1 - 2 * y * n2 / n1, 0.98), (2 - 3 * y * n3 / n2, 1.9), (3 - 4 * y * n4 / n3, 2.8))]
+
+    discounts = {k: taken(k) for k in counts}
+    unigrams = Counter(w for i, own in tokens.items() if i % 3 for w in own)
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    for r in language_model.score_texts(rows, F.col("doc_id") % 3 != 0).collect():
+        own = tokens[r.doc_id]
+        p = [(unigrams[w] + 0.1) / (unigrams.total() + 0.1 * (len(unigrams) + 1)) for w in own]
+        for k in counts:
+            for at, (context, w) in enumerate(grams(own, k)):
+                after = counts[k].get(context)
+                if after:
+                    off = {x: discounts[k][min(n, 3) - 1] for x, n in after.items()}
+                    p[at] = (max(after[w] - off.get(w, 0), 0) + sum(off.values()) * p[at]) / after.total()
+        # Shares are coded in steps of 0.03, remainders of 0.01.
+        assert abs(r.score - sum(map(math.log10, p))) <= 0.05 * len(own)
+
+
 def test_scores_see_two_words_of_context(spark):
     taught = [(i, ("a b x", "c b y")[i % 2]) for i in range(40)]
     rows = spark.createDataFrame([*taught, (100, "a b x"), (101, "a b y")], "doc_id long, text string")
