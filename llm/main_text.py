@@ -4,6 +4,9 @@ A streaming parser turns a page into blocks of text with the number of tags
 inside each. The ratios of text to tags are smoothed along the page with a
 Gaussian, and blocks above a threshold show where the content lies; the
 smallest element around it, or the page's articles, gives the text.
+
+An element whose class, id or role names a menu, an advert or the like is left
+out, unless the content shows that it lies around the text.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from llm.hashed_text import string_runs
 BOILERPLATE_TAGS = frozenset(
     "nav footer aside form script style noscript template iframe object svg math canvas audio video button select textarea dialog menu title".split()
 )
-#: Words in a class, id or role that mark an element as no part of the text.
+#: Words in a class, id or role that mark an element as probably no part of the text.
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|"
     r"newsletter|subscribe|signup|login|search|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|footer|masthead|topbar|toolbar|pagination|"
@@ -32,6 +35,10 @@ BOILERPLATE_NAMES = re.compile(
     re.I,
 )
 _PAGE_HEADER = re.compile(r"(?:^|[\s_-])(?:header|banner)(?:$|[\s_-])", re.I)
+#: Class names that tell what an element has, not what it is.
+_TRAITS = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no)[_-]\S+", re.I)
+#: Share of the content from which a marked element may lie around the text.
+_MOST = 0.5
 _ARTICLES = ("article", "main")
 _CONTAINERS = frozenset("html body div section article main header table tbody tr td ul ol dl blockquote center figure details".split())
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr br th thead tfoot caption figcaption address fieldset summary head".split())
@@ -40,13 +47,16 @@ _SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, tags inside, containers around) of each block outside boilerplate."""
+    """Collects (text, tags inside, elements around) of each block outside boilerplate tags, and which elements are marked by name."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int]] = []
         self.articles: set[int] = set()
+        self.marked: set[int] = set()
+        self.around_titles: set[int] = set()
+        self.around_article: set[int] = set()
         self.text: list[str] = []
         self.tags = self.elements = 0
         self.skipped = ""
@@ -59,20 +69,19 @@ class _Blocks(HTMLParser):
         self.text, self.tags = [], 0
 
     def _is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in BOILERPLATE_TAGS:
-            return True
-        in_article = any(t in _ARTICLES for t, _ in self.open)
-        if tag == "header" and not in_article:
+        if tag in BOILERPLATE_TAGS or (tag == "header" and not self._in_article()):
             return True
-        if tag in ("html", "body"):
+        hidden = any(name == "hidden" or (name == "style" and value and re.search(r"display\s*:\s*none", value)) for name, value in attrs)
+        return hidden and tag not in ("html", "body")
+
+    def _is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("html", "body", "main"):
             return False
-        for name, value in attrs:
-            if name == "hidden" or (name == "style" and value and re.search(r"display\s*:\s*none", value)):
-                return True
-            if name in ("class", "id", "role") and value and tag not in _ARTICLES[1:]:
-                if BOILERPLATE_NAMES.search(value) or (not in_article and _PAGE_HEADER.search(value)):
-                    return True
-        return False
+        names = [_TRAITS.sub("", value) for name, value in attrs if name in ("class", "id", "role") and value]
+        return any(BOILERPLATE_NAMES.search(n) or (_PAGE_HEADER.search(n) and not self._in_article()) for n in names)
+
+    def _in_article(self) -> bool:
+        return any(t in _ARTICLES for t, _ in self.open)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -83,15 +92,29 @@ class _Blocks(HTMLParser):
             self.skipped = ""
         if tag in _BLOCKS:
             self.end_block()
+            if self.open and (self.open[-1][0] == "p" and tag != "br" or self.open[-1][0] == tag == "li"):
+                self.open.pop()
         self.tags += 1
-        if tag not in _VOID and self._is_boilerplate(tag, attrs):
+        if tag in _VOID:
+            return
+        if self._is_boilerplate(tag, attrs):
             self.end_block()
             self.skipped, self.depth = tag, 1
-        elif tag in _CONTAINERS:
+            return
+        marked = self._is_marked(tag, attrs)
+        if marked:
+            self.end_block()
+        # Inside a marked element, others of its tag count too, so that each end finds its start.
+        if marked or tag in _CONTAINERS or any(t == tag for t, _ in self.open):
             self.elements += 1
             self.open.append((tag, self.elements))
+            if marked:
+                self.marked.add(self.elements)
             if tag in _ARTICLES:
                 self.articles.add(self.elements)
+                self.around_article = self.around_article or {i for _, i in self.open}
+        if tag == "h1":
+            self.around_titles.update(i for _, i in self.open)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -111,17 +134,45 @@ class _Blocks(HTMLParser):
                 return
             # The element around an unclosed one has ended.
             self.skipped = ""
-        if tag in _BLOCKS:
+        at = next((i for i in reversed(range(len(self.open))) if self.open[i][0] == tag), None)
+        if tag in _BLOCKS or at is not None:
             self.end_block()
-        if any(t == tag for t, _ in self.open):
-            while self.open.pop()[0] != tag:
-                pass
+        if at is not None:
+            del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.text.append(data)
 
 
+def _content(blocks: list[tuple[str, int, tuple[int, ...]]]) -> tuple[list[tuple[str, int, tuple[int, ...]]], Counter[int]]:
+    """Blocks whose smoothed ratio of text to tags passes the threshold, and their characters inside each element."""
+    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in blocks])
+    smooth = np.convolve(ratio, _SMOOTHING, "full")[2:-2] / np.convolve(np.ones(len(ratio)), _SMOOTHING, "full")[2:-2]
+    chosen = [block for block, high in zip(blocks, smooth >= min(smooth.std(), smooth.max())) if high]
+    inside: Counter[int] = Counter()
+    for text, _, around in chosen:
+        inside.update(dict.fromkeys(around, len(text)))
+    return chosen, inside
+
+
+def _outside_marked(parser: _Blocks) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The blocks without those of marked elements, but for marked elements that lie around the text.
+
+    Such an element holds most of the content and a title; on pages without
+    titles the first article, and without articles the start of the content.
+    """
+    around_text = parser.marked & (parser.around_titles or parser.around_article or parser.marked)
+    blocks = [block for block in parser.blocks if (parser.marked - around_text).isdisjoint(block[2])]
+    if around_text and blocks:
+        chosen, inside = _content(blocks)
+        total = sum(len(text) for text, _, _ in chosen)
+        around_text = {i for i in around_text if inside[i] >= _MOST * total}
+        if not parser.around_titles and not parser.around_article:
+            around_text &= set(chosen[0][2])
+    return [block for block in blocks if (parser.marked - around_text).isdisjoint(block[2])]
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks in page order, joined by one space.
 
@@ -132,24 +183,16 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = _outside_marked(parser)
     if not blocks:
         return ""
-    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in blocks])
-    smooth = np.convolve(ratio, _SMOOTHING, "full")[2:-2] / np.convolve(np.ones(len(ratio)), _SMOOTHING, "full")[2:-2]
-    content = smooth >= min(smooth.std(), smooth.max())
-    inside: Counter[int] = Counter()
-    in_articles = 0
-    for (text, _, around), chosen in zip(blocks, content):
-        if chosen:
-            inside.update(dict.fromkeys(around, len(text)))
-            in_articles += len(text) * (not parser.articles.isdisjoint(around))
-    total = sum(len(b[0]) for b, chosen in zip(blocks, content) if chosen)
-    if in_articles * 2 >= total:
+    chosen, inside = _content(blocks)
+    total = sum(len(text) for text, _, _ in chosen)
+    if 2 * sum(len(text) for text, _, around in chosen if not parser.articles.isdisjoint(around)) >= total:
         kept = parser.articles
     else:
-        # Later elements lie deeper, so the last one with most of the content is the smallest.
-        kept = {max((i for i, n in inside.items() if n >= 0.8 * total), default=0)}
+        # Later elements lie deeper, so the last one with all of the content is the smallest.
+        kept = {max((i for i, n in inside.items() if n == total), default=0)}
     return " ".join(text for text, _, around in blocks if not kept.isdisjoint(around) or kept == {0})
 
 

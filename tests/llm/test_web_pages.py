@@ -16,6 +16,11 @@ TEXT = "Title & more First paragraph with bold text. Second one, after a break."
     f"<div class='sidebar'><p>Links</p></div><div id='content'><div>{ARTICLE}</div></div><div class='cookie-notice'>We use cookies</div>",
     f"<script>var a='</p>';</script><style>p{{}}</style><article>{ARTICLE}<aside>More</aside></article>",
     f"<article><p class='promo'>Offer{ARTICLE}</article>",
+    f"<div class='layout has-sidebar'>{ARTICLE}<div class='sidebar'>Links</div></div>",
+    f"<article class='post with-comments'>{ARTICLE}<div class='comments'><p>{'A long comment of a reader. ' * 20}</p></div></article>",
+    f"<div class='notice'>We use cookies</div><section id='search-for-life'>{ARTICLE}</section><div id='comments'><p>{'Nice! ' * 30}</p></div>",
+    f"<ul><li class='ad'>Buy<li class='ad'>More</ul><div class='search layout'>{ARTICLE}<span class='share'><span>Send</span> it</span></div>",
+    "<div id='page'><p>Title &amp; more</p><div><p>First paragraph with bold text.</p><p>Second one, after a break.</p></div></div>",
 ])
 def test_main_text(html):
     assert main_text.main_text(html) == TEXT
