@@ -29,12 +29,14 @@ from cohortline.session import cut_lineage, new_run_folder
 REVISIT_FROM = 100
 _FILE_BYTES = 64 * 2**20
 _BLOCK_CAPTURES = 2000
+#: Bytes of records that one task reads back, about.
+_READ_BYTES = 8 * 2**20
 _LEVEL = 3
 
 
 @dataclass
 class Archive:
-    """The folder of an archive and its directory: first key, file, offset and length of each index block."""
+    """The folder of an archive and its directory: first key, file, offset and length of each index block, and its captures and their bytes."""
 
     folder: str
     directory: DataFrame
@@ -89,12 +91,12 @@ def _reader(folder: str) -> Callable[[str, int, int], bytes]:
     return read
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """A WARC record of a page's HTTP response; a revisit has the HTTP header alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     lines = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Target-URI: {' '.join((url or '').split())}", "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha256:{digest}",
         "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}",
     ]
@@ -116,7 +118,7 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 _CAPTURE = "url_key string, page_id long, file string, offset long, length long"
-_BLOCK = "first_key string, file string, offset long, length long, captures long"
+_BLOCK = "first_key string, file string, offset long, length long, captures long, bytes long"
 
 
 def write_archive(pages: DataFrame, folder: str) -> Archive:
@@ -124,7 +126,8 @@ def write_archive(pages: DataFrame, folder: str) -> Archive:
 
     The payload is the html in UTF-8, empty for a null. Of equal payloads of at
     least REVISIT_FROM bytes the one with the smallest page_id is written; the
-    others revisit it. Rows with a repeated page_id are written each.
+    others revisit it. Rows with a repeated page_id are written each, and those
+    without one as responses.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -149,18 +152,19 @@ def write_archive(pages: DataFrame, folder: str) -> Archive:
             for at in range(0, len(rows), _BLOCK_CAPTURES):
                 block = rows[at : at + _BLOCK_CAPTURES]
                 # White space in a key would part its line.
-                lines = "\n".join("\t".join(map(str, ("%20".join(key.split()), *more))) for key, *more in block)
+                lines = "\n".join("\t".join(("%20".join(key.split()), *("" if x is None else str(x) for x in more))) for key, *more in block)
                 place = writer.append(lines.encode())
-                yield pa.RecordBatch.from_pylist([dict(zip(("first_key", "file", "offset", "length", "captures"), (block[0][0], *place, len(block))))])
+                entry = ("%20".join(block[0][0].split()), *place, len(block), sum(row[-1] for row in block))
+                yield pa.RecordBatch.from_pylist([dict(zip(("first_key", "file", "offset", "length", "captures", "bytes"), entry))])
         writer.close()
 
     ordered = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
     return Archive(folder, cut_lineage(ordered.mapInArrow(index, _BLOCK)))
 
 
-def _captures(block: bytes) -> list[tuple[str, int, str, int, int]]:
+def _captures(block: bytes) -> list[tuple[str, int | None, str, int, int]]:
     rows = (line.split("\t") for line in block.decode().split("\n"))
-    return [(key, int(page), file, int(offset), int(length)) for key, page, file, offset, length in rows]
+    return [(key, int(page) if page else None, file, int(offset), int(length)) for key, page, file, offset, length in rows]
 
 
 def look_up(archive: Archive, url: str) -> list[bytes]:
@@ -183,7 +187,7 @@ def look_up(archive: Archive, url: str) -> list[bytes]:
 
 
 def read_archive(archive: Archive) -> DataFrame:
-    """What the archive holds of each capture: page_id, url, payload_bytes, payload_digest, record_type, refers_to.
+    """What the archive holds of each capture: page_id, payload_bytes, payload_digest, record_type, refers_to, url.
 
     Goes from the directory to the blocks and on to the records, file by file.
     Size and digest are those of the payload read; a revisit has them from its
@@ -202,24 +206,26 @@ def read_archive(archive: Archive) -> DataFrame:
         import hashlib
 
         read = _reader(f"{folder}/records")
-        names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-        types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+        names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
+        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 fields, http, payload = parse_record(read(row["file"], row["offset"], row["length"]))
-                original = fields.get("warc-refers-to")
+                page, original = fields["warc-record-id"][10:-1], fields.get("warc-refers-to")
                 whole = original is None
                 out.append((
-                    int(fields["warc-record-id"][10:-1]), fields["warc-target-uri"] or None, len(payload) if whole else int(http["content-length"]),
+                    int(page) if page else None, len(payload) if whole else int(http["content-length"]),
                     hashlib.sha256(payload).hexdigest() if whole else fields["warc-payload-digest"].removeprefix("sha256:"),
-                    fields["warc-type"], None if whole else int(original[10:-1]),
+                    fields["warc-type"], None if whole else int(original[10:-1]), fields["warc-target-uri"] or None,
                 ))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names)
 
-    places = archive.directory.select("file", "offset", "length").repartition("file", "offset").mapInArrow(entries, "file string, offset long, length long")
-    places = places.repartition("file").sortWithinPartitions("file", "offset")
-    return places.mapInArrow(records, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    # Places are small beside what they point to, so the number of tasks follows the records.
+    tasks = (archive.directory.agg(F.sum("bytes")).first()[0] or 0) // _READ_BYTES + 1
+    places = archive.directory.select("file", "offset", "length").repartition(tasks, "file", "offset").mapInArrow(entries, "file string, offset long, length long")
+    places = places.repartition(tasks, "file").sortWithinPartitions("file", "offset")
+    return places.mapInArrow(records, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,8 +42,18 @@ def test_archive_round_trip(spark, tmp_path):
     want = {}
     for page, url, html in pages:
         payload, refers = (html or "").encode(), first.get(html, page)
-        want[page] = (url, len(payload), hashlib.sha256(payload).hexdigest(), "response" if refers == page else "revisit", None if refers == page else refers)
+        want[page] = (len(payload), hashlib.sha256(payload).hexdigest(), "response" if refers == page else "revisit", None if refers == page else refers, url)
     assert {r.page_id: tuple(r)[1:] for r in archive.read_archive(made).collect()} == want
     records = [archive.parse_record(r) for r in archive.look_up(made, "http://example.com/a?x=1")]
     assert {fields["warc-record-id"]: payload.decode() for fields, _, payload in records} == {"<urn:page:1>": long, "<urn:page:3>": other}
     assert archive.look_up(made, "http://nowhere.test/") == []
+
+
+def test_pages_without_id_or_rows(spark, tmp_path):
+    schema = "page_id long, url string, html string, file string, digest long"
+    rows = [(None, None, "c" * 200, "own", 1), (None, "http://a.test/", "c" * 200, "own", 1), (5, "http://a.test/", "c" * 200, "own", 1), (6, " ", "c" * 200, None, None)]
+    found = archive.read_archive(archive.write_archive(spark.createDataFrame(rows, schema), str(tmp_path / "some"))).collect()
+    assert sorted(((r.page_id or 0, r.record_type, r.refers_to) for r in found), key=str) == [
+        (0, "response", None), (0, "response", None), (5, "response", None), (6, "revisit", 5),
+    ]
+    assert archive.read_archive(archive.write_archive(spark.createDataFrame([], schema), str(tmp_path / "none"))).count() == 0
