@@ -71,7 +71,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_containment: float = MIN_C
         highest = -(2**63)
     probes = with_shingles(texts).select("doc_id", "text_key", F.explode(F.filter("shingles", lambda h: h <= highest)).alias("hash"))
     found = probes.join(bounded_broadcast(sketches.select("hash", "item"), BROADCAST_ROWS), "hash").select("doc_id", "text_key", "item").distinct()
-    within = texts.join(found, ["doc_id", "text_key"])
+    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "item")
+    # Documents without an id leak too.
+    within = texts.join(found, (F.col("text_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))).drop("found_id", "found_key")
     within = with_shingles(within).withColumnRenamed("shingles", "document_shingles")
     shared = F.size(F.array_intersect("shingles", "document_shingles"))
     n_item = F.size("shingles")

@@ -168,6 +168,13 @@ def test_leaks_equal_brute_force(spark, docs, texts):
     assert {r.doc_id for r in clean.collect()} == {i for i, _ in texts} - {d for d, _ in want}
 
 
+def test_leaking_documents_without_id_go(spark):
+    item = " ".join(f"asked{i}" for i in range(12))
+    rows = spark.createDataFrame([(None, f"before it {item} and after"), (None, "a clean text of six words"), (3, item), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.text for r in decontamination.decontaminate(rows, items).sort("text").collect()] == [None, "a clean text of six words"]
+
+
 def test_raking_meets_the_margins():
     tokens = np.array([100.0, 50, 30, 20])
     codes, targets = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([0.5, 0.5]), np.array([0.6, 0.4])]
