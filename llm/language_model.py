@@ -160,14 +160,13 @@ def _expand(message: bytes, size: int) -> np.ndarray:
 
 
 def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each word in the training texts of a batch, and in a row without word the bytes of all its texts."""
+    """The distinct words of a batch's training texts, and in a row without word their tokens and the bytes of all texts."""
     for batch in batches:
         tokens, _ = _tokens(pa.chunked_array([batch["text"].filter(batch["teaches"])]))
-        words, counts = np.unique(tokens, return_counts=True)
+        words = np.append(np.unique(tokens).view(np.int64), 0)
+        last = np.arange(len(words)) == len(words) - 1
         size = sum(len(data) for _, _, data, _ in chunks(batch["text"]))
-        yield pa.RecordBatch.from_arrays([
-            pa.array([*words.view(np.int64).tolist(), None], pa.int64()), pa.array(np.append(counts, 0)), pa.array(np.append(np.zeros(len(words), int), size)),
-        ], names=["word", "occurrences", "bytes"])
+        yield pa.RecordBatch.from_arrays([pa.array(words, mask=last), pa.array(last * len(tokens)), pa.array(last * size)], names=["word", "tokens", "bytes"])
 
 
 def _ask(order: int, shard_bits: int):
@@ -265,9 +264,9 @@ def score_texts(docs: DataFrame, teaches: Column, order: int = ORDER, part_bytes
     """
     docs = docs.select("doc_id", "text", F.coalesce(teaches, F.lit(False)).alias("teaches"))
     # Counted first, so that questions, answers and scores form one job, which moves each text once.
-    words = docs.select("text", "teaches").mapInArrow(_training_words, "word long, occurrences long, bytes long")
-    words = words.groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.sum("bytes").alias("bytes"))
-    totals = words.agg(F.sum("occurrences").alias("tokens"), F.count("word").alias("words"), F.sum("bytes").alias("bytes")).first()
+    words = docs.select("text", "teaches").mapInArrow(_training_words, "word long, tokens long, bytes long")
+    words = words.groupBy("word").agg(F.sum("tokens").alias("tokens"), F.sum("bytes").alias("bytes"))
+    totals = words.agg(F.sum("tokens").alias("tokens"), F.count("word").alias("words"), F.sum("bytes").alias("bytes")).first()
     tokens = totals.tokens or 0
     parts = (totals.bytes or 0) // part_bytes + 1
     shard_bits = (parts - 1).bit_length()
