@@ -28,7 +28,7 @@ from llm.hashed_text import chunks, mix, pack, releasing, unpack, word_hashes
 ORDER = 3
 ADDED = 0.1
 #: UTF-8 bytes of text in a part, and in the text that one shard's n-grams stand for.
-PART_BYTES = 12 * 2**20
+PART_BYTES = 20 * 2**20
 #: Bits of an n-gram's hash within its shard. The larger part tells contexts apart, as a shard holds far more of
 #: them than any context has successors.
 _KEY_BITS = 52
