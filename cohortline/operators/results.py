@@ -1,11 +1,11 @@
-"""Result tables: display cells, stacked sections."""
+"""Result tables: display cells, stacked sections, correction for the number of tests."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.variables import labelled
@@ -48,3 +48,20 @@ def stack_sections(sections: list[tuple[str, DataFrame]]) -> DataFrame:
     """Tables stacked under section headers, numbered in the given order."""
     parts = [df.select(F.lit(name).alias("section"), F.lit(i + 1).alias("section_order"), "*") for i, (name, df) in enumerate(sections)]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def adjust_for_tests(results: DataFrame, family: str, level: float = 0.05) -> DataFrame:
+    """Add ``q_value``, the p-value corrected for the false discovery rate within each ``family`` (Benjamini-Hochberg).
+
+    ``significant`` and ``significant_adjusted`` compare both with ``level``.
+    Rows without a p-value count for nothing and get nulls. A family has one
+    row per fitted term, so each fits one task.
+    """
+    p, by_p = F.col("p_value"), Window.partitionBy(family).orderBy("p_value")
+    tests = F.count(p).over(Window.partitionBy(family))
+    rank = F.count(p).over(by_p.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # Rounding must not take a value below its own p.
+    ranked = results.withColumn("q_value", F.when(p.isNotNull(), F.greatest(p, p * tests / rank)))
+    least = F.min("q_value").over(by_p.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    adjusted = ranked.withColumn("q_value", F.when(p.isNotNull(), F.least(least, F.lit(1.0))))
+    return adjusted.withColumns({"significant": p < level, "significant_adjusted": F.col("q_value") < level})

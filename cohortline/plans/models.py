@@ -23,6 +23,7 @@ from cohortline.operators.regression import (
     results_frame,
     tidy_rows,
 )
+from cohortline.operators.results import adjust_for_tests
 from cohortline.operators.survival_checks import compare_with_base, concordance, linear_predictors, proportionality_tests
 from cohortline.plans.features import ID, LEVELS, TERTILE_LABELS, Features, tertiles
 from cohortline.session import cut_lineage
@@ -305,6 +306,12 @@ def forest_table(spark: SparkSession, base: str) -> DataFrame:
     return forest_rows(lg, cx)
 
 
+def multiplicity_adjusted_results(spark: SparkSession, base: str) -> DataFrame:
+    """Exposure p-values of both grids, corrected for the number of tests of each approach."""
+    adjusted = adjust_for_tests(forest_table(spark, base), "approach")
+    return adjusted.select("approach", "model_id", "exposure", "level", "p_value", "q_value", "significant", "significant_adjusted")
+
+
 def white_subgroup_sensitivity_models(spark: SparkSession, base: str) -> DataFrame:
     """Chosen logistic and Cox models refitted on White patients only.
 

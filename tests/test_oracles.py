@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortline.plans import audit, describe, features, linkage, models, recalls, screening, survival
+from cohortline.plans import audit, describe, features, linkage, models, readings, recalls, screening, survival, tracking
 from cohortline.streaming import jobs as streaming
 from tests.duck import assert_same_rows
 
@@ -59,6 +59,9 @@ CASES = [
     (describe.infer_variable_kinds, describe.KINDS_SQL),
     (survival.log_rank_tests, survival.LOG_RANK_SQL),
     (describe.compare_groups_by_ch, describe.GROUP_TESTS_SQL),
+    (readings.clean_body_size_readings, readings.METRIC_READINGS_SQL),
+    (readings.registry_anchored_body_size, readings.REGISTRY_ANCHORED_SQL),
+    (tracking.sample_tracking, tracking.SAMPLE_TRACKING_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.variables import labels_of, set_labels, set_levels
 from cohortline.operators.regression import ModelSpec, Term
-from cohortline.operators.results import model_cells, stack_sections
+from cohortline.operators.results import adjust_for_tests, model_cells, stack_sections
 from cohortline.plans.characteristics import characteristics
 from cohortline.plans.describe import profile_cohorts, screened_traits
 from cohortline.plans.models import fit_cox_models, forest_rows, merge_side_by_side
@@ -113,3 +113,17 @@ def test_feasibility_has_signed_gaps_and_traits(spark):
     assert gaps == {"days_from_scan": (2, 10, 90), "days_from_height": (2, -4, 0), "days_from_weight": (2, 1, 2)}
     drugs = {r.level: r.n for r in table if r.variable == "drug_given_as_part_of_therapy_desc"}
     assert drugs == {"A": 1, None: 1} and {r.variable for r in table} >= set(names)
+
+
+def test_corrected_p_values(spark):
+    values = [0.01, 0.04, 0.04, 0.2, 0.9, None, 1.0]
+    rows = [("a", p) for p in values] + [("b", 0.03), ("c", None)]
+    found = adjust_for_tests(spark.createDataFrame(rows, "approach string, p_value double"), "approach").collect()
+    known = [p for p in values if p is not None]
+    for r in found:
+        if r.p_value is None:
+            assert (r.q_value, r.significant, r.significant_adjusted) == (None, None, None)
+        else:
+            own = known if r.approach == "a" else [0.03]
+            assert r.q_value == pytest.approx(min(1, *(len(own) * p / sum(o <= p for o in own) for p in own if p >= r.p_value)))
+            assert r.q_value >= r.p_value and r.significant == (r.p_value < 0.05) and r.significant_adjusted == (r.q_value < 0.05)
