@@ -24,11 +24,11 @@ from llm.hashed_text import chunks, word_hashes
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = 8
-#: Rows of the sample that topic centres are fitted on.
-TOPIC_SAMPLE = 4000
 #: Cells that are raked in memory and sent to all tasks; a larger table stays in Spark.
 CELLS_HERE = 100_000
 _FEATURES = 256
+#: Steps from 0 to 1 in a stored word profile.
+_STEPS = 32_767
 #: Bounds that keep the raking finite where a value has no tokens or a target can't be met.
 _LEAST_SUM, _LARGEST_FACTOR = 1e-300, 1e100
 
@@ -42,26 +42,62 @@ def _word_profile(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9), counts
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Topic centres: spherical k-means on the word profiles of a bounded sample.
+def _profiles(docs: DataFrame) -> DataFrame:
+    """(key, profile) of each distinct text; profiles are word profiles in whole steps of 1 / ``_STEPS``."""
 
-    The sample holds the ``sample_rows`` distinct texts with the smallest
-    hashes, so it is the same in every run. Fewer distinct texts than topics repeat centres.
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [row.tobytes() for points, _ in _word_profile(batch["text"]) for row in np.rint(points * _STEPS).astype(np.int16)]
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(rows, pa.binary())], names=["key", "profile"])
+
+    keyed = docs.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
+    return keyed.mapInArrow(profile, "key long, profile binary").dropDuplicates(["key"])
+
+
+def _sums_by_topic(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Sum of the profiles nearest to each centre.
+
+    Profiles and centres are whole numbers here, so neither the likeness nor
+    the sums depend on how the rows are dealt out.
     """
-    profile = docs.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    # The hashes alone are ranked, so no task gathers more texts than the sample has.
-    last = profile.select("key").distinct().orderBy("key").limit(sample_rows).agg(F.max("key")).first()[0]
-    chosen = profile.where(F.col("key") <= F.lit(last)).groupBy("key").agg(F.min("text").alias("text"))
-    texts = [r.text for r in chosen.orderBy("key").toLocalIterator()]
-    if not texts:
+    steps = np.rint(centres * _STEPS).astype(float)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape, np.int64)
+        for batch in batches:
+            points = np.frombuffer(b"".join(batch["profile"].to_pylist()), np.int16).reshape(-1, _FEATURES)
+            nearest = np.argmax(points.astype(float) @ steps.T, axis=1)
+            for t in range(len(centres)):
+                sums[t] += points[nearest == t].sum(0, dtype=np.int64)
+        slots = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(sums.ravel()[slots])], names=["slot", "total"])
+
+    sums = np.zeros(centres.size)
+    for slot, total in profiles.select("profile").mapInArrow(add, "slot int, total long").groupBy("slot").agg(F.sum("total")).collect():
+        sums[slot] = total
+    return sums.reshape(centres.shape)
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS, sweeps: int = 20) -> np.ndarray:
+    """Topic centres: spherical k-means on the word profiles of all distinct texts.
+
+    It starts from the texts with the smallest hashes, so the centres are the
+    same in every run. Fewer distinct texts than topics repeat centres.
+    """
+    profiles = cut_lineage(_profiles(docs))
+    first = [np.frombuffer(r.profile, np.int16) for r in profiles.orderBy("key").limit(topics).collect()]
+    if not first:
         return np.zeros((topics, _FEATURES), np.float32)
-    points = np.concatenate([p for p, _ in _word_profile(pa.array(texts, pa.string()))])
-    centres = points[np.linspace(0, len(points) - 1, topics).astype(int)]
-    for _ in range(20):
-        nearest = np.argmax(points @ centres.T, axis=1)
-        sums = np.stack([points[nearest == t].sum(0) if (nearest == t).any() else centres[t] for t in range(topics)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return centres.astype(np.float32)
+    sums = np.stack(first)[np.linspace(0, len(first) - 1, topics).astype(int)].astype(float)
+    centres = np.zeros((topics, _FEATURES), np.float32)
+    for _ in range(sweeps + 1):
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        moved = np.where(length > 0, sums / np.maximum(length, 1), centres).astype(np.float32)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+        sums = _sums_by_topic(profiles, centres)
+    return centres
 
 
 def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -201,6 +201,14 @@ def test_raking_in_tables_equals_raking_in_memory(spark, targets):
     assert len(here) == 8 and there == pytest.approx(here, rel=1e-4, abs=1e-9)
 
 
+def test_every_text_shapes_the_topics(spark):
+    texts = spark.range(4200).select(F.concat_ws(" ", *(F.hash("id", F.lit(i)) for i in range(5))).alias("text"))
+    last = texts.agg(F.max(F.xxhash64("text"))).first()[0]
+    whole, without = (mixing.fit_topics(rows, sweeps=1) for rows in (texts, texts.where(F.xxhash64("text") != last)))
+    assert not np.array_equal(whole, without)
+    assert np.array_equal(whole, mixing.fit_topics(texts.unionByName(texts).repartition(3), sweeps=1))
+
+
 def test_mixture_keeps_every_row_and_repeats(docs):
     first, again = (sorted((r.doc_id, r.sampled, r.probability) for r in mixing.mix_documents(docs).collect()) for _ in range(2))
     assert first == again and [r[0] for r in first] == list(range(1, 14))
