@@ -26,3 +26,10 @@ def test_readings_are_shuffled_once_per_measure(spark):
     assert {(r.mrn, r.height, r.weight, r.height_days_before, r.weight_days_after) for r in chosen.collect()} == {
         (1, 61.0, 151.0, 1, None), (2, 71.0, 171.0, None, 5), (3, 80.0, 180.0, None, None),
     }
+
+
+def test_reached_patients_are_counted_without_joins(spark):
+    ids = lambda *found: spark.createDataFrame([(i,) for i in found], "mrn long")
+    found = linkage.count_reached(ids(1, 2, 3), {"a": ids(1, 1, 2, 9, None), "b": ids(2, 3)})
+    assert "Join" not in _plan(found)
+    assert dict(map(tuple, found.collect())) == {"study": 3, "a": 2, "b": 2, "all": 1}
