@@ -1,8 +1,10 @@
 """Linkage steps keep what they shuffle and hold small."""
 
 import datetime as dt
+import shutil
 
-from cohortline.plans import linkage
+from cohortline.plans import linkage, study
+from cohortline.sources.extracts import EXTRACT_NAMES
 
 
 def _plan(df):
@@ -33,3 +35,14 @@ def test_reached_patients_are_counted_without_joins(spark):
     found = linkage.count_reached(ids(1, 2, 3), {"a": ids(1, 1, 2, 9, None), "b": ids(2, 3)})
     assert "Join" not in _plan(found)
     assert dict(map(tuple, found.collect())) == {"study": 3, "a": 2, "b": 2, "all": 1}
+
+
+def test_study_links_its_rows_once(spark, sf0001, tmp_path, monkeypatch):
+    for name in EXTRACT_NAMES:
+        shutil.copyfile(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    linked, link = [], linkage.link
+    monkeypatch.setattr(linkage, "link", lambda *tables: linked.append(1) or link(*tables))
+    stages = dict(study.STAGES)
+    rows = [stages[s][t](spark, str(tmp_path)).count() for s, t in (("linkage", "analysis_table"), ("features", "analysis_features"))]
+    assert rows[0] >= rows[1] > 0
+    assert len(linked) == 1
