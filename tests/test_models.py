@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortline.operators.regression import ModelSpec, Term, build_model_frame, fit_cox, fit_logistic, tidy_rows
+from cohortline.operators.regression import ModelSpec, Term, build_model_frame, combine_equal_rows, fit_cox, fit_logistic, tidy_rows
+from cohortline.plans import models
 
 
 def test_logistic_single_binary_predictor(spark):
@@ -154,3 +155,29 @@ def test_models_share_one_stored_row_per_patient(spark):
     }
     stored = [line for line in frame._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LogicalRDD" in line and "r_y" in line]
     assert len(stored) == 1
+
+
+def test_equal_rows_are_fitted_as_one(spark):
+    rows = [("abc"[i % 3], float(i % 5), float(i % 7 < 3), float(1 + i % 4)) for i in range(420)] * 2
+    df = spark.createDataFrame(rows, "g string, x double, y double, time double")
+    specs = [ModelSpec("one", [Term("g", True)]), ModelSpec("two", [Term("g", True), Term("x")])]
+    for response, intercept, fit, most in (
+        ({"y": F.col("y")}, True, fit_logistic, 6 + 30), ({"time": F.col("time"), "event": F.col("y")}, False, fit_cox, 24 + 120)
+    ):
+        frame, designs, width = build_model_frame(df, specs, response, intercept, list(response))
+        combined = combine_equal_rows(frame)
+        assert combined.count() == most < frame.count()
+        wanted, found = (tidy_rows(designs, fit(f, designs, width), ci="profile" if intercept else "wald") for f in (frame, combined))
+        assert [r["status"] for r in found] == ["ok"] * len(wanted)
+        for a, b in zip(wanted, found):
+            assert b == {k: pytest.approx(v, rel=1e-6, abs=1e-9) if isinstance(v, float) else v for k, v in a.items()}
+
+
+def test_models_of_thirds_read_each_combination_once(spark, sf0001, monkeypatch):
+    read = []
+    for name in ("fit_cox", "fit_logistic"):
+        fit = getattr(models, name)
+        monkeypatch.setattr(models, name, lambda frame, *rest, fit=fit: read.append(frame) or fit(frame, *rest))
+    assert models.tertile_models(spark, sf0001).count() > 0
+    thirds = read[1].where("model_id = 'logistic_v_s_ratio'")
+    assert thirds.count() <= 6 < thirds.agg(F.sum("cases")).first()[0]
