@@ -173,11 +173,22 @@ def test_equal_rows_are_fitted_as_one(spark):
             assert b == {k: pytest.approx(v, rel=1e-6, abs=1e-9) if isinstance(v, float) else v for k, v in a.items()}
 
 
-def test_models_of_thirds_read_each_combination_once(spark, sf0001, monkeypatch):
+def test_models_of_thirds_read_each_combination_once(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    pick = lambda *levels: [str(v) for v in draw.choice(levels, 600)]
+    columns = {name: pick("Low", "Medium", "High") for name in models.TERTILE_SCREEN}
+    columns |= {"sex": pick("Female", "Male"), "race": pick("White", "Other"), "ch_status": pick("CH", "No CH")}
+    columns |= {n: draw.integers(low, high, 600).astype(float).tolist() for n, low, high in (
+        ("age_at_diagnosis_num", 40, 80), ("os_months", 1, 9), ("os_event", 0, 2), ("ch", 0, 2)
+    )}
+    data = spark.createDataFrame(list(zip(*columns.values())), list(columns))
+    monkeypatch.setattr(models, "with_tertiles", lambda features: data)
     read = []
     for name in ("fit_cox", "fit_logistic"):
         fit = getattr(models, name)
         monkeypatch.setattr(models, name, lambda frame, *rest, fit=fit: read.append(frame) or fit(frame, *rest))
-    assert models.tertile_models(spark, sf0001).count() > 0
-    thirds = read[1].where("model_id = 'logistic_v_s_ratio'")
-    assert thirds.count() <= 6 < thirds.agg(F.sum("cases")).first()[0]
+    found = models.tertile_models(spark, "unread").collect()
+    assert {(r.status, r.n) for r in found} == {("ok", 600)}
+    for frame, model, most in zip(read, ("cox_smi", "logistic_v_s_ratio"), (8 * 2 * 3, 2 * 3)):
+        rows = frame.where(F.col("model_id") == model)
+        assert rows.count() <= most and rows.agg(F.sum("cases")).first()[0] == 600
