@@ -3,8 +3,8 @@
 import datetime as dt
 import shutil
 
-from cohortline.plans import linkage, study
-from cohortline.sources.extracts import EXTRACT_NAMES
+from cohortline.plans import features, linkage, study
+from cohortline.sources.extracts import EXTRACT_NAMES, SCHEMAS
 
 
 def _plan(df):
@@ -46,3 +46,45 @@ def test_study_links_its_rows_once(spark, sf0001, tmp_path, monkeypatch):
     rows = [stages[s][t](spark, str(tmp_path)).count() for s, t in (("linkage", "analysis_table"), ("features", "analysis_features"))]
     assert rows[0] >= rows[1] > 0
     assert len(linked) == 1
+
+
+def test_analysis_rows_are_not_shuffled_again_for_their_profile(spark, tmp_path, monkeypatch):
+    # Three invented patients: one with CH, one whose sample was never called, one without CH.
+    calls = [("B1", "CH", "TET2"), ("B1", "CH", "TP53"), ("B3", "No CH", None)]
+    tables = {
+        "manifest": [{"mrn": i, "study_id": "Lymphoma_1", "source_sample_id": f"B{i}", "dna_aliquot_number_1_lv_id": f"L{i}"} for i in (1, 2, 3)],
+        "ch_calls": [{"source_sample_id": s, "called_on": dt.datetime(2025, 1, 1), "ch_status": c, "gene": g, "row_no": n} for n, (s, c, g) in enumerate(calls)],
+        "vital_status": [
+            {"mrn": 1, "extract_dt": dt.datetime(2024, month, 1), "vital_status": status, "cause_of_death_1": "text"}
+            for month, status in ((3, "ALIVE"), (9, "DEAD"))
+        ],
+    }
+    for name in features.ANALYSIS_INPUTS:
+        rows = [tuple(row.get(c) for c in SCHEMAS[name].names) for row in tables.get(name, [])]
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    plans, persisted = {}, features.Features._persisted
+
+    def noted(self, name, build):
+        def planned():
+            table = build()
+            plans[name] = _plan(table)
+            return table
+
+        return persisted(self, name, planned)
+
+    monkeypatch.setattr(features.Features, "_persisted", noted)
+    built = features.Features(spark, str(tmp_path))
+    found = {(r.mrn, r.ch_status, r.n_calls, r.os_event) for r in built.analysis.collect()}
+    assert found == {(1, "CH", 2, 1), (3, "No CH", None, None)}
+    assert {(r.mrn, r.ch_status) for r in built.body.collect()} == {(1, "CH"), (2, None), (3, "No CH")}
+    assert "hashpartitioning" not in plans["analysis_table"]
+    assert "cause_of_death" not in plans["body_features"]
+
+
+def test_scan_dates_are_those_of_the_latest_slices(spark):
+    names = ["1.3.22.2009.L3", "1.3.21.2010.L3", "1.L3", "2.L3", "2.L3_mid", "3.1.5.2011.L3", "3.1.5.2011.L3_mid", "L3", None]
+    rows = [tuple({"slice_name": s, "muscle_cm2": float(n), "row_no": n}.get(c) for c in SCHEMAS["body_comp"].names) for n, s in enumerate(names)]
+    slices = spark.createDataFrame(rows, SCHEMAS["body_comp"])
+    dates = {(r.mrn, r.scan_date) for r in linkage.latest_scan_dates(slices).collect()}
+    assert dates == {(r.mrn, r.scan_date) for r in linkage.latest_slice(slices).collect()}
+    assert dates == {(1, dt.date(2010, 3, 21)), (2, None), (3, dt.date(2011, 1, 5))}
